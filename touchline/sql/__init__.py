@@ -1,0 +1 @@
+"""Reference SQL (DuckDB dialect) stating what some reports return, used by the tests."""

@@ -1,0 +1,3 @@
+"""Reference SQL for reports, in DuckDB's dialect, over views named after the tables."""
+
+ORACLE_SQL: dict[str, str] = {}
