@@ -16,8 +16,15 @@ PROVENANCE_COLUMNS = ["file_name", "line_no", "arrived_at"]
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    return lines.where(eligible_file(F.col("file_name"))).withColumn(
-        "_tweet", F.from_json("line", RAW_TWEET)
+    """Eligible lines with the parsed tweet in ``_tweet``.
+
+    The parse sits in a one-row generator so that it runs once per line: a filter on
+    the parsed fields cannot be pushed below it, where it would parse the line again
+    for every field it tests.
+    """
+    parsed = F.struct(F.from_json("line", RAW_TWEET).alias("_tweet"))
+    return lines.where(eligible_file(F.col("file_name"))).select(
+        "*", F.inline(F.array(parsed))
     )
 
 

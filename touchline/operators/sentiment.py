@@ -16,7 +16,7 @@ from touchline.operators.matches import bounded_dimension
 POSITIVE_WORDS = (
     "win", "wins", "won", "victory", "great", "amazing", "brilliant", "champion",
     "champions", "love", "best", "incredible", "superb", "comeback", "goal", "golazo",
-    "victoire", "incroyable", "champion", "bravo", "magnifique", "allez",
+    "victoire", "incroyable", "bravo", "magnifique", "allez",
     "vitória", "vitoria", "incrível", "campeão", "golaço", "lindo",
     "victoria", "campeón", "increíble", "vamos",
 )
@@ -25,7 +25,7 @@ NEGATIVE_WORDS = (
     "miss", "missed", "robbed", "disaster", "boring",
     "défaite", "nul", "honte", "blessure", "raté",
     "derrota", "vergonha", "lesão", "perdeu", "horrível",
-    "derrota", "lesión", "perdimos", "horrible",
+    "lesión", "perdimos", "horrible",
 )
 
 _LEXICON = {**{w: -1 for w in NEGATIVE_WORDS}, **{w: 1 for w in POSITIVE_WORDS}}
@@ -38,11 +38,10 @@ def _lexicon_map():
     return F.create_map(*pairs)
 
 
-def sentiment_score(text) -> F.Column:
-    """Sum of lexicon weights over the text's words."""
-    weights = F.transform(
-        word_runs(text), lambda w: F.coalesce(F.try_element_at(_lexicon_map(), w), F.lit(0))
-    )
+def sentiment_score(words) -> F.Column:
+    """Sum of lexicon weights over an array of lower-case words."""
+    lexicon = _lexicon_map()
+    weights = F.transform(words, lambda w: F.coalesce(F.try_element_at(lexicon, w), F.lit(0)))
     return F.aggregate(weights, F.lit(0), lambda a, x: a + x)
 
 
@@ -51,14 +50,14 @@ def team_key(name) -> F.Column:
     return F.lower(F.regexp_replace(name, r"\s+", ""))
 
 
-def _candidate_tokens() -> F.Column:
-    words = word_runs(F.col("text"))
+def _candidate_tokens(words, hashtags) -> F.Column:
+    """Single words, consecutive word pairs joined, and hashtags without a leading 'go'."""
     pairs = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))),
-        lambda i: F.concat(F.element_at(words, i), F.coalesce(F.try_element_at(words, i + 1), F.lit(""))),
+        F.arrays_zip(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words))),
+        lambda p: F.concat(p.getField("0"), p.getField("1")),
     )
     tags = F.transform(
-        F.coalesce(F.col("hashtags"), F.array().cast("array<string>")),
+        F.coalesce(hashtags, F.array().cast("array<string>")),
         lambda t: F.regexp_replace(F.lower(t), "^go", ""),
     )
     return F.array_distinct(F.concat(words, pairs, tags))
@@ -68,16 +67,20 @@ def tweet_team_sentiment(curated: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per (tweet, team it mentions): the tweet's lexicon score and label.
 
     A team is mentioned when its name (case and spaces ignored) appears as a word, as
-    two consecutive words, or as a hashtag, with or without a leading 'Go'.
+    two consecutive words, or as a hashtag, with or without a leading 'Go'. Each
+    tweet's words are extracted once and reused for the score and the mentions.
     """
-    scored = curated.where(F.col("text").isNotNull()).select(
-        "tweet_id",
-        "user_handle",
-        "date_only",
-        "lang",
-        sentiment_score(F.col("text")).alias("score"),
-        F.explode(_candidate_tokens()).alias("_token"),
+    words = curated.where(F.col("text").isNotNull()).select(
+        "tweet_id", "user_handle", "date_only", "lang", "hashtags",
+        word_runs(F.col("text")).alias("_words"),
+    )
+    keys = ["tweet_id", "user_handle", "date_only", "lang"]
+    per_tweet = words.select(
+        *keys,
+        sentiment_score(F.col("_words")).alias("score"),
+        _candidate_tokens(F.col("_words"), F.col("hashtags")).alias("_tokens"),
     )
+    scored = per_tweet.select(*keys, "score", F.explode("_tokens").alias("_token"))
     teams = bounded_dimension(
         countries.where(F.col("Country").isNotNull()).select(
             team_key(F.col("Country")).alias("_token"), F.col("Country").alias("team")
