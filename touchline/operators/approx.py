@@ -1,7 +1,9 @@
 """Approximate reports for captures too large to count exactly.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose registers merge
-across tasks in a fixed-size buffer. Heavy hitters use Spark's frequent-items sketch
+Distinct counts use the DataSketches HyperLogLog sketch (``hll_sketch_agg``): it is
+exact-sized for small sets, then switches to a fixed array of 2^lg_k registers that
+merges across tasks, and the sketch itself can be stored and unioned later (for
+example per day, then per month). Heavy hitters use Spark's frequent-items sketch
 (``approx_top_k``): each task keeps at most ``max_items`` counters and the merged
 sketch bounds every estimate's error by a small fraction of the total count.
 """
@@ -11,30 +13,36 @@ from pyspark.sql import functions as F
 
 from touchline.operators.tweet_metrics import hashtag_occurrences, word_run_words
 
-# Relative standard deviation of the distinct-count sketch: 1% (estimates stay
-# within 3% with overwhelming probability).
-DISTINCT_RSD = 0.01
+# Log2 of the distinct-count sketch's register count. 14 gives a relative standard
+# error of about 0.8%, so estimates stay within 3% with overwhelming probability.
+DISTINCT_LG_K = 14
 
 # Counters kept by the frequent-items sketch. The error of each estimate is at most
 # about 3.5 / (0.75 * next power of two) of the total: under 0.03% for 10,000.
 SKETCH_ITEMS = 10_000
 
 
-def approx_distinct_users(selection: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(column: str, lg_k: int = DISTINCT_LG_K) -> F.Column:
+    """Aggregate: estimated number of distinct non-null values of ``column``; 0 if none."""
+    sketch = F.hll_sketch_agg(F.col(column), lg_k)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long")
+
+
+def approx_distinct_users(selection: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """One row: approximate distinct accounts and distinct locations (0 when empty)."""
     return selection.agg(
-        F.approx_count_distinct("user_handle", rsd).cast("long").alias("users_estimate"),
-        F.approx_count_distinct("user_location", rsd).cast("long").alias("locations_estimate"),
+        distinct_estimate("user_handle", lg_k).alias("users_estimate"),
+        distinct_estimate("user_location", lg_k).alias("locations_estimate"),
     )
 
 
-def approx_daily_distinct_users(selection: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_distinct_users(selection: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Approximate distinct active accounts per UTC day, with the day's exact tweets."""
     return (
         selection.where(F.col("date_only").isNotNull())
         .groupBy("date_only")
         .agg(
-            F.approx_count_distinct("user_handle", rsd).cast("long").alias("users_estimate"),
+            distinct_estimate("user_handle", lg_k).alias("users_estimate"),
             F.count(F.lit(1)).alias("tweets"),
         )
     )
