@@ -6,10 +6,12 @@ store path given by the caller. Writes happen on the executors; nothing is colle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.functions.natural import natural_key
 from touchline.operators.curate import PROVENANCE_COLUMNS, curate_tweets, reject_lines
-from touchline.schemas import ANALYSIS_COLUMNS, CURATED_COLUMNS
+from touchline.operators.topk import top_k
+from touchline.schemas import ANALYSIS_COLUMNS, CURATED_COLUMNS, CURATED_TWEET
 from touchline.sources.capture import eligible_file
 from touchline.sources.store import append_store, overwrite_store, read_store
 
@@ -35,8 +37,6 @@ def taken_files(lines: DataFrame, n: int = DEFAULT_FILE_CAP) -> DataFrame:
     """
     names = lines.select("file_name").where(eligible_file(F.col("file_name"))).distinct()
     order = [natural_key(F.col("file_name")), F.col("file_name")]
-    from touchline.operators.topk import top_k
-
     return top_k(names, n, order).select("file_name", F.col("position").cast("int"))
 
 
@@ -99,62 +99,105 @@ def merge_latest(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return latest.select(*[F.col("_r." + c).alias(c) for c in CURATED_COLUMNS + PROVENANCE_COLUMNS])
 
 
-def _versions(spark: SparkSession, store: str, complete_only: bool = True) -> list[int]:
-    """Version numbers present in an upsert store (only finished ones by default)."""
+# Snowflake tweet ids carry their creation time in milliseconds above bit 22, so a
+# merge of new capture files mostly touches recent days. Ids that are not snowflakes
+# fall into this many hash buckets instead.
+UPSERT_HASH_BUCKETS = 64
+_MS_PER_DAY = 86_400_000
+
+
+def upsert_partition(tweet_id: F.Column) -> F.Column:
+    """The upsert store partition of a tweet id: 'd<day>' for snowflake ids, else 'h<bucket>'.
+
+    It depends only on the id, so every delivery of a tweet lands in one partition.
+    """
+    numeric = F.when(tweet_id.rlike("^[0-9]{1,18}$"), tweet_id.try_cast("long"))
+    day = F.floor(F.shiftright(numeric, 22) / F.lit(_MS_PER_DAY))
+    bucket = F.pmod(F.xxhash64(tweet_id), F.lit(UPSERT_HASH_BUCKETS))
+    return F.coalesce(
+        F.concat(F.lit("d"), day.cast("string")), F.concat(F.lit("h"), bucket.cast("string"))
+    )
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _merges(spark: SparkSession, store: str, complete_only: bool = True) -> list[int]:
+    """Merge numbers present in an upsert store (only finished ones by default)."""
+    jvm, path, fs = _fs(spark, store)
     if not fs.exists(path):
         return []
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
+        if status.isDirectory() and name.startswith("merge="):
             done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
             if done or not complete_only:
                 found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
-def _upsert_schema(spark: SparkSession) -> DataFrame:
-    from touchline.schemas import CURATED_TWEET
-    from pyspark.sql import types as T
+def _latest_partitions(spark: SparkSession, store: str) -> dict:
+    """For each partition of the store, the folder of the last finished merge that wrote it."""
+    latest = {}
+    for merge in _merges(spark, store):
+        _, path, fs = _fs(spark, f"{store}/merge={merge}")
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("part_key="):
+                latest[name.split("=", 1)[1]] = f"{store}/merge={merge}/{name}"
+    return latest
+
+
+def _upsert_schema() -> T.StructType:
+    return T.StructType(
+        list(CURATED_TWEET.fields)
+        + [
+            T.StructField("file_name", T.StringType()),
+            T.StructField("line_no", T.LongType()),
+            T.StructField("arrived_at", T.TimestampType()),
+        ]
+    )
 
-    fields = list(CURATED_TWEET.fields) + [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("arrived_at", T.TimestampType()),
-    ]
-    return spark.createDataFrame([], T.StructType(fields))
+
+def _read_partitions(spark: SparkSession, paths) -> DataFrame:
+    cols = CURATED_COLUMNS + PROVENANCE_COLUMNS
+    if not paths:
+        return spark.createDataFrame([], _upsert_schema()).select(*cols)
+    return spark.read.schema(_upsert_schema()).parquet(*paths).select(*cols)
 
 
 def read_upsert_store(spark: SparkSession, store: str, with_provenance: bool = False) -> DataFrame:
-    """The latest complete version of an upsert store."""
-    versions = _versions(spark, store)
-    df = (
-        spark.read.parquet(f"{store}/version={versions[-1]}")
-        if versions
-        else _upsert_schema(spark)
-    )
-    cols = CURATED_COLUMNS + (PROVENANCE_COLUMNS if with_provenance else [])
-    return df.select(*cols)
+    """The current rows of an upsert store: each partition as its last merge wrote it."""
+    df = _read_partitions(spark, sorted(_latest_partitions(spark, store).values()))
+    return df.select(*(CURATED_COLUMNS + (PROVENANCE_COLUMNS if with_provenance else [])))
 
 
 def upsert_tweets(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     """Merge the curated tweets of ``lines`` into a store keyed by tweet_id.
 
-    Each merge writes a new numbered version beside the old ones (never over the
-    version being read), so a failed merge leaves the previous version intact;
-    readers only see versions marked complete, and an unfinished version's number is
-    never reused. Merging the same files again, or
-    files one at a time in arrival order, gives the same rows. Returns the new
-    version read back.
+    The store is partitioned by ``upsert_partition(tweet_id)``. A merge reads and
+    rewrites only the partitions its incoming tweets fall in, into a new numbered
+    merge folder; other partitions stay where an earlier merge wrote them. Readers
+    use, per partition, the last merge marked complete, so a failed merge changes
+    nothing and its number is never reused. Merging the same files again, or files
+    one at a time in arrival order, gives the same rows. Returns the store read back.
     """
-    existing = read_upsert_store(spark, store, with_provenance=True)
-    merged = merge_latest(existing, curate_tweets(lines, with_provenance=True))
-    every = _versions(spark, store, complete_only=False)
-    next_version = (every[-1] + 1) if every else 1
-    merged.write.mode("errorifexists").parquet(f"{store}/version={next_version}")
+    incoming = curate_tweets(lines, with_provenance=True).where(F.col("tweet_id").isNotNull())
+    incoming = incoming.withColumn("part_key", upsert_partition(F.col("tweet_id")))
+    # One value per day of tweets or hash bucket: bounded, and small enough to list.
+    touched = [r.part_key for r in incoming.select("part_key").distinct().collect()]
+    latest = _latest_partitions(spark, store)
+    existing = _read_partitions(spark, [latest[k] for k in touched if k in latest])
+    merged = merge_latest(existing, incoming.drop("part_key")).withColumn(
+        "part_key", upsert_partition(F.col("tweet_id"))
+    )
+    every = _merges(spark, store, complete_only=False)
+    number = (every[-1] + 1) if every else 1
+    merged.write.mode("errorifexists").partitionBy("part_key").parquet(f"{store}/merge={number}")
     return read_upsert_store(spark, store)
 
 
