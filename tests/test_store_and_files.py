@@ -37,6 +37,7 @@ def test_store_read_prunes_language_partitions(spark, scratch):
 def test_folder_reader_applies_the_capture_file_rule(spark, scratch):
     folder = f"{scratch}/landing"
     os.makedirs(folder)
+    # Made-up tweet lines, one per file; only the first file follows the capture rule.
     tweet = '{"id_str":"%s","text":"x","lang":"en"}'
     for name in ["tweets_1.json", ".hidden.json", "tweets_2.json.tmp", "tweets_3.JSON", "notes.txt"]:
         with open(os.path.join(folder, name), "w") as f:
@@ -58,6 +59,7 @@ def test_natural_file_order_and_capped_load(spark, scratch):
 
 
 def _delivery(tweet_id, retweets):
+    # A made-up tweet line for the upsert tests.
     return '{"id_str":"%s","text":"t","lang":"en","retweet_count":%d}' % (tweet_id, retweets)
 
 

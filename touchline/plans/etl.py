@@ -15,7 +15,7 @@ from touchline.schemas import ANALYSIS_COLUMNS, CURATED_COLUMNS, CURATED_TWEET
 from touchline.sources.capture import eligible_file
 from touchline.sources.store import append_store, overwrite_store, read_store
 
-# The reference load takes at most this many capture files per run.
+# Default number of capture files a capped load takes.
 DEFAULT_FILE_CAP = 2285
 
 
