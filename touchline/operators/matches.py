@@ -100,6 +100,43 @@ def enrich_matches(matches: DataFrame, goals: DataFrame, countries: DataFrame) -
     )
 
 
+# Reference SQL (DuckDB): a goal's base minute and stoppage minutes, and the CTE
+# ``nested`` holding each match key's goals in clock order.
+GOAL_CLOCK_SQL = r"'^([0-9]+)(\+([0-9]+))?$'"
+GOAL_MINUTE_SQL = f"""CASE WHEN regexp_matches("Time", {GOAL_CLOCK_SQL})
+    THEN CAST(regexp_extract("Time", {GOAL_CLOCK_SQL}, 1) AS INTEGER) END"""
+GOAL_STOPPAGE_SQL = f"""CASE WHEN regexp_matches("Time", {GOAL_CLOCK_SQL})
+    THEN coalesce(TRY_CAST(NULLIF(regexp_extract("Time", {GOAL_CLOCK_SQL}, 3), '') AS INTEGER), 0) END"""
+NESTED_GOALS_SQL = f"""
+nested AS (
+    SELECT "Date", "Home", "Away",
+           list({{'Player_scored': "Player_scored", 'Time': "Time", 'Team_scored': "Team_scored"}}
+                ORDER BY ({GOAL_MINUTE_SQL}) IS NULL, {GOAL_MINUTE_SQL}, {GOAL_STOPPAGE_SQL},
+                         "Player_scored" NULLS LAST, "Team_scored" NULLS LAST) AS goals_detail
+    FROM goal_events GROUP BY ALL
+)
+"""
+
+# Reference SQL (DuckDB) for ``enrich_matches`` over views named after the tables.
+ENRICHED_MATCHES_SQL = (
+    "WITH "
+    + NESTED_GOALS_SQL
+    + """SELECT m."Away", m."Home", m."Date", m."Stage", m."Home_goals", m."Away_goals",
+       m."Home_shots", m."Home_shots_on_target", m."Home_possession", m."Home_fouls",
+       m."Home_yellow", m."Home_red", m."Home_offsides", m."Home_corners", m."Away_shots",
+       m."Away_shots_on_target", m."Away_possession", m."Away_fouls", m."Away_yellow",
+       m."Away_red", m."Away_offsides", m."Away_corners", m."Extra_time", m."Home_extra_goals",
+       m."Away_extra_goals", m."Penalties", m."Home_PK_taken", m."Home_PK_made",
+       m."Away_PK_taken", m."Away_PK_made", n.goals_detail,
+       h."World_ranking" AS "Home_Rank", h."Group" AS "Home_Group", a."World_ranking" AS "Away_Rank"
+       FROM match_results m
+       LEFT JOIN nested n ON n."Date" = m."Date" AND n."Home" = m."Home" AND n."Away" = m."Away"
+       LEFT JOIN countries h ON h."Country" = m."Home"
+       LEFT JOIN countries a ON a."Country" = m."Away"
+    """
+)
+
+
 # --- goal reports -------------------------------------------------------------------
 
 

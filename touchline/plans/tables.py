@@ -23,6 +23,51 @@ def curated(spark: SparkSession, tables_dir: str, with_provenance: bool = False)
     return curate_tweets(capture_lines(spark, tables_dir), with_provenance=with_provenance)
 
 
+# Reference SQL (DuckDB) for the curated tweets: CTEs ``curated_t`` (all curated
+# tweets, with ``date_only``) and ``sel`` (the default selection), over a view named
+# ``tweet_lines``. Report statements append their final SELECT to it.
+CURATED_TWEETS_SQL = r"""
+WITH eligible AS (
+    SELECT * FROM tweet_lines
+    WHERE file_name LIKE '%.json' AND NOT starts_with(file_name, '.')
+),
+parsed AS (
+    SELECT file_name, line_no, arrived_at, line,
+           CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line::JSON END AS j
+    FROM eligible
+),
+curated AS (
+    SELECT
+        j->>'$.id_str' AS tweet_id,
+        j->>'$.created_at' AS created_at,
+        j->>'$.user.screen_name' AS user_handle,
+        TRY_CAST(j->>'$.user.followers_count' AS BIGINT) AS followers,
+        j->>'$.user.location' AS user_location,
+        j->>'$.text' AS text,
+        j->>'$.lang' AS lang,
+        j->>'$.source' AS source,
+        CASE WHEN json_type(j, '$.entities.hashtags') = 'ARRAY'
+             THEN list_transform(
+                 CAST(json_extract(j, '$.entities.hashtags') AS JSON[]), lambda x: x->>'$.text')
+        END AS hashtags,
+        TRY_CAST(j->>'$.retweet_count' AS BIGINT) AS retweet_count,
+        TRY_CAST(j->>'$.favorite_count' AS BIGINT) AS favorite_count,
+        j->>'$.retweeted_status.id_str' AS is_retweet_id,
+        j->>'$.timestamp_ms' AS timestamp_ms,
+        try_strptime(j->>'$.created_at', '%a %b %d %H:%M:%S %z %Y') AS ts,
+        file_name, line_no, arrived_at, line
+    FROM parsed
+    WHERE j->>'$.text' IS NOT NULL AND j->>'$.lang' IN ('en', 'fr', 'pt')
+),
+curated_t AS (
+    SELECT *, strftime(timezone('UTC', ts), '%Y-%m-%d') AS date_only FROM curated
+),
+sel AS (
+    SELECT * FROM curated_t WHERE lang IS NOT NULL
+)
+"""
+
+
 def selection(spark: SparkSession, tables_dir: str, extra_columns=()) -> DataFrame:
     """The default selection: every language, retweets included."""
     return select_tweets(curated(spark, tables_dir), extra_columns=extra_columns)
