@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from touchline.functions.natural import natural_key
 from touchline.operators.curate import PROVENANCE_COLUMNS, curate_tweets, reject_lines
+from touchline.operators.matches import MAX_BROADCAST_ROWS
 from touchline.operators.topk import top_k
 from touchline.schemas import ANALYSIS_COLUMNS, CURATED_COLUMNS, CURATED_TWEET
 from touchline.sources.capture import eligible_file
@@ -49,7 +50,11 @@ def capped_load(
     none.
     """
     taken = taken_files(lines, n)
-    kept_lines = lines.join(F.broadcast(taken.select("file_name")), "file_name", "left_semi")
+    names = taken.select("file_name")
+    # At most n names: broadcast them when n is small enough, else shuffle-join.
+    if n <= MAX_BROADCAST_ROWS:
+        names = F.broadcast(names)
+    kept_lines = lines.join(names, "file_name", "left_semi")
     overwrite_store(curate_tweets(kept_lines), store)
     per_file = (
         curate_tweets(kept_lines, with_provenance=True)
