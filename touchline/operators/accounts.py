@@ -105,8 +105,9 @@ def bot_accounts(
 
     Signals: posting through an automation client; a high share of retweets with a
     high volume; bursts of many tweets in one UTC hour; volume far above the median
-    author's (``activity_multiple`` times). An account is flagged when at least two
-    signals hold, or when it posts through an automation client. Each author is
+    author's (``activity_multiple`` times). An account is flagged when it posts through
+    an automation client, or when it mostly retweets and is also bursty or hyperactive;
+    heavy posting alone (a busy media account) is not enough. Each author is
     reduced to one row by partial aggregation, so a hyperactive account costs no more
     than any other key.
     """
@@ -148,5 +149,11 @@ def bot_accounts(
         "clients",
         "max_tweets_per_hour",
         reasons.alias("reasons"),
-        ((F.size(reasons) >= 2) | F.array_contains(reasons, "automation_client")).alias("is_bot"),
+        (
+            F.array_contains(reasons, "automation_client")
+            | (
+                F.array_contains(reasons, "retweet_heavy")
+                & (F.array_contains(reasons, "bursty") | F.array_contains(reasons, "hyperactive"))
+            )
+        ).alias("is_bot"),
     )

@@ -15,7 +15,7 @@ from touchline.operators.matches import bounded_dimension
 # +1 for positive words, -1 for negative ones. Our own short list.
 POSITIVE_WORDS = (
     "win", "wins", "won", "victory", "great", "amazing", "brilliant", "champion",
-    "champions", "love", "best", "incredible", "superb", "comeback", "goal", "golazo",
+    "champions", "love", "best", "incredible", "superb", "comeback", "golazo",
     "victoire", "incroyable", "bravo", "magnifique", "allez",
     "vitória", "vitoria", "incrível", "campeão", "golaço", "lindo",
     "victoria", "campeón", "increíble", "vamos",
