@@ -416,7 +416,8 @@ def rejected_match_rows(matches: DataFrame) -> DataFrame:
     )
     return (
         distinct_rows.join(per_key, MATCH_KEY, "left")
-        .select(*MATCH_KEY, "copies", F.explode(reasons).alias("reason"))
+        .select(*MATCH_KEY, "copies", F.explode_outer(reasons).alias("reason"))
+        .where(F.col("reason").isNotNull())
         .select(*MATCH_KEY, "reason", "copies")
     )
 

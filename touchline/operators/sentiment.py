@@ -28,21 +28,15 @@ NEGATIVE_WORDS = (
     "lesión", "perdimos", "horrible",
 )
 
-_LEXICON = {**{w: -1 for w in NEGATIVE_WORDS}, **{w: 1 for w in POSITIVE_WORDS}}
-
-
-def _lexicon_map():
-    pairs = []
-    for word, weight in sorted(_LEXICON.items()):
-        pairs += [F.lit(word), F.lit(weight)]
-    return F.create_map(*pairs)
-
-
 def sentiment_score(words) -> F.Column:
-    """Sum of lexicon weights over an array of lower-case words."""
-    lexicon = _lexicon_map()
-    weights = F.transform(words, lambda w: F.coalesce(F.try_element_at(lexicon, w), F.lit(0)))
-    return F.aggregate(weights, F.lit(0), lambda a, x: a + x)
+    """Positive minus negative lexicon words in an array of lower-case words.
+
+    Each list compiles to a hash-set membership test, so the cost per word does not
+    grow with the lexicon.
+    """
+    positive = F.size(F.filter(words, lambda w: w.isin(*POSITIVE_WORDS)))
+    negative = F.size(F.filter(words, lambda w: w.isin(*NEGATIVE_WORDS)))
+    return positive - negative
 
 
 def team_key(name) -> F.Column:
@@ -80,7 +74,9 @@ def tweet_team_sentiment(curated: DataFrame, countries: DataFrame) -> DataFrame:
         sentiment_score(F.col("_words")).alias("score"),
         _candidate_tokens(F.col("_words"), F.col("hashtags")).alias("_tokens"),
     )
-    scored = per_tweet.select(*keys, "score", F.explode("_tokens").alias("_token"))
+    # explode_outer: a plain explode would push an inferred non-empty filter below
+    # this projection and rebuild the token array; null tokens fail the join anyway.
+    scored = per_tweet.select(*keys, "score", F.explode_outer("_tokens").alias("_token"))
     teams = bounded_dimension(
         countries.where(F.col("Country").isNotNull()).select(
             team_key(F.col("Country")).alias("_token"), F.col("Country").alias("team")

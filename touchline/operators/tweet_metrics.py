@@ -195,7 +195,8 @@ def hashtag_cooccurrence(selection: DataFrame) -> DataFrame:
         )
     )
     return (
-        with_tags.select(F.explode(pairs).alias("p"))
+        with_tags.select(F.explode_outer(pairs).alias("p"))
+        .where(F.col("p").isNotNull())
         .groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
         .agg(F.count(F.lit(1)).alias("tweets"))
     )
@@ -204,9 +205,17 @@ def hashtag_cooccurrence(selection: DataFrame) -> DataFrame:
 # --- keywords -----------------------------------------------------------------------
 
 
+# Token arrays are exploded with ``explode_outer``: a plain ``explode`` makes Catalyst
+# infer a non-empty-array filter and push it below the projection, which tokenises
+# every text a second time. The null rows ``explode_outer`` adds for empty arrays fail
+# the word filters that follow.
+
+
 def whitespace_words(selection: DataFrame, extra=()) -> DataFrame:
     """First-version keywords: whitespace tokens filtered raw, then edge punctuation stripped."""
-    tokens = selection.select(*extra, F.explode(whitespace_tokens(F.col("text"))).alias("token"))
+    tokens = selection.select(
+        *extra, F.explode_outer(whitespace_tokens(F.col("text"))).alias("token")
+    )
     return tokens.where(keep_whitespace_token(F.col("token"))).select(
         *extra, strip_edge_punctuation(F.col("token")).alias("word")
     )
@@ -214,7 +223,7 @@ def whitespace_words(selection: DataFrame, extra=()) -> DataFrame:
 
 def word_run_words(selection: DataFrame, extra=()) -> DataFrame:
     """Second-version keywords: word-character runs, length, stop-word and digit filters."""
-    words = selection.select(*extra, F.explode(word_runs(F.col("text"))).alias("word"))
+    words = selection.select(*extra, F.explode_outer(word_runs(F.col("text"))).alias("word"))
     return words.where(keep_word_run(F.col("word")))
 
 

@@ -592,6 +592,10 @@ def tweet_sentiment(spark, tables_dir):
     return sentiment.tweet_team_sentiment(curated(spark, tables_dir), countries(spark, tables_dir))
 
 
+def team_sentiment(spark, tables_dir):
+    return sentiment.team_sentiment(tweet_sentiment(spark, tables_dir))
+
+
 # --- approximate ---------------------------------------------------------------
 
 
