@@ -116,7 +116,7 @@ def upsert_partition(tweet_id: F.Column) -> F.Column:
 
     It depends only on the id, so every delivery of a tweet lands in one partition.
     """
-    numeric = F.when(tweet_id.rlike("^[0-9]{1,18}$"), tweet_id.try_cast("long"))
+    numeric = F.when(tweet_id.rlike("^[0-9]{1,19}$"), tweet_id.try_cast("long"))
     day = F.floor(F.shiftright(numeric, 22) / F.lit(_MS_PER_DAY))
     bucket = F.pmod(F.xxhash64(tweet_id), F.lit(UPSERT_HASH_BUCKETS))
     return F.coalesce(
@@ -191,18 +191,29 @@ def upsert_tweets(spark: SparkSession, lines: DataFrame, store: str) -> DataFram
     nothing and its number is never reused. Merging the same files again, or files
     one at a time in arrival order, gives the same rows. Returns the store read back.
     """
+    every = _merges(spark, store, complete_only=False)
+    number = (every[-1] + 1) if every else 1
+    # The curated batch is written once to a staging table beside the merges (names
+    # starting with '_' are invisible to readers of the store): the partition lookup
+    # and the merge both read it instead of parsing the capture lines twice.
+    staging = f"{store}/_staging/merge={number}"
     incoming = curate_tweets(lines, with_provenance=True).where(F.col("tweet_id").isNotNull())
-    incoming = incoming.withColumn("part_key", upsert_partition(F.col("tweet_id")))
+    incoming.withColumn("part_key", upsert_partition(F.col("tweet_id"))).write.mode(
+        "errorifexists"
+    ).parquet(staging)
+    staged = spark.read.parquet(staging)
     # One value per day of tweets or hash bucket: bounded, and small enough to list.
-    touched = [r.part_key for r in incoming.select("part_key").distinct().collect()]
+    touched = [r.part_key for r in staged.select("part_key").distinct().collect()]
     latest = _latest_partitions(spark, store)
     existing = _read_partitions(spark, [latest[k] for k in touched if k in latest])
-    merged = merge_latest(existing, incoming.drop("part_key")).withColumn(
+    merged = merge_latest(existing, staged.drop("part_key")).withColumn(
         "part_key", upsert_partition(F.col("tweet_id"))
     )
-    every = _merges(spark, store, complete_only=False)
-    number = (every[-1] + 1) if every else 1
-    merged.write.mode("errorifexists").partitionBy("part_key").parquet(f"{store}/merge={number}")
+    # Rebalance on the partition key: adaptive execution gives each partition a few
+    # well-sized writer tasks (splitting a busy day) instead of a file per task.
+    merged.hint("rebalance", "part_key").write.mode("errorifexists").partitionBy(
+        "part_key"
+    ).parquet(f"{store}/merge={number}")
     return read_upsert_store(spark, store)
 
 
