@@ -1,7 +1,7 @@
 """Every report as a job over a folder of project tables: ``job(spark, tables_dir)``.
 
 Jobs that write tables put them under the cluster's shared folder
-(``spark.checkpoint.dir``), in ``touchline/<job>``.
+(``spark.checkpoint.dir``), in a new ``touchline/<job>/run-<id>`` folder per run.
 """
 
 import uuid
@@ -30,9 +30,13 @@ from touchline.session import shared_dir
 from touchline.sources.store import read_store
 
 
-def _work_path(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    base = f"{shared_dir(spark)}/touchline/{job}"
-    return f"{base}/run-{uuid.uuid4().hex}" if fresh else base
+def _work_path(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job under the shared folder.
+
+    Each run writes its own tables, so a DataFrame returned by an earlier run keeps
+    reading the files it was planned on.
+    """
+    return f"{shared_dir(spark)}/touchline/{job}/run-{uuid.uuid4().hex}"
 
 
 # --- reference SQL ---------------------------------------------------------------
@@ -644,7 +648,7 @@ TWEETS_STORE_REFRESH_SQL = TWEETS_SELECTED_SQL
 
 def tweets_store_append(spark, tables_dir):
     batch = curated(spark, tables_dir)
-    store = _work_path(spark, "tweets_store_append", fresh=True)
+    store = _work_path(spark, "tweets_store_append")
     return etl.append_batches(spark, [batch, batch], store)
 
 
@@ -659,18 +663,18 @@ TWEETS_STORE_APPEND_SQL = (
 
 
 def tweets_store_upsert(spark, tables_dir):
-    store = _work_path(spark, "tweets_store_upsert", fresh=True)
+    store = _work_path(spark, "tweets_store_upsert")
     return etl.upsert_tweets(spark, capture_lines(spark, tables_dir), store)
 
 
 def dashboard_v1_refresh(spark, tables_dir):
-    store = _work_path(spark, "dashboard_store")
+    store = _work_path(spark, "dashboard_v1_refresh")
     etl.load_tweet_store(spark, capture_lines(spark, tables_dir), store)
     return dashboard.panels_table(dashboard.dashboard_v1(read_store(spark, store)))
 
 
 def dashboard_v2_refresh(spark, tables_dir):
-    store = _work_path(spark, "dashboard_store")
+    store = _work_path(spark, "dashboard_v2_refresh")
     etl.load_tweet_store(spark, capture_lines(spark, tables_dir), store)
     return dashboard.panels_table(dashboard.dashboard_v2(read_store(spark, store)))
 
