@@ -39,3 +39,19 @@ def test_match_scan_pushes_filters(spark, data_root):
     plan = _plan(reports.group_standings(spark, os.path.join(data_root, "sf0.01")))
     scan = [line for line in plan.split("\n") if "match_results.parquet" in line][0]
     assert "StringStartsWith(Stage,Group-)" in scan
+
+
+def test_each_line_is_parsed_once(spark, data_root):
+    plan = _plan(reports.tweets_curated(spark, os.path.join(data_root, "sf0.01")))
+    assert plan.count("from_json(") == 1
+
+
+@pytest.mark.parametrize("name", ["keywords_word_runs", "keywords_by_language", "tweet_sentiment"])
+def test_texts_are_tokenised_once(spark, data_root, name):
+    plan = _plan(getattr(reports, name)(spark, os.path.join(data_root, "sf0.01")))
+    assert plan.count("regexp_extract_all(") == 1
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark, data_root):
+    plan = _plan(reports.hashtag_daily_trend(spark, os.path.join(data_root, "sf0.01")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan

@@ -42,3 +42,25 @@ def test_running_counts_survive_restarts(spark, scratch):
     assert tags == {"Final": 6, "final": 1}
     days = {r.date_only: r.tweets for r in ingest.read_published_counts(spark, f"{scratch}/days", "date_only").collect()}
     assert days == {"2018-06-14": 2, "2018-06-15": 3}
+
+
+def test_ingest_stopped_mid_stream_resumes_exactly(spark, scratch):
+    import time
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for i in range(4):
+        _land(landing, f"tweets_{i}.json", EDGE_LINES, 1_000_000 + i)
+    query = ingest.start_ingest(
+        spark, landing, f"{scratch}/store", f"{scratch}/ck", files_per_trigger=1, every="1 second"
+    )
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(
+        p["numInputRows"] > 0 for p in query.recentProgress
+    ):
+        time.sleep(0.2)
+    query.stop()
+    partial = read_store(spark, f"{scratch}/store").count()
+    assert 0 < partial <= 16
+    ingest.ingest_to_store(spark, landing, f"{scratch}/store", f"{scratch}/ck", 1)
+    assert read_store(spark, f"{scratch}/store").count() == 16

@@ -27,30 +27,43 @@ def capture_stream(spark: SparkSession, landing: str, files_per_trigger: int | N
     return capture_lines_from_text(reader.load(landing))
 
 
-def ingest_to_store(
+def start_ingest(
     spark: SparkSession,
     landing: str,
     store: str,
     checkpoint: str,
     files_per_trigger: int | None = None,
-) -> None:
-    """Curate every file not yet ingested and append its tweets to the store.
-
-    Runs until the files present at start are processed, then stops. The Parquet
-    sink commits each micro-batch in its log, so readers of the store never see a
-    partial batch and a replayed batch is not written twice.
+    every: str | None = None,
+):
+    """Start the ingest stream and return its query handle.
+
+    With ``every`` (for example ``"1 minute"``) it keeps running and picks up new
+    files at that interval until stopped; without it, it processes the files present
+    at start and stops. The Parquet sink commits each micro-batch in its log, so
+    readers of the store never see a partial batch and a replayed batch is not
+    written twice.
     """
     curated = curate_tweets(capture_stream(spark, landing, files_per_trigger))
-    query = (
+    writer = (
         curated.writeStream.format("parquet")
         .option("path", store)
         .option("checkpointLocation", checkpoint)
         .partitionBy(STORE_PARTITION)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def ingest_to_store(
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+) -> None:
+    """Curate every file not yet ingested, append its tweets to the store, then stop."""
+    start_ingest(spark, landing, store, checkpoint, files_per_trigger).awaitTermination()
 
 
 def _publish_updates(path: str):
