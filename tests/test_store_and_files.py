@@ -77,3 +77,19 @@ def test_upsert_keeps_the_latest_delivery_and_is_idempotent(spark, scratch):
     together = f"{scratch}/upsert_all"
     both = {r.tweet_id: r.retweet_count for r in etl.upsert_tweets(spark, first.unionByName(second), together).collect()}
     assert both == once
+
+
+def test_folder_reader_numbers_lines_when_asked(spark, scratch):
+    folder = f"{scratch}/numbered"
+    os.makedirs(folder)
+    # Made-up capture file with an empty line and Windows line endings.
+    with open(os.path.join(folder, "tweets_1.json"), "w", newline="") as f:
+        f.write('{"id_str":"a","text":"x","lang":"en"}\r\n\r\n{"id_str":"b","text":"y","lang":"fr"}\n')
+    rows = read_capture_folder(spark, folder, with_line_numbers=True).orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in rows] == [
+        (1, '{"id_str":"a","text":"x","lang":"en"}'),
+        (2, ""),
+        (3, '{"id_str":"b","text":"y","lang":"fr"}'),
+    ]
+    plain = read_capture_folder(spark, folder)
+    assert plain.count() == 3 and plain.where("line_no is not null").count() == 0

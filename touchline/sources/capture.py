@@ -21,19 +21,36 @@ def read_capture_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", "line", "arrived_at")
 
 
-def read_capture_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_capture_folder(
+    spark: SparkSession, folder: str, with_line_numbers: bool = False
+) -> DataFrame:
     """Capture lines read straight from a folder of '*.json' files.
 
     One scan reads every file, and Spark packs small files into shared tasks.
-    ``arrived_at`` is the file's modification time. Line numbers are not tracked by the
-    line reader, so ``line_no`` is null here.
+    ``arrived_at`` is the file's modification time. The line reader splits files
+    freely but does not number lines, so ``line_no`` is null unless
+    ``with_line_numbers`` is set: then each file is read whole by one task and split
+    into numbered lines (capture files are rotated at a bounded size, so a task holds
+    one capture file at most).
     """
-    raw = (
-        spark.read.option("pathGlobFilter", CAPTURE_GLOB)
-        .option("recursiveFileLookup", "false")
-        .text(folder)
+    reader = spark.read.option("pathGlobFilter", CAPTURE_GLOB).option(
+        "recursiveFileLookup", "false"
     )
-    return capture_lines_from_text(raw)
+    if not with_line_numbers:
+        return capture_lines_from_text(reader.text(folder))
+    files = reader.text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.regexp_replace("value", r"\r?\n\z", "").alias("body"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
+    lines = files.select(
+        "file_name",
+        "arrived_at",
+        F.posexplode(F.split("body", r"\r?\n")).alias("pos", "line"),
+    )
+    return lines.select(
+        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "arrived_at"
+    ).where(eligible_file(F.col("file_name")))
 
 
 def capture_lines_from_text(raw: DataFrame) -> DataFrame:
