@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from tests.fixtures import EDGE_LINES
 from touchline.sources.store import read_store

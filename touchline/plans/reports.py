@@ -13,7 +13,6 @@ from touchline.operators import tweet_metrics as tm
 from touchline.operators.matches import (
     GOAL_CLOCK_SQL,
     GOAL_MINUTE_SQL,
-    GOAL_STOPPAGE_SQL,
     NESTED_GOALS_SQL,
 )
 from touchline.plans import dashboard, etl, match_job
