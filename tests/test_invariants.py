@@ -75,3 +75,21 @@ def test_every_report_runs_on_the_odd_tables(spark, data_root, name):
         pytest.skip("no odd tables")
     df = getattr(reports, name)(spark, odd)
     assert df.columns and df.count() >= 0
+
+
+def test_match_day_hashtags_split_every_occurrence(spark, tables_dir):
+    sel = tables.selection(spark, tables_dir)
+    dated = sel.where(F.col("date_only").isNotNull())
+    split = reports.match_day_hashtags(spark, tables_dir)
+    total = {r.hashtag: r.occurrences for r in tm.hashtag_frequency(dated).collect()}
+    got = {r.hashtag: r.match_day_occurrences + r.other_day_occurrences for r in split.collect()}
+    assert got == total
+
+
+def test_dashboard_panels_agree_with_the_reports(spark, tables_dir):
+    panels = reports.dashboard_v2_refresh(spark, tables_dir)
+    head = {r.item: r.value for r in panels.where("panel = 'headline'").collect()}
+    kpis = reports.kpis(spark, tables_dir).first()
+    assert head == {"tweets": kpis.tweets, "users": kpis.users, "retweets": kpis.retweets, "locations": kpis.locations}
+    top = [r.item for r in panels.where("panel = 'hashtag_share'").orderBy("position").collect()]
+    assert top == [r.hashtag for r in reports.hashtag_share(spark, tables_dir).collect()]

@@ -931,3 +931,7 @@ MATCH_DAY_TWEET_VOLUME_SQL = (
        t AS (SELECT date_only, count(*) AS tweets FROM sel WHERE date_only IS NOT NULL GROUP BY 1)
        SELECT date_only, matches, tweets FROM m JOIN t USING (date_only)"""
 )
+
+
+def match_day_hashtags(spark, tables_dir):
+    return mt.match_day_hashtags(selection(spark, tables_dir), match_results(spark, tables_dir))
