@@ -53,7 +53,14 @@ def _sketch_top(values: DataFrame, column: str, k: int, max_items: int) -> DataF
     sketch = values.where(F.col(column).isNotNull()).agg(
         F.expr(f"approx_top_k(`{column}`, {int(k)}, {int(max_items)})").alias("_top")
     )
-    items = sketch.select(F.posexplode(F.coalesce(F.col("_top"), F.array())).alias("_p", "_e"))
+    # Order by estimate descending, then by value, so ties rank the same way every run.
+    ranked = F.array_sort(
+        F.transform(
+            F.coalesce(F.col("_top"), F.array()),
+            lambda e: F.struct((-e["count"]).alias("neg"), e["item"].alias("item"), e["count"].alias("count")),
+        )
+    )
+    items = sketch.select(F.posexplode(ranked).alias("_p", "_e"))
     return items.select(
         (F.col("_p") + 1).cast("int").alias("position"),
         F.col("_e.item").alias(column),
