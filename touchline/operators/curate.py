@@ -1,8 +1,8 @@
 """From capture lines to curated tweets, and the lines that give none.
 
 Parsing uses an explicit schema, so a file with no retweets or no hashtags parses the
-same as any other, and a malformed line becomes nulls instead of failing the job.
-Catalyst prunes the JSON schema to the fields a query reads.
+same as any other, and a malformed line becomes nulls instead of failing the job. The
+schema holds only the fields the curated table needs, and each line is parsed once.
 """
 
 from pyspark.sql import DataFrame

@@ -15,15 +15,23 @@ from touchline.sources.capture import CAPTURE_GLOB, capture_lines_from_text
 from touchline.sources.store import STORE_PARTITION
 
 
-def capture_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Capture lines of the '*.json' files landing in a folder, as a stream."""
-    reader = (
-        spark.readStream.format("text")
-        .option("pathGlobFilter", CAPTURE_GLOB)
-        .option("maxFileAge", "3650d")
-    )
+def capture_stream(
+    spark: SparkSession,
+    landing: str,
+    files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
+) -> DataFrame:
+    """Capture lines of the '*.json' files landing in a folder, as a stream.
+
+    Files are taken oldest first. The source remembers the files it has seen for
+    ``max_file_age`` (Spark's default, a week, unless given) relative to the newest
+    one, so its memory stays bounded however many files have landed.
+    """
+    reader = spark.readStream.format("text").option("pathGlobFilter", CAPTURE_GLOB)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return capture_lines_from_text(reader.load(landing))
 
 
