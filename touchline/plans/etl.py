@@ -1,9 +1,12 @@
 """Tweet ETL jobs: load, capped load, refresh, append, upsert and quarantine.
 
 Each job reads capture lines, curates them with ``curate_tweets`` and writes to a
-store path given by the caller. Writes happen on the executors; nothing is collected.
+store path given by the caller. Writes happen on the executors; nothing is collected
+except the bounded list of partitions an upsert touches.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +16,7 @@ from touchline.operators.curate import PROVENANCE_COLUMNS, curate_tweets, reject
 from touchline.operators.matches import MAX_BROADCAST_ROWS
 from touchline.operators.topk import top_k
 from touchline.schemas import ANALYSIS_COLUMNS, CURATED_COLUMNS, CURATED_TWEET
+from touchline.session import shared_dir
 from touchline.sources.capture import eligible_file
 from touchline.sources.store import append_store, overwrite_store, read_store
 
@@ -20,6 +24,18 @@ from touchline.sources.store import append_store, overwrite_store, read_store
 DEFAULT_FILE_CAP = 2285
 
 
+def stage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared folder and read it back.
+
+    Jobs that use one curated batch twice read the staged Parquet copy instead of
+    parsing the capture lines again; the written table also cuts the lineage, so a
+    lost executor is recovered from the copy rather than from the raw lines.
+    """
+    path = f"{shared_dir(spark)}/touchline/staging/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def load_tweet_store(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     """Curate every eligible capture file and replace the store with the result.
 
@@ -55,12 +71,9 @@ def capped_load(
     if n <= MAX_BROADCAST_ROWS:
         names = F.broadcast(names)
     kept_lines = lines.join(names, "file_name", "left_semi")
-    overwrite_store(curate_tweets(kept_lines), store)
-    per_file = (
-        curate_tweets(kept_lines, with_provenance=True)
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("tweets"))
-    )
+    curated = stage(spark, curate_tweets(kept_lines, carry=["file_name"]))
+    overwrite_store(curated.select(*CURATED_COLUMNS), store)
+    per_file = curated.groupBy("file_name").agg(F.count(F.lit(1)).alias("tweets"))
     return (
         taken.join(per_file, "file_name", "left")
         .select("file_name", "position", F.coalesce(F.col("tweets"), F.lit(0)).alias("tweets"))
@@ -70,7 +83,7 @@ def capped_load(
 
 def refresh_store_twice(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     """Replace the store twice with the same tweets; read back the analysis columns."""
-    curated = curate_tweets(lines)
+    curated = stage(spark, curate_tweets(lines))
     overwrite_store(curated, store)
     overwrite_store(curated, store)
     return read_store(spark, store, ANALYSIS_COLUMNS)
@@ -95,8 +108,9 @@ def _latest_delivery_key():
 def merge_latest(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per tweet_id: the delivery with the greatest (arrived_at, file, line_no).
 
-    Files compare in natural order. Merging uses a hash aggregation (``max_by``) with
-    partial aggregation, so the redeliveries of an id meet once, with no sort.
+    Files compare in natural order. Merging is one ``max_by`` aggregation with partial
+    aggregation on each task, so the redeliveries of an id (however many copies) leave
+    each task as one row and meet once, without a window over every delivery.
     """
     both = existing.unionByName(incoming).where(F.col("tweet_id").isNotNull())
     row = F.struct(*[F.col(c) for c in CURATED_COLUMNS + PROVENANCE_COLUMNS])

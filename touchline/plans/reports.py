@@ -646,7 +646,7 @@ TWEETS_STORE_REFRESH_SQL = TWEETS_SELECTED_SQL
 
 
 def tweets_store_append(spark, tables_dir):
-    batch = curated(spark, tables_dir)
+    batch = etl.stage(spark, curated(spark, tables_dir))
     store = _work_path(spark, "tweets_store_append")
     return etl.append_batches(spark, [batch, batch], store)
 
