@@ -1,5 +1,6 @@
 """Store jobs against plain-Python versions of the same rules, on the sf0.01 tables."""
 
+import datetime as dt
 import json
 import os
 import re
@@ -29,10 +30,29 @@ def _python_curated(tables_dir):
             continue
         if not isinstance(obj, dict) or obj.get("text") is None or obj.get("lang") not in LANGS:
             continue
-        out.append({**r, "tweet_id": obj.get("id_str"), "retweet_count": obj.get("retweet_count")})
+        user = obj.get("user") or {}
+        tags = (obj.get("entities") or {}).get("hashtags")
+        out.append(
+            {
+                **r,
+                "tweet_id": obj.get("id_str"),
+                "retweet_count": obj.get("retweet_count"),
+                "user_handle": user.get("screen_name"),
+                "followers": user.get("followers_count"),
+                "hashtags": None if tags is None else [t.get("text") for t in tags],
+                "timestamp": _tweet_time(obj.get("created_at")),
+            }
+        )
     return out
 
 
+def _tweet_time(created_at):
+    try:
+        return dt.datetime.strptime(created_at, "%a %b %d %H:%M:%S %z %Y")
+    except (TypeError, ValueError):
+        return None
+
+
 def test_curated_ids_match_a_python_parse(spark, data_root):
     tables_dir = os.path.join(data_root, "sf0.01")
     want = sorted((r["file_name"], r["tweet_id"] or "") for r in _python_curated(tables_dir))
@@ -87,3 +107,32 @@ def test_capped_load_takes_files_in_natural_order(spark, data_root, scratch):
     from touchline.sources.store import read_store
 
     assert read_store(spark, f"{scratch}/store").count() == sum(w[2] for w in want)
+
+
+def test_user_summary_matches_a_python_grouping(spark, data_root):
+    from touchline.operators.tweet_metrics import user_summary
+
+    tables_dir = os.path.join(data_root, "sf0.01")
+    groups = {}
+    for r in _python_curated(tables_dir):
+        groups.setdefault(r["user_handle"], []).append(r)
+    want = {}
+    for user, rows in groups.items():
+        rows.sort(
+            key=lambda r: (
+                r["timestamp"] is not None,
+                r["timestamp"] or dt.datetime.min.replace(tzinfo=dt.timezone.utc),
+                r["tweet_id"] is None,
+                r["tweet_id"] or "",
+            )
+        )
+        want[user] = (
+            sum(1 for r in rows if r["tweet_id"] is not None),
+            rows[0]["followers"],
+            [r["hashtags"] for r in rows if r["hashtags"] is not None],
+        )
+    got = {
+        r.user_handle: (r.nb_tweets, r.followers_count, r.all_hashtags)
+        for r in user_summary(curated(spark, tables_dir)).collect()
+    }
+    assert got == want

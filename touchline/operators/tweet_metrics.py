@@ -423,10 +423,10 @@ def user_summary(curated: DataFrame, with_hashtags: bool = True) -> DataFrame:
     """Per-user tweet count, followers at the earliest tweet and hashtag lists in time order.
 
     Rows are ordered by timestamp (nulls first), then tweet_id (nulls last).
-    ``followers_count`` is the
-    first row's value, the smallest non-null one among tied rows. ``all_hashtags``
-    keeps one array per row (null arrays left out). Its size grows with the author's
-    activity, so ``with_hashtags=False`` drops it for very prolific accounts.
+    ``followers_count`` is the first row's value, the smallest non-null one among tied
+    rows. ``all_hashtags`` keeps one array per row (null arrays left out). Its size
+    grows with the author's activity, so ``with_hashtags=False`` drops it for very
+    prolific accounts.
     """
     order_key = [
         F.col("timestamp").isNotNull().alias("k1"),
