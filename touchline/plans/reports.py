@@ -474,23 +474,47 @@ def top_retweeted(spark, tables_dir):
     return tm.top_retweeted(selection(spark, tables_dir, ["tweet_id"]))
 
 
-TOP_RETWEETED_SQL = (
-    CURATED_TWEETS_SQL
-    + f"""SELECT CAST(row_number() OVER (ORDER BY retweet_count DESC NULLS LAST,
+# The ten most retweeted rows of the selection, as a CTE named ``top``.
+_TOP_RETWEETED_CTE = f""", top AS (
+       SELECT CAST(row_number() OVER (ORDER BY retweet_count DESC NULLS LAST,
                  tweet_id ASC NULLS LAST) AS INTEGER) AS position,
               tweet_id, user_handle, retweet_count, text, date_only, lang, {_CLIENT} AS client
-       FROM sel ORDER BY retweet_count DESC NULLS LAST, tweet_id ASC NULLS LAST LIMIT 10"""
-)
+       FROM sel ORDER BY retweet_count DESC NULLS LAST, tweet_id ASC NULLS LAST LIMIT 10)
+"""
+
+TOP_RETWEETED_SQL = CURATED_TWEETS_SQL + _TOP_RETWEETED_CTE + "SELECT * FROM top"
 
 
 def top_tweet_captions(spark, tables_dir):
     return tm.top_tweet_captions(top_retweeted(spark, tables_dir))
 
 
+TOP_TWEET_CAPTIONS_SQL = (
+    CURATED_TWEETS_SQL
+    + _TOP_RETWEETED_CTE
+    + """SELECT position,
+       '\U0001f4e2 ' || coalesce(user_handle, '') || ' - '
+           || format('{:,}', coalesce(retweet_count, 0)) || ' Retweets' AS title,
+       coalesce(text, '') AS body,
+       '\U0001f4c5 Date : ' || coalesce(date_only, '') || ' | \U0001f30d Langue : '
+           || upper(coalesce(lang, '')) || ' | \U0001f4f1 Source : ' || coalesce(client, '')
+           AS caption
+       FROM top"""
+)
+
+
 def retweet_impact(spark, tables_dir):
     return tm.retweet_impact(top_retweeted(spark, tables_dir))
 
 
+RETWEET_IMPACT_SQL = (
+    CURATED_TWEETS_SQL
+    + _TOP_RETWEETED_CTE
+    + """SELECT user_handle, CAST(coalesce(sum(retweet_count), 0) AS BIGINT) AS retweets
+       FROM top GROUP BY user_handle"""
+)
+
+
 def location_frequency(spark, tables_dir):
     return tm.location_frequency(selection(spark, tables_dir))
 
