@@ -55,3 +55,14 @@ def test_texts_are_tokenised_once(spark, data_root, name):
 def test_per_group_top_k_limits_before_the_shuffle(spark, data_root):
     plan = _plan(reports.hashtag_daily_trend(spark, os.path.join(data_root, "sf0.01")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["hashtag_share", "source_share", "top_users_by_tweets", "language_distribution", "kpis"],
+)
+def test_share_reports_read_the_capture_lines_once(spark, data_root, name):
+    df = getattr(reports, name)(spark, os.path.join(data_root, "sf0.01"))
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("tweet_lines.parquet") == 1

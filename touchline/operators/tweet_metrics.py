@@ -2,8 +2,10 @@
 
 Every report is an aggregation with map-side partial aggregation, so a hot key (one
 bot account, one dominant hashtag, one match day) is combined on each task before the
-shuffle. Top-k cuts are TakeOrderedAndProject plans; shares divide by a one-row total
-joined as a broadcast scalar.
+shuffle. Top-k cuts are TakeOrderedAndProject plans. A share of the whole selection
+comes either from the grouped counts themselves (a one-row broadcast total, when every
+row lands in exactly one kept group) or from ``top_k_with_total``, which computes the
+top keys and the grand total in the same pass, so the selection is read once.
 """
 
 from pyspark.sql import DataFrame
@@ -19,13 +21,13 @@ from touchline.functions.text import (
     word_runs,
 )
 from touchline.functions.time import utc_hour
-from touchline.operators.topk import top_k, top_k_per_group
+from touchline.operators.topk import top_k, top_k_per_group, top_k_with_total
 
 
-def _with_total(counts: DataFrame, selection: DataFrame, name: str = "_total") -> DataFrame:
-    """Attach the selection's row count as a column (a one-row broadcast join)."""
-    total = selection.agg(F.count(F.lit(1)).alias(name))
-    return counts.crossJoin(F.broadcast(total))
+def _with_total(rows: DataFrame, counts: DataFrame, column: str, name: str = "_total") -> DataFrame:
+    """Attach the sum of ``counts[column]`` to ``rows`` as a one-row broadcast column."""
+    total = counts.agg(F.coalesce(F.sum(column), F.lit(0)).alias(name))
+    return rows.crossJoin(F.broadcast(total))
 
 
 # --- headline figures -------------------------------------------------------------
@@ -94,7 +96,7 @@ def language_domain(curated: DataFrame) -> DataFrame:
 def language_distribution(selection: DataFrame) -> DataFrame:
     """Tweets per language and each language's share of the selection."""
     counts = selection.groupBy("lang").agg(F.count(F.lit(1)).alias("tweets"))
-    return _with_total(counts, selection).select(
+    return _with_total(counts, counts, "tweets").select(
         "lang", "tweets", percent(F.col("tweets"), F.col("_total")).alias("pct")
     )
 
@@ -150,13 +152,22 @@ def hashtag_frequency(selection: DataFrame) -> DataFrame:
 
 
 def hashtag_share(selection: DataFrame, k: int = 15) -> DataFrame:
-    """Top ``k`` hashtags with their share of voice over all selected tweets."""
-    top = top_k(hashtag_frequency(selection), k, [F.desc("occurrences"), F.asc("hashtag")])
-    pct = percent(F.col("occurrences"), F.col("_total"))
-    return _with_total(top, selection).select(
-        F.col("position").cast("int"),
+    """Top ``k`` hashtags with their share of voice over all selected tweets.
+
+    ``posexplode_outer`` gives every tweet exactly one element at position 0 (or a null
+    position for a null or empty array), so counting those marks gives the number of
+    selected tweets in the same pass that counts the occurrences.
+    """
+    exploded = selection.select(F.posexplode_outer("hashtags").alias("pos", "hashtag"))
+    first = F.coalesce(F.col("pos") == 0, F.lit(True))
+    top = top_k_with_total(
+        exploded, "hashtag", k, F.count("hashtag"), F.count(F.when(first, F.lit(1)))
+    )
+    pct = percent(F.col("n"), F.col("_total"))
+    return top.select(
+        "position",
         "hashtag",
-        "occurrences",
+        F.col("n").alias("occurrences"),
         pct.alias("pct"),
         percent_label(pct).alias("pct_label"),
     ).orderBy("position")
@@ -276,12 +287,13 @@ def client_app_by_language(selection: DataFrame) -> DataFrame:
 
 def source_share(selection: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` clients with their share of all selected tweets (taken before the cut)."""
-    top = top_k(client_app_frequency(selection), k, [F.desc("tweets"), F.asc("client")])
-    pct = percent(F.col("tweets"), F.col("_total"))
-    return _with_total(top, selection).select(
-        F.col("position").cast("int"),
+    clients = selection.select(client_name(F.col("source")).alias("client"))
+    top = top_k_with_total(clients, "client", k, F.count(F.lit(1)), F.count(F.lit(1)))
+    pct = percent(F.col("n"), F.col("_total"))
+    return top.select(
+        "position",
         "client",
-        "tweets",
+        F.col("n").alias("tweets"),
         pct.alias("pct"),
         percent_label(pct).alias("pct_label"),
     ).orderBy("position")
@@ -391,17 +403,15 @@ def location_distinct_users(selection: DataFrame) -> DataFrame:
 
 
 def top_users_by_tweets(selection: DataFrame, k: int = 20) -> DataFrame:
-    counts = (
-        selection.where(F.col("user_handle").isNotNull())
-        .groupBy("user_handle")
-        .agg(F.count(F.lit(1)).alias("tweets"))
+    """The ``k`` most active accounts and their share of all selected tweets."""
+    top = top_k_with_total(
+        selection, "user_handle", k, F.count("user_handle"), F.count(F.lit(1))
     )
-    top = top_k(counts, k, [F.desc("tweets"), F.asc("user_handle")])
-    return _with_total(top, selection).select(
-        F.col("position").cast("int"),
+    return top.select(
+        "position",
         "user_handle",
-        "tweets",
-        percent(F.col("tweets"), F.col("_total")).alias("pct"),
+        F.col("n").alias("tweets"),
+        percent(F.col("n"), F.col("_total")).alias("pct"),
     ).orderBy("position")
 
 
