@@ -24,7 +24,7 @@ def test_bot_flags_automation_and_retweet_bursts_not_busy_posters(spark):
     rows += [_tweet(100 + i, "burster", i, retweet_of="1") for i in range(30)]
     rows += [_tweet(200 + i, "busy", i * 90) for i in range(30)]
     rows += [_tweet(300 + i, f"quiet{i}", i) for i in range(20)]
-    flags = {r.user_handle: r.is_bot for r in bot_accounts(spark.createDataFrame(rows, CURATED_TWEET), min_tweets=20, activity_multiple=5).collect()}
+    flags = {r.user_handle: r.is_bot for r in bot_accounts(spark.createDataFrame(rows, CURATED_TWEET), min_tweets=20).collect()}
     assert flags["relay"] and flags["burster"]
     assert not flags["busy"] and not flags["quiet0"]
 

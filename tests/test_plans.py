@@ -59,9 +59,13 @@ def test_per_group_top_k_limits_before_the_shuffle(spark, data_root):
 
 @pytest.mark.parametrize(
     "name",
-    ["hashtag_share", "source_share", "top_users_by_tweets", "language_distribution", "kpis"],
+    [
+        "hashtag_share", "source_share", "source_top_share", "top_users_by_tweets",
+        "language_distribution", "language_daily_volume", "kpis", "retweet_cascades",
+        "rumour_propagation", "bot_account_detection",
+    ],
 )
-def test_share_reports_read_the_capture_lines_once(spark, data_root, name):
+def test_reports_read_the_capture_lines_once(spark, data_root, name):
     df = getattr(reports, name)(spark, os.path.join(data_root, "sf0.01"))
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]

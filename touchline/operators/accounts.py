@@ -10,81 +10,86 @@ from touchline.functions.time import utc_hour
 def retweet_cascades(curated: DataFrame) -> DataFrame:
     """Per retweeted original: retweets, distinct retweeters, whether it was captured.
 
-    Retweets are aggregated per original first; the presence check is a join of those
-    aggregated rows with the distinct captured tweet ids.
+    Each curated row is keyed twice, as a retweet of its original and as a possible
+    original itself, and one aggregation over those keys gives both the cascade and
+    the presence flag, so the tweets are read once and meet in a single shuffle.
     """
-    cascades = (
-        curated.where(F.col("is_retweet_id").isNotNull())
-        .groupBy(F.col("is_retweet_id").alias("original_id"))
-        .agg(
-            F.count(F.lit(1)).alias("retweets"),
-            F.count_distinct("user_handle").alias("retweeters"),
-            F.min("timestamp").alias("first_retweet_at"),
-        )
+    roles = F.array(
+        F.struct(F.col("is_retweet_id").alias("key"), F.lit(True).alias("is_retweet")),
+        F.struct(F.col("tweet_id").alias("key"), F.lit(False).alias("is_retweet")),
     )
-    captured = (
-        curated.where(F.col("tweet_id").isNotNull())
-        .select(F.col("tweet_id").alias("original_id"), F.lit(True).alias("_present"))
-        .distinct()
+    keyed = curated.select("user_handle", "timestamp", F.inline(roles)).where(
+        F.col("key").isNotNull()
     )
-    return cascades.join(captured, "original_id", "left").select(
-        "original_id",
-        "retweets",
-        "retweeters",
-        F.coalesce(F.col("_present"), F.lit(False)).alias("original_present"),
-        "first_retweet_at",
+    retweet = F.col("is_retweet")
+    cascades = keyed.groupBy(F.col("key").alias("original_id")).agg(
+        F.count(F.when(retweet, F.lit(1))).alias("retweets"),
+        F.count_distinct(F.when(retweet, F.col("user_handle"))).alias("retweeters"),
+        F.max(~retweet).alias("original_present"),
+        F.min(F.when(retweet, F.col("timestamp"))).alias("first_retweet_at"),
+    )
+    return cascades.where(F.col("retweets") > 0).select(
+        "original_id", "retweets", "retweeters", "original_present", "first_retweet_at"
     )
 
 
 def retweet_propagation(curated: DataFrame) -> DataFrame:
     """How each original spreads through retweets over time.
 
-    Retweets are first counted per (original, UTC hour), so a viral original shrinks
-    to at most one row per hour before any per-original work. A running sum over
-    that hourly series gives the spread: first and last retweet hour, the busiest
-    hour, and the hours it took to reach half and 90% of the captured retweets.
+    One aggregation keys every retweet by (original, UTC hour) and every original
+    tweet by (its id, no hour), so a viral original shrinks to at most one row per
+    hour plus one for its author, and the tweets are read once. A running sum over
+    each original's rows then gives the spread: first and last retweet hour, the
+    busiest hour, and the hours it took to reach half and 90% of the captured
+    retweets.
     """
-    retweets = curated.where(
-        F.col("is_retweet_id").isNotNull() & F.col("timestamp").isNotNull()
+    is_retweet = F.col("is_retweet_id").isNotNull()
+    keyed = curated.select(
+        F.when(is_retweet, F.col("is_retweet_id")).otherwise(F.col("tweet_id")).alias("original_id"),
+        F.when(is_retweet, utc_hour(F.col("timestamp"))).alias("hour"),
+        F.when(is_retweet, F.lit(1)).otherwise(F.lit(0)).alias("n"),
+        F.when(~is_retweet, F.col("user_handle")).alias("author"),
+        F.when(~is_retweet, F.col("timestamp")).alias("posted"),
+    ).where(
+        F.col("original_id").isNotNull() & (~is_retweet | F.col("timestamp").isNotNull())
+    )
+    hourly = keyed.groupBy("original_id", "hour").agg(
+        F.sum("n").alias("n"), F.min("author").alias("author"), F.min("posted").alias("posted")
     )
-    hourly = retweets.groupBy(
-        F.col("is_retweet_id").alias("original_id"), utc_hour(F.col("timestamp")).alias("hour")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    running = hourly.withColumn(
-        "cum", F.sum("n").over(Window.partitionBy("original_id").orderBy("hour"))
-    ).withColumn("total", F.sum("n").over(Window.partitionBy("original_id")))
+    per_original = Window.partitionBy("original_id")
+    running = hourly.withColumn("cum", F.sum("n").over(per_original.orderBy("hour"))).withColumn(
+        "total", F.sum("n").over(per_original)
+    )
+    active = F.col("n") > 0
 
     def first_hour_reaching(share):
-        return F.min(F.when(F.col("cum") >= F.col("total") * F.lit(share), F.col("hour")))
+        return F.min(F.when(active & (F.col("cum") >= F.col("total") * F.lit(share)), F.col("hour")))
 
     spread = running.groupBy("original_id").agg(
         F.sum("n").alias("retweets"),
-        F.min("hour").alias("first_hour"),
-        F.max("hour").alias("last_hour"),
-        F.count(F.lit(1)).alias("active_hours"),
-        F.max(F.struct("n", (-F.unix_seconds("hour")).alias("neg"), "hour")).alias("_peak"),
+        F.min(F.when(active, F.col("hour"))).alias("first_hour"),
+        F.max(F.when(active, F.col("hour"))).alias("last_hour"),
+        F.count(F.when(active, F.lit(1))).alias("active_hours"),
+        F.max(F.when(active, F.struct("n", (-F.unix_seconds("hour")).alias("neg"), "hour"))).alias("_peak"),
         first_hour_reaching(0.5).alias("_half"),
         first_hour_reaching(0.9).alias("_p90"),
+        F.min("author").alias("original_author"),
+        F.min("posted").alias("posted_at"),
     )
 
     def hours_since_first(c):
         return ((F.unix_seconds(c) - F.unix_seconds("first_hour")) / 3600).cast("int")
 
-    authors = (
-        curated.where(F.col("tweet_id").isNotNull() & F.col("is_retweet_id").isNull())
-        .groupBy(F.col("tweet_id").alias("original_id"))
-        .agg(F.min("user_handle").alias("original_author"), F.min("timestamp").alias("posted_at"))
-    )
-    return spread.join(authors, "original_id", "left").select(
+    return spread.where(F.col("retweets") > 0).select(
         "original_id",
         "original_author",
         "posted_at",
-        "retweets",
+        F.col("retweets").cast("long").alias("retweets"),
         "first_hour",
         "last_hour",
         "active_hours",
         F.col("_peak.hour").alias("peak_hour"),
-        F.col("_peak.n").alias("peak_hour_retweets"),
+        F.col("_peak.n").cast("long").alias("peak_hour_retweets"),
         hours_since_first(F.col("_half")).alias("hours_to_half"),
         hours_since_first(F.col("_p90")).alias("hours_to_90pct"),
     )
@@ -99,42 +104,46 @@ def bot_accounts(
     min_tweets: int = 20,
     retweet_share: float = 0.8,
     hourly_peak: int = 10,
-    activity_multiple: float = 20.0,
+    daily_rate: float = 50.0,
 ) -> DataFrame:
     """Per-author behaviour features and an automated-account flag with its reasons.
 
     Signals: posting through an automation client; a high share of retweets with a
-    high volume; bursts of many tweets in one UTC hour; volume far above the median
-    author's (``activity_multiple`` times). An account is flagged when it posts through
-    an automation client, or when it mostly retweets and is also bursty or hyperactive;
-    heavy posting alone (a busy media account) is not enough. Each author is
-    reduced to one row by partial aggregation, so a hyperactive account costs no more
-    than any other key.
+    high volume; bursts of ``hourly_peak`` or more tweets in one UTC hour; more than
+    ``daily_rate`` tweets per active day. An account is flagged when it posts through
+    an automation client, or when it mostly retweets and is also bursty or
+    hyperactive; heavy posting alone (a busy media account) is not enough.
+
+    The tweets are read once: they are reduced to one row per (author, hour) with
+    partial aggregation, and those rows to one per author, so a hyperactive account
+    costs no more than any other key.
     """
-    authors = curated.where(F.col("user_handle").isNotNull())
-    per_hour = authors.groupBy("user_handle", utc_hour(F.col("timestamp")).alias("h")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    peaks = per_hour.groupBy("user_handle").agg(F.max("n").alias("max_tweets_per_hour"))
-    features = authors.groupBy("user_handle").agg(
-        F.count(F.lit(1)).alias("tweets"),
-        F.count(F.when(F.col("is_retweet_id").isNotNull(), F.lit(1))).alias("retweets"),
-        F.count_distinct(F.col("date_only")).alias("active_days"),
-        F.count_distinct(client_name(F.col("source"))).alias("clients"),
-        F.max(client_name(F.col("source")).rlike(AUTOMATION_CLIENT_PATTERN).cast("int")).alias("_auto"),
+    client = client_name(F.col("source"))
+    hourly = (
+        curated.where(F.col("user_handle").isNotNull())
+        .groupBy("user_handle", utc_hour(F.col("timestamp")).alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(F.col("is_retweet_id").isNotNull(), F.lit(1))).alias("rt"),
+            F.collect_set(client).alias("clients"),
+            F.max(client.rlike(AUTOMATION_CLIENT_PATTERN).cast("int")).alias("auto"),
+        )
     )
-    median = features.agg(F.percentile_approx("tweets", 0.5).alias("_median"))
-    scored = (
-        features.join(peaks, "user_handle", "left")
-        .crossJoin(F.broadcast(median))
-        .withColumn("retweet_share", F.col("retweets") / F.col("tweets"))
+    features = hourly.groupBy("user_handle").agg(
+        F.sum("n").alias("tweets"),
+        F.sum("rt").alias("retweets"),
+        F.count_distinct(F.to_date("hour")).alias("active_days"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("clients")))).alias("clients"),
+        F.max("n").alias("max_tweets_per_hour"),
+        F.max("auto").alias("_auto"),
     )
+    scored = features.withColumn("retweet_share", F.col("retweets") / F.col("tweets"))
+    per_day = F.try_divide(F.col("tweets").cast("double"), F.col("active_days").cast("double"))
     signals = {
         "automation_client": F.col("_auto") == 1,
         "retweet_heavy": (F.col("tweets") >= min_tweets) & (F.col("retweet_share") >= retweet_share),
         "bursty": F.col("max_tweets_per_hour") >= hourly_peak,
-        "hyperactive": (F.col("tweets") >= min_tweets)
-        & (F.col("tweets") >= F.col("_median") * F.lit(activity_multiple)),
+        "hyperactive": (F.col("tweets") >= min_tweets) & F.coalesce(per_day > daily_rate, F.lit(False)),
     }
     reasons = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in signals.items()]),
@@ -142,8 +151,8 @@ def bot_accounts(
     )
     return scored.select(
         "user_handle",
-        "tweets",
-        "retweets",
+        F.col("tweets").cast("long").alias("tweets"),
+        F.col("retweets").cast("long").alias("retweets"),
         F.round("retweet_share", 4).alias("retweet_share"),
         "active_days",
         "clients",

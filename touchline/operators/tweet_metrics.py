@@ -8,7 +8,7 @@ row lands in exactly one kept group) or from ``top_k_with_total``, which compute
 top keys and the grand total in the same pass, so the selection is read once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.labels import count_label, percent, percent_label
@@ -300,14 +300,17 @@ def source_share(selection: DataFrame, k: int = 10) -> DataFrame:
 
 
 def source_top_share(selection: DataFrame, k: int = 8) -> DataFrame:
-    """Top ``k`` clients, each one's share among those ``k`` only (the pie chart)."""
+    """Top ``k`` clients, each one's share among those ``k`` only (the pie chart).
+
+    The shares divide by a sum over the ``k`` kept rows, a window over ``k`` rows.
+    """
     top = top_k(client_app_frequency(selection), k, [F.desc("tweets"), F.asc("client")])
-    kept = top.agg(F.sum("tweets").alias("_kept"))
-    return top.crossJoin(F.broadcast(kept)).select(
+    kept = F.sum("tweets").over(Window.partitionBy())
+    return top.select(
         F.col("position").cast("int"),
         "client",
         "tweets",
-        percent(F.col("tweets"), F.col("_kept")).alias("pct"),
+        percent(F.col("tweets"), kept).alias("pct"),
     ).orderBy("position")
 
 
