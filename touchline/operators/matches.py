@@ -440,36 +440,40 @@ def match_day_hashtags(selection: DataFrame, matches: DataFrame) -> DataFrame:
     """Each hashtag's share of voice on match days against the other days.
 
     Days come from the selection's ``date_only``; match days are the dates of
-    ``matches``. Hashtag occurrences and tweets are counted per day first, so the join
-    with the match calendar (one row per date, a bounded set) meets daily rows only.
+    ``matches``. One pass counts, per (day, hashtag), the occurrences and the tweets
+    that start there (``posexplode_outer`` marks each tweet once), and that daily
+    table is checkpointed to the shared folder: both the per-hashtag sums and the
+    match-day and other-day tweet totals read it, so the selection is read once.
     ``*_pct`` is occurrences over that side's tweets times 100; ``lift`` is the
     match-day share over the other-day share (null when a side has no tweets or the
     hashtag never occurs on other days).
     """
-    dated = selection.where(F.col("date_only").isNotNull())
+    exploded = selection.where(F.col("date_only").isNotNull()).select(
+        "date_only", F.posexplode_outer("hashtags").alias("pos", "hashtag")
+    )
+    first = F.coalesce(F.col("pos") == 0, F.lit(True))
     calendar = bounded_dimension(
         matches.select(F.col("Date").alias("date_only")).distinct().withColumn("_match", F.lit(True))
     )
-    day_tweets = dated.groupBy("date_only").agg(F.count(F.lit(1)).alias("tweets"))
-    day_tags = (
-        dated.select("date_only", F.explode("hashtags").alias("hashtag"))
-        .where(F.col("hashtag").isNotNull())
-        .groupBy("date_only", "hashtag")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-    def on_match_day(df):
-        return df.join(calendar, "date_only", "left").withColumn(
-            "_match", F.coalesce(F.col("_match"), F.lit(False))
+    daily = (
+        exploded.groupBy("date_only", "hashtag")
+        .agg(F.count("hashtag").alias("n"), F.count(F.when(first, F.lit(1))).alias("rows"))
+        .join(calendar, "date_only", "left")
+        .select("hashtag", "n", "rows", F.coalesce(F.col("_match"), F.lit(False)).alias("_match"))
+        .checkpoint()
+    )
+    on_match, on_other = F.col("_match"), ~F.col("_match")
+    totals = daily.agg(
+        F.sum(F.when(on_match, F.col("rows")).otherwise(0)).alias("_mt"),
+        F.sum(F.when(on_other, F.col("rows")).otherwise(0)).alias("_ot"),
+    )
+    tags = (
+        daily.where(F.col("n") > 0)
+        .groupBy("hashtag")
+        .agg(
+            F.sum(F.when(on_match, F.col("n")).otherwise(0)).cast("long").alias("match_day_occurrences"),
+            F.sum(F.when(on_other, F.col("n")).otherwise(0)).cast("long").alias("other_day_occurrences"),
         )
-
-    totals = on_match_day(day_tweets).agg(
-        F.sum(F.when(F.col("_match"), F.col("tweets")).otherwise(0)).alias("_mt"),
-        F.sum(F.when(~F.col("_match"), F.col("tweets")).otherwise(0)).alias("_ot"),
-    )
-    tags = on_match_day(day_tags).groupBy("hashtag").agg(
-        F.sum(F.when(F.col("_match"), F.col("n")).otherwise(0)).cast("long").alias("match_day_occurrences"),
-        F.sum(F.when(~F.col("_match"), F.col("n")).otherwise(0)).cast("long").alias("other_day_occurrences"),
     )
     match_pct = F.try_divide(F.col("match_day_occurrences").cast("double"), F.col("_mt")) * 100
     other_pct = F.try_divide(F.col("other_day_occurrences").cast("double"), F.col("_ot")) * 100
