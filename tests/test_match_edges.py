@@ -128,3 +128,17 @@ def test_csv_with_mixed_line_endings_reads_as_strings(spark, scratch):
     rows = read_goals_csv(spark, path).collect()
     assert [r.Time for r in rows] == ["90+1", "45"]
     assert rows[1].Home == "Aland " and rows[1].Player_scored is None
+
+
+def test_typed_load_writes_all_tables_and_the_report(spark, scratch):
+    from touchline.plans.match_job import load_typed_match_tables
+
+    matches, goals, countries = tables(spark)
+    out = f"{scratch}/typed"
+    typed = load_typed_match_tables(spark, matches, goals, countries, out)
+    assert typed.count() == matches.count()
+    assert dict(typed.dtypes)["Home_goals"] == "int" and dict(typed.dtypes)["Date"] == "date"
+    assert [r.Home_goals for r in typed.where("Date = '2026-07-02'").collect()] == [None]
+    assert dict(spark.read.parquet(f"{out}/countries").dtypes)["World_ranking"] == "int"
+    assert dict(spark.read.parquet(f"{out}/goals").dtypes)["Date"] == "date"
+    assert spark.read.parquet(f"{out}/rejected").count() == 2

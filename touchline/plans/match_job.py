@@ -35,6 +35,22 @@ def typed_match_tables(matches: DataFrame, goals: DataFrame, countries: DataFram
     return typed_matches(matches), typed_goals(goals), typed_countries(countries)
 
 
+def load_typed_match_tables(
+    spark: SparkSession, matches: DataFrame, goals: DataFrame, countries: DataFrame, output: str
+) -> DataFrame:
+    """Write the three match tables with proper types, and the match validation report.
+
+    Tables go to ``output/matches``, ``output/goals`` and ``output/countries``; rows with
+    unparsable values or repeated keys are listed in ``output/rejected``. Returns the
+    typed matches read back.
+    """
+    typed = typed_match_tables(matches, goals, countries)
+    for name, df in zip(("matches", "goals", "countries"), typed):
+        df.write.mode("overwrite").parquet(f"{output}/{name}")
+    rejected_match_rows(matches).write.mode("overwrite").parquet(f"{output}/rejected")
+    return spark.read.parquet(f"{output}/matches")
+
+
 def quarantine_match_rows(spark: SparkSession, matches: DataFrame, path: str) -> DataFrame:
     """Write the match validation report to a quarantine table; read it back."""
     rejected_match_rows(matches).write.mode("overwrite").parquet(path)

@@ -706,10 +706,13 @@ def dashboard_v2_refresh(spark, tables_dir):
 
 
 def match_tables_typed_load(spark, tables_dir):
-    typed, _, _ = match_job.typed_match_tables(
-        match_results(spark, tables_dir), goal_events(spark, tables_dir), countries(spark, tables_dir)
+    return match_job.load_typed_match_tables(
+        spark,
+        match_results(spark, tables_dir),
+        goal_events(spark, tables_dir),
+        countries(spark, tables_dir),
+        _work_path(spark, "match_tables_typed_load"),
     )
-    return typed
 
 
 MATCH_TABLES_TYPED_LOAD_SQL = (
