@@ -236,5 +236,5 @@ def upsert_tweets(spark: SparkSession, lines: DataFrame, store: str) -> DataFram
 
 def quarantine_rejected_lines(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     """Write every eligible line that gives no curated tweet, with its reason; read back."""
-    reject_lines(lines).write.mode("overwrite").parquet(path)
+    reject_lines(lines).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

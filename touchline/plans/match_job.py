@@ -26,7 +26,7 @@ def enrich_match_csv(
         read_goals_csv(spark, goals_csv),
         read_countries_csv(spark, countries_csv),
     )
-    enriched.write.mode("overwrite").parquet(output)
+    enriched.write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
 
 
@@ -46,12 +46,12 @@ def load_typed_match_tables(
     """
     typed = typed_match_tables(matches, goals, countries)
     for name, df in zip(("matches", "goals", "countries"), typed):
-        df.write.mode("overwrite").parquet(f"{output}/{name}")
-    rejected_match_rows(matches).write.mode("overwrite").parquet(f"{output}/rejected")
+        df.write.mode("errorifexists").parquet(f"{output}/{name}")
+    rejected_match_rows(matches).write.mode("errorifexists").parquet(f"{output}/rejected")
     return spark.read.parquet(f"{output}/matches")
 
 
 def quarantine_match_rows(spark: SparkSession, matches: DataFrame, path: str) -> DataFrame:
     """Write the match validation report to a quarantine table; read it back."""
-    rejected_match_rows(matches).write.mode("overwrite").parquet(path)
+    rejected_match_rows(matches).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -15,7 +15,9 @@ STORE_PARTITION = "lang"
 def overwrite_store(df: DataFrame, path: str) -> None:
     """Replace the store with ``df`` in one overwrite.
 
-    A failed write raises; rerunning it gives the same store. The overwrite is not
+    Replacing the store's contents is the point of a full refresh, so this is the one
+    writer that overwrites a path it is given; the other jobs write to new paths. A
+    failed write raises; rerunning it gives the same store. The overwrite is not
     atomic on a plain file system, so a failed refresh must be rerun.
     """
     df.write.mode("overwrite").partitionBy(STORE_PARTITION).parquet(path)
