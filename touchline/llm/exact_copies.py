@@ -100,7 +100,7 @@ def check_bytes(texts: DataFrame, groups: DataFrame, id_col: str = "doc_id", tex
     )
     copies = staged(rows.join(groups.where("size > 1").select("digest", "keep_id"), "digest"), "copies")
     stays = copies.where(F.col("id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.first("body").alias("kept"))
-    differ = copies.join(stays, "digest").where(F.col("body") != F.col("kept"))
+    differ = copies.join(staged(stays, "kept-copies"), "digest").where(F.col("body") != F.col("kept"))
     if not differ.isEmpty():
         raise ValueError("two different texts share a SHA-256 digest")
 

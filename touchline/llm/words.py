@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 23
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -32,7 +33,7 @@ def _inverse(odd: int) -> np.uint64:
     return np.uint64(pow(int(odd), -1, 1 << 64))
 
 
-class _Powers:
+class Powers:
     """Powers of an odd base and of its inverse modulo 2**64, grown when needed."""
 
     def __init__(self, base: np.uint64):
@@ -48,7 +49,7 @@ class _Powers:
         return self.up, self.down
 
 
-_BYTE_POWERS = _Powers(_BASE)
+_BYTE_POWERS = Powers(_BASE)
 _VALUES = mix64(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _LOWER_VALUES = _VALUES.copy()
 _LOWER_VALUES[65:91] = _VALUES[97:123]
@@ -68,6 +69,16 @@ def text_buffers(column) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(batches, column: int = 1, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``limit`` bytes of text (at least one row)."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(lengths.astype(np.int64)) // limit
+        cuts = np.flatnonzero(np.diff(part, prepend=-1 if len(part) else 0)).tolist()
+        for start, end in zip(cuts, [*cuts[1:], len(part)]):
+            yield batch.slice(start, end - start)
+
+
 def _pieces(data: np.ndarray) -> Iterator[tuple[int, int]]:
     """Byte ranges that end just after white space (or at the end of the data)."""
     start, total = 0, len(data)
