@@ -1,11 +1,11 @@
-"""Near copies: documents whose sets of five-word shingles are at least 85 % alike.
+"""Near copies: documents whose sets of five-word shingles are at least 80 % alike.
 
 1. Every text gets a signature of 32 minimum hashes of 16 bits (b-bit minwise hashing). Texts
    with equal shingle sets become one node.
 2. A multi-index Hamming join finds all nodes whose signatures differ in at most 15 places. By
    the pigeonhole principle, one of 8 chunks of 4 hashes then has at most one error, so nodes
-   meet under each chunk with each one of its hashes left out. (Two sets that are 85 % alike
-   differ in 16 or more places about twice in a million times.)
+   meet under each chunk with each one of its hashes left out. (Two sets that are 80 % alike
+   differ in 16 or more places about once in ten thousand times, at 85 % twice in a million.)
 3. Connected candidates are compared by their full shingle sets, and the links that hold
    are connected into the final groups.
 
@@ -14,6 +14,8 @@ words has its whole sequence as its one shingle. A null, empty or blank text has
 alone. Repeated rows are linked like any copies. Extra columns are ignored.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from touchline.llm.shared import documents_table, staged
 from touchline.llm.words import mix64, text_slices, window_hashes, window_starts, word_hashes
 
 SHINGLE, HASHES, CHUNKS, ERRORS = 5, 32, 8, 15
-ALIKE = 85  # hundredths of the union that two sets must share
+ALIKE = 80  # hundredths of the union that two sets must share
 SIGNATURE_BLOCK, TEXT_BLOCK = 4096, 512
 _FACTORS = mix64(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _CHUNK_COLUMNS = [f"c{i}" for i in range(CHUNKS)]
@@ -103,7 +105,7 @@ def _mask(place: int) -> int:
     return int(np.uint64(0xFFFFFFFFFFFFFFFF ^ (0xFFFF << 16 * place)).view(np.int64))
 
 
-def _alike_texts(table: pa.Table, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _alike_texts(alike: int, table: pa.Table, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows of one cell whose full shingle sets are alike."""
     sets, borders = shingle_sets(table["text"])
     side, size = table["side"].to_numpy(), np.diff(borders)
@@ -124,13 +126,13 @@ def _alike_texts(table: pa.Table, cell: np.ndarray) -> tuple[np.ndarray, np.ndar
             common = np.add.reduceat(here[local[cuts[rest] :]], cuts[rest:] - cuts[rest], dtype=np.int64)
             here[mine] = False
             union = size[low + i] + size[low + rest : high] - common
-            good = np.flatnonzero((100 * common >= ALIKE * union) & (side[low + rest : high] > 0))
+            good = np.flatnonzero((100 * common >= alike * union) & (side[low + rest : high] > 0))
             found.append((np.full(len(good), low + i), low + rest + good))
     a, b = zip(*found)
     return np.concatenate(a), np.concatenate(b)
 
 
-def group_near_copies(docs: DataFrame, signature_block: int = SIGNATURE_BLOCK, text_block: int = TEXT_BLOCK) -> DataFrame:
+def group_near_copies(docs: DataFrame, alike: int = ALIKE, signature_block: int = SIGNATURE_BLOCK, text_block: int = TEXT_BLOCK) -> DataFrame:
     """``doc_id, body, n_shingles, component_id, kept`` for every row.
 
     ``component_id`` is the smallest id that links lead to; the row with that id is kept. Up to
@@ -145,7 +147,7 @@ def group_near_copies(docs: DataFrame, signature_block: int = SIGNATURE_BLOCK, t
     near = staged(near.join(nodes.select("node", "first_id"), "node"), "compared")
     asked = deal_cells(near, "root", "node", text_block).select("first_id", "node", "cell", "side")
     texts = docs.select("doc_id", F.col("text").cast("string")).join(asked, F.col("doc_id").eqNullSafe(F.col("first_id")))
-    links = linked_in_cells(texts.select("node", "cell", "side", "text"), "node", _alike_texts)
+    links = linked_in_cells(texts.select("node", "cell", "side", "text"), "node", partial(_alike_texts, alike))
     alike = staged(connect(links), "alike")
     rooted = nodes.select("node", "first_id").join(alike, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -157,8 +159,8 @@ def group_near_copies(docs: DataFrame, signature_block: int = SIGNATURE_BLOCK, t
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its group of near copies."""
-    return group_near_copies(documents_table(spark, tables_dir)).drop("body")
+    """Every document with its group of near copies, at least 85 % alike."""
+    return group_near_copies(documents_table(spark, tables_dir), alike=85).drop("body")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
