@@ -138,9 +138,12 @@ def score(docs: DataFrame, models: tuple[BigramModel, BigramModel]) -> DataFrame
 
 
 def mark_target(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, in_target``: whether a document is labelled as good and not as toxic."""
+    """``doc_id, text, in_target``: whether a document is labelled as good and not as toxic.
+
+    Both sides grow with the corpus, so the join always goes by sorted partitions.
+    """
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("good_id")).distinct()
-    rows = docs.select("doc_id", "text").join(good, F.col("doc_id") == F.col("good_id"), "left")
+    rows = docs.select("doc_id", "text").join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left")
     return rows.select("doc_id", "text", F.col("good_id").isNotNull().alias("in_target"))
 
 
