@@ -10,6 +10,8 @@ A document is acceptable when its quality label is 1 and it is not toxic. The ho
 ``source``; its language section (``source/lang``) is the path.
 """
 
+import pickle
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -49,20 +51,19 @@ def _surface(column, first: np.ndarray) -> np.ndarray:
 
 def _present(hashes: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of text and chosen word; ``chosen`` maps hash values to columns or -1."""
-    column = chosen[hashes >> np.uint64(46)]
+    column, width = chosen[hashes >> np.uint64(46)], int(chosen.max()) + 1
     at = np.flatnonzero(column >= 0)
     text = np.searchsorted(first, at, side="right") - 1
-    pairs = np.unique(text * (chosen.max(initial=0) + 1) + column[at])
-    return np.divmod(pairs, chosen.max(initial=0) + 1)
+    return np.divmod(np.unique(text * width + column[at]), width)
 
 
 class Classifier:
     """Ridge logistic regression on surface shares and on the presence of telling words."""
 
     def __init__(self, texts, good: np.ndarray):
-        hashes, first = word_hashes(texts, lower=True)
-        self.chosen = self._telling(hashes, first, good)
-        x = self._features(texts, hashes, first)
+        parts = [part.column(0) for part in text_slices(pa.table({"text": texts}).to_batches(), 0)]
+        self.chosen = self._telling(parts, good)
+        x = np.vstack([self._features(part) for part in parts] or [np.zeros((0, 1))])
         self.rate = float(np.clip(good.mean() if len(good) else 0.5, 0.01, 0.99))
         self.weights = np.zeros(x.shape[1])
         penalty = np.full(x.shape[1], 0.3)
@@ -76,40 +77,53 @@ class Classifier:
                 break
 
     @staticmethod
-    def _telling(hashes, first, good) -> np.ndarray:
+    def _telling(parts: list, good: np.ndarray) -> np.ndarray:
         """Columns for the words whose presence differs most between the two classes."""
-        every = np.full(WORDS, -1)
-        pairs = np.unique(np.repeat(np.arange(len(good)), np.diff(first)) * WORDS + (hashes >> np.uint64(46)).astype(np.int64))
-        text, word = np.divmod(pairs, WORDS)
-        seen = np.bincount(word, minlength=WORDS)
-        seen_good = np.bincount(word, weights=good[text], minlength=WORDS)
+        seen, seen_good, at = np.zeros(WORDS), np.zeros(WORDS), 0
+        for part in parts:
+            hashes, first = word_hashes(part, lower=True)
+            text = np.repeat(np.arange(len(part)), np.diff(first))
+            text, word = np.divmod(np.unique(text * WORDS + (hashes >> np.uint64(46)).astype(np.int64)), WORDS)
+            seen += np.bincount(word, minlength=WORDS)
+            seen_good += np.bincount(word, weights=good[at + text], minlength=WORDS)
+            at += len(part)
         rate = good.mean() if len(good) else 0
         surprise = np.abs(seen_good - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
         best = np.argsort(-surprise, kind="stable")[:TELLING_WORDS]
         best = best[(surprise[best] > 4) & (seen[best] >= 5)]
+        every = np.full(WORDS, -1, dtype=np.int16)
         every[best] = np.arange(len(best))
         return every
 
-    def _features(self, texts, hashes, first) -> np.ndarray:
-        words = np.zeros((len(first) - 1, self.chosen.max(initial=-1) + 1))
+    def _features(self, texts) -> np.ndarray:
+        hashes, first = word_hashes(texts, lower=True)
+        words = np.zeros((len(first) - 1, int(self.chosen.max()) + 1))
         if words.shape[1]:
             words[_present(hashes, first, self.chosen)] = 1
         return np.hstack([_surface(texts, first), words])
 
     def evidence(self, texts) -> np.ndarray:
         """Log odds of each text being acceptable beyond the sample's own odds."""
-        hashes, first = word_hashes(texts, lower=True)
-        return self._features(texts, hashes, first) @ self.weights - np.log(self.rate / (1 - self.rate))
+        return self._features(texts) @ self.weights - np.log(self.rate / (1 - self.rate))
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_SAMPLE) -> Classifier:
-    """Fit the classifier on at most ``sample`` labelled documents, chosen by their id's hash."""
+    """Fit the classifier on at most ``sample`` labelled documents, chosen by their id's hash.
+
+    One task fits it, so that the driver gets the finished weights and no texts.
+    """
     chosen = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select(
         F.col("doc_id").alias("id"), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double").alias("good")
     ).orderBy(F.xxhash64("id"), "id", "good").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
-    table = rows.select("text", "good").toArrow()
-    return Classifier(table["text"], table["good"].to_numpy())
+
+    def run(batches):
+        table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("good", pa.float64())]))
+        model = Classifier(table["text"], table["good"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], names=["model"])
+
+    fitted = rows.select(F.col("text").cast("string"), "good").repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(bytes(fitted["model"])) if fitted else Classifier(pa.array([], pa.string()), np.zeros(0))
 
 
 def _site(docs: DataFrame) -> DataFrame:
