@@ -48,7 +48,7 @@ def _keys(values: pd.Series) -> np.ndarray:
 def build_filters(snapshot: DataFrame, buckets: int) -> DataFrame:
     """A binary-fuse filter for each bucket of the snapshot's distinct digests."""
 
-    def one(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def one(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([(key[0], *fuse.build(_keys(rows["digest"])))], columns=names)
 
     names = ["bucket", "seed", "segment", "segments", "prints"]

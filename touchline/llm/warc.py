@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from touchline.llm.shared import new_path, staged, text_or_empty
 
 RECORDS_PER_ARCHIVE = 20_000
-GZIP, VERSION = b"\x1f\x8b\x08", b"WARC/1."
-_START = re.compile(re.escape(GZIP) + b"|" + re.escape(VERSION))
+GZIP = b"\x1f\x8b\x08"
+_VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
+_START = re.compile(re.escape(GZIP) + b"|" + _VERSION_LINE.pattern)
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -101,7 +102,9 @@ def _headers(data: bytes) -> dict[str, str]:
 def _plain(data: bytes, at: int) -> tuple[dict, bytes, int] | None:
     """Headers, block and end of the sound record whose version line is at ``at``."""
     head = data.find(b"\r\n\r\n", at)
-    if head < 0 or not data.startswith(VERSION, at):
+    if head < 0 or not _VERSION_LINE.match(data, at):
+        return None
+    if _VERSION_LINE.search(data, at + 1, head + 2):  # cut headers run into the next record
         return None
     headers = _headers(data[at:head])
     length = headers.get("content-length", "")
