@@ -38,7 +38,7 @@ class Limits:
     loss_tokens: int = 2048
 
     def room(self) -> np.ndarray:
-        return np.array([self.tokens, 1 * self.segments, self.loss_tokens], dtype=np.float64)
+        return np.array([self.tokens, self.segments, self.loss_tokens], dtype=np.float64)
 
 
 class Packer:
@@ -182,7 +182,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits
                 ids = np.array([*ids, END_OF_TEXT], dtype="<u4")
                 keep(packer.add((doc, ids), len(ids), len(ids)))
                 size += len(ids)
-                if size > 2_000_000:
+                if size > 500_000:
                     size = 0
                     yield table()
         keep(packer.finish())

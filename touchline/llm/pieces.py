@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from touchline.llm.shared import documents_table
 
 MARK = "▁"
-TABLE_WORDS = 300_000
-SLICE_CHARS = 4_000_000
+TABLE_WORDS = 200_000
+SLICE_CHARS = 1_000_000
 _MARKED = regex.compile(r" +[^ ]*")
 
 

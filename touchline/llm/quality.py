@@ -13,7 +13,6 @@ A document is acceptable when its quality label is 1 and it is not toxic. The ho
 import pickle
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,13 +131,13 @@ def _site(docs: DataFrame) -> DataFrame:
 
 
 def _evidence_column(model: Classifier):
-    @F.pandas_udf("double")
-    def evidence(text: pd.Series) -> pd.Series:
-        batch = pa.RecordBatch.from_arrays([pa.array(text, pa.string(), from_pandas=True)], names=["text"])
+    @F.arrow_udf("double")
+    def evidence(text: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([text], names=["text"])
         parts = [model.evidence(part.column(0)) for part in text_slices([batch], 0)]
-        return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+        return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
-    return evidence("text")
+    return evidence(F.col("text").cast("string"))
 
 
 def _strength(between: float, noise: float, mean: float) -> float:
