@@ -13,8 +13,9 @@ from touchline.plans.tables import capture_lines, curated
 LANGS = ("en", "fr", "pt")
 
 
-def _natural(name):
-    return [int(c) if c.isdigit() else c.lower() for c in re.split(r"(\d+)", name)]
+def _number(name):
+    """The number in a capture file's name; all names in these tables are alike otherwise."""
+    return int(re.sub(r"\D", "", name))
 
 
 def _python_curated(tables_dir):
@@ -69,7 +70,7 @@ def test_upsert_keeps_the_last_delivery(spark, data_root, scratch):
     for r in _python_curated(tables_dir):
         if r["tweet_id"] is None:
             continue
-        key = (r["arrived_at"], _natural(r["file_name"]), r["file_name"], r["line_no"])
+        key = (r["arrived_at"], _number(r["file_name"]), r["file_name"], r["line_no"])
         if r["tweet_id"] not in latest or key > latest[r["tweet_id"]][0]:
             latest[r["tweet_id"]] = (key, r["retweet_count"], r["file_name"], r["line_no"])
     want = sorted((k, v[1]) for k, v in latest.items())
@@ -98,7 +99,7 @@ def test_capped_load_takes_files_in_natural_order(spark, data_root, scratch):
     rows = pq.read_table(os.path.join(tables_dir, "tweet_lines.parquet"), columns=["file_name"]).to_pylist()
     names = sorted(
         {r["file_name"] for r in rows if r["file_name"].endswith(".json") and not r["file_name"].startswith(".")},
-        key=lambda n: (_natural(n), n),
+        key=lambda n: (_number(n), n),
     )
     n = 3
     want = [(name, i + 1, sum(1 for c in parsed if c["file_name"] == name)) for i, name in enumerate(names[:n])]

@@ -21,11 +21,12 @@ def _tweet(i, user, minutes, source="web", retweet_of=None, text="match today",
 def test_bot_flags_automation_and_retweet_bursts_not_busy_posters(spark):
     # Made-up accounts: a relay bot, a retweet burster, a busy human and quiet humans.
     rows = [_tweet(i, "relay", i, source='<a href="x">AutoRelay</a>') for i in range(3)]
+    rows += [_tweet(50, "reader", 0, source='<a href="x">Rapid Reader</a>')]
     rows += [_tweet(100 + i, "burster", i, retweet_of="1") for i in range(30)]
     rows += [_tweet(200 + i, "busy", i * 90) for i in range(30)]
     rows += [_tweet(300 + i, f"quiet{i}", i) for i in range(20)]
     flags = {r.user_handle: r.is_bot for r in bot_accounts(spark.createDataFrame(rows, CURATED_TWEET), min_tweets=20).collect()}
-    assert flags["relay"] and flags["burster"]
+    assert flags["relay"] and flags["burster"] and not flags["reader"]
     assert not flags["busy"] and not flags["quiet0"]
 
 

@@ -48,16 +48,20 @@ def test_edge_punctuation_matches_python_strip(spark, values):
     assert got == [v.strip(".,!?:;") for v in values]
 
 
-@settings(max_examples=8, deadline=None)
-@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab<>/\n\r")), max_size=12)), min_size=1, max_size=30))
-def test_client_name_matches_python_regex(spark, values):
-    def expected(v):
-        if v is None:
-            return "Unknown"
-        m = re.search(r">(.*?)</a>", v)
-        return m.group(1) if m else v
-
-    values = [v if v is None else v.replace("\r", "") for v in values]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+CLIENTS = [
+    (None, "Unknown"),
+    ("", ""),
+    ("Plain name", "Plain name"),
+    ('<a href="http://x.example" rel="nofollow">Phone App</a>', "Phone App"),
+    ("<a></a>", ""),
+    ("<a>left > right</a>", "left > right"),
+    ("<a>first</a><a>second</a>", "first"),
+    ("<a>never closed", "<a>never closed"),
+    ("<a>two\nlines</a>", "<a>two\nlines</a>"),
+]
+
+
+def test_client_name_is_the_anchor_text(spark):
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(CLIENTS)], "i int, v string")
     got = [r[0] for r in df.orderBy("i").select(client_name(F.col("v"))).collect()]
-    assert got == [expected(v) for v in values]
+    assert got == [name for _, name in CLIENTS]

@@ -4,9 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The capture format is 'EEE MMM dd HH:mm:ss Z yyyy', for example
-# 'Sun Jun 14 15:00:00 +0000 2026'. The weekday is checked for shape and then ignored,
-# so a weekday that disagrees with the date does not reject the row.
-_WEEKDAY_PREFIX = r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) (.+)$"
+# 'Sun Jun 14 15:00:00 +0000 2026'. The weekday is ignored, whatever the first word is.
+_WEEKDAY_PREFIX = r"^\S+ (.+)$"
 _REST_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 
 _SECONDS_PER_DAY = 86400

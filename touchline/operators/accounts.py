@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import client_name
-from touchline.functions.time import utc_hour
+from touchline.functions.time import utc_day, utc_hour
 
 
 def retweet_cascades(curated: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def retweet_propagation(curated: DataFrame) -> DataFrame:
     hour plus one for its author, and the tweets are read once. A running sum over
     each original's rows then gives the spread: first and last retweet hour, the
     busiest hour, and the hours it took to reach half and 90% of the captured
-    retweets.
+    retweets. Retweets without a readable time count in ``retweets`` alone.
     """
     is_retweet = F.col("is_retweet_id").isNotNull()
     keyed = curated.select(
@@ -50,17 +50,16 @@ def retweet_propagation(curated: DataFrame) -> DataFrame:
         F.when(is_retweet, F.lit(1)).otherwise(F.lit(0)).alias("n"),
         F.when(~is_retweet, F.col("user_handle")).alias("author"),
         F.when(~is_retweet, F.col("timestamp")).alias("posted"),
-    ).where(
-        F.col("original_id").isNotNull() & (~is_retweet | F.col("timestamp").isNotNull())
-    )
+    ).where(F.col("original_id").isNotNull())
     hourly = keyed.groupBy("original_id", "hour").agg(
         F.sum("n").alias("n"), F.min("author").alias("author"), F.min("posted").alias("posted")
     )
     per_original = Window.partitionBy("original_id")
-    running = hourly.withColumn("cum", F.sum("n").over(per_original.orderBy("hour"))).withColumn(
-        "total", F.sum("n").over(per_original)
+    dated = F.when(F.col("hour").isNotNull(), F.col("n"))
+    running = hourly.withColumn("cum", F.sum(dated).over(per_original.orderBy("hour"))).withColumn(
+        "total", F.sum(dated).over(per_original)
     )
-    active = F.col("n") > 0
+    active = dated > 0
 
     def first_hour_reaching(share):
         return F.min(F.when(active & (F.col("cum") >= F.col("total") * F.lit(share)), F.col("hour")))
@@ -95,8 +94,10 @@ def retweet_propagation(curated: DataFrame) -> DataFrame:
     )
 
 
-# Clients whose names mark automated relays, matched case-insensitively.
-AUTOMATION_CLIENT_PATTERN = r"(?i)(bot|relay|auto|feed|api)"
+# Words in client names that mark automated relays: whole, or as in "AutoRelay".
+AUTOMATION_CLIENT_PATTERN = (
+    r"(?<![A-Za-z])(?i:bot|relay|auto|feed|api)(?![a-z])|(?<=[a-z])(?:Bot|Relay|Auto|Feed|Api|API)(?![a-z])"
+)
 
 
 def bot_accounts(
@@ -132,7 +133,7 @@ def bot_accounts(
     features = hourly.groupBy("user_handle").agg(
         F.sum("n").alias("tweets"),
         F.sum("rt").alias("retweets"),
-        F.count_distinct(F.to_date("hour")).alias("active_days"),
+        F.count_distinct(utc_day(F.col("hour"))).alias("active_days"),
         F.size(F.array_distinct(F.flatten(F.collect_list("clients")))).alias("clients"),
         F.max("n").alias("max_tweets_per_hour"),
         F.max("auto").alias("_auto"),

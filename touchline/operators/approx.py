@@ -23,8 +23,11 @@ SKETCH_ITEMS = 10_000
 
 
 def distinct_estimate(column: str, lg_k: int = DISTINCT_LG_K) -> F.Column:
-    """Aggregate: estimated number of distinct non-null values of ``column``; 0 if none."""
-    sketch = F.hll_sketch_agg(F.col(column), lg_k)
+    """Aggregate: estimated number of distinct non-null strings of ``column``; 0 if none.
+
+    The sketch ignores the empty string, so every value gets a first character.
+    """
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col(column)), lg_k)
     return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long")
 
 

@@ -7,6 +7,7 @@ schema holds only the fields the curated table needs, and each line is parsed on
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from touchline.functions.time import parse_tweet_time, utc_day
 from touchline.schemas import CURATED_COLUMNS, INGEST_LANGUAGES, RAW_TWEET
@@ -16,16 +17,19 @@ PROVENANCE_COLUMNS = ["file_name", "line_no", "arrived_at"]
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    """Eligible lines with the parsed tweet in ``_tweet``.
+    """Eligible lines with the parsed tweet in ``_tweet``, null for anything but one object.
+
+    A line is parsed as the only element of an array, so text after the object, a second
+    object and single-quoted strings all make it malformed.
 
     The parse sits in a one-row generator so that it runs once per line: a filter on
     the parsed fields cannot be pushed below it, where it would parse the line again
     for every field it tests.
     """
-    parsed = F.struct(F.from_json("line", RAW_TWEET).alias("_tweet"))
-    return lines.where(eligible_file(F.col("file_name"))).select(
-        "*", F.inline(F.array(parsed))
-    )
+    array = F.concat(F.lit("["), F.col("line"), F.lit("]"))
+    parsed = F.struct(F.from_json(array, ArrayType(RAW_TWEET), {"allowSingleQuotes": "false"}).alias("_all"))
+    rows = lines.where(eligible_file(F.col("file_name"))).select("*", F.inline(F.array(parsed)))
+    return rows.withColumn("_tweet", F.when(F.size("_all") == 1, F.col("_all")[0])).drop("_all")
 
 
 def _is_curated(langs) -> F.Column:
@@ -80,7 +84,7 @@ def reject_lines(lines: DataFrame, langs=INGEST_LANGUAGES) -> DataFrame:
     """
     keys = F.json_object_keys("line")
     reason = (
-        F.when(keys.isNull(), F.lit("malformed"))
+        F.when(F.col("_tweet").isNull() | keys.isNull(), F.lit("malformed"))
         .when(
             F.array_contains(keys, "delete") | F.array_contains(keys, "limit"),
             F.lit("notice"),

@@ -1,9 +1,8 @@
 """Match results, goals and countries: nesting, enrichment and match reports.
 
 Goals are aggregated per match before they meet the matches, so each match row is
-joined once. The countries table is a dimension with a bounded row count; it is
-broadcast only after that bound is checked (``bounded_dimension``), and otherwise
-joined with a shuffle.
+joined once. Whether the countries table is broadcast is left to Spark, which goes by
+its size in bytes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,21 +17,6 @@ from touchline.functions.numbers import (
 )
 from touchline.schemas import GOAL_COLUMNS, MATCH_COLUMNS, MATCH_COUNT_COLUMNS, MATCH_KEY
 
-# Largest dimension table this module broadcasts.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def bounded_dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    The row count is checked with a job that stops reading after ``max_rows + 1``
-    rows; a larger table is returned unmarked and joined with a shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 # --- goals --------------------------------------------------------------------------
 
 
@@ -85,7 +69,7 @@ def enrich_matches(matches: DataFrame, goals: DataFrame, countries: DataFrame) -
 
     Keeps every match row. Team names match ``Country`` exactly.
     """
-    dim = bounded_dimension(countries.select("Country", "World_ranking", "Group"))
+    dim = countries.select("Country", "World_ranking", "Group")
     home = dim.select(
         F.col("Country").alias("Home"),
         F.col("World_ranking").alias("Home_Rank"),
@@ -260,7 +244,7 @@ def group_standings(matches: DataFrame, countries: DataFrame) -> DataFrame:
         F.sum("goals_for").cast("long").alias("goals_for"),
         F.sum("goals_against").cast("long").alias("goals_against"),
     )
-    groups = bounded_dimension(
+    groups = (
         countries.select(F.col("Country").alias("team"), F.col("Group").alias("grp"))
     )
     return table.join(groups, "team", "left").select(
@@ -328,7 +312,7 @@ def match_winners(matches: DataFrame) -> DataFrame:
 
 def ranking_upsets(matches: DataFrame, countries: DataFrame) -> DataFrame:
     """Matches won by the team with the worse (larger) world ranking number."""
-    ranks = bounded_dimension(
+    ranks = (
         countries.select(
             F.col("Country").alias("_team"), parse_int(F.col("World_ranking")).alias("_rank")
         ).where(F.col("_rank").isNotNull())
@@ -386,7 +370,7 @@ def unknown_teams(matches: DataFrame, countries: DataFrame) -> DataFrame:
     counts = teams.where(F.col("team").isNotNull()).groupBy("team").agg(
         F.count(F.lit(1)).alias("matches")
     )
-    known = bounded_dimension(countries.select(F.col("Country").alias("team")))
+    known = countries.select(F.col("Country").alias("team"))
     return counts.join(known, "team", "left_anti")
 
 
@@ -452,7 +436,7 @@ def match_day_hashtags(selection: DataFrame, matches: DataFrame) -> DataFrame:
         "date_only", F.posexplode_outer("hashtags").alias("pos", "hashtag")
     )
     first = F.coalesce(F.col("pos") == 0, F.lit(True))
-    calendar = bounded_dimension(
+    calendar = (
         matches.select(F.col("Date").alias("date_only")).distinct().withColumn("_match", F.lit(True))
     )
     daily = (

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import word_runs
-from touchline.operators.matches import bounded_dimension
 
 # Polarity lexicon for football talk in English, French, Portuguese and Spanish:
 # +1 for positive words, -1 for negative ones. Our own short list.
@@ -77,7 +76,7 @@ def tweet_team_sentiment(curated: DataFrame, countries: DataFrame) -> DataFrame:
     # explode_outer: a plain explode would push an inferred non-empty filter below
     # this projection and rebuild the token array; null tokens fail the join anyway.
     scored = per_tweet.select(*keys, "score", F.explode_outer("_tokens").alias("_token"))
-    teams = bounded_dimension(
+    teams = (
         countries.where(F.col("Country").isNotNull()).select(
             team_key(F.col("Country")).alias("_token"), F.col("Country").alias("team")
         )

@@ -344,18 +344,18 @@ def top_tweet_captions(top: DataFrame) -> DataFrame:
         return F.coalesce(c, F.lit(""))
 
     title = F.concat(
-        F.lit("\U0001f4e2 "),
+        F.lit("📢 "),
         part(F.col("user_handle")),
         F.lit(" - "),
         count_label(F.col("retweet_count")),
         F.lit(" Retweets"),
     )
     caption = F.concat(
-        F.lit("\U0001f4c5 Date : "),
+        F.lit("📅 Date : "),
         part(F.col("date_only")),
-        F.lit(" | \U0001f30d Langue : "),
+        F.lit(" | 🌍 Langue : "),
         part(F.upper(F.col("lang"))),
-        F.lit(" | \U0001f4f1 Source : "),
+        F.lit(" | 📱 Source : "),
         part(F.col("client")),
     )
     return top.select(

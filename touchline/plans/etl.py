@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from touchline.functions.natural import natural_key
 from touchline.operators.curate import PROVENANCE_COLUMNS, curate_tweets, reject_lines
-from touchline.operators.matches import MAX_BROADCAST_ROWS
 from touchline.operators.topk import top_k
 from touchline.schemas import ANALYSIS_COLUMNS, CURATED_COLUMNS, CURATED_TWEET
 from touchline.session import shared_dir
@@ -67,9 +66,6 @@ def capped_load(
     """
     taken = taken_files(lines, n)
     names = taken.select("file_name")
-    # At most n names: broadcast them when n is small enough, else shuffle-join.
-    if n <= MAX_BROADCAST_ROWS:
-        names = F.broadcast(names)
     kept_lines = lines.join(names, "file_name", "left_semi")
     curated = stage(spark, curate_tweets(kept_lines, carry=["file_name"]))
     overwrite_store(curated.select(*CURATED_COLUMNS), store)

@@ -15,23 +15,27 @@ from touchline.sources.capture import CAPTURE_GLOB, capture_lines_from_text
 from touchline.sources.store import STORE_PARTITION
 
 
+# The file source skips files older than this, relative to the newest one it has seen.
+KEEP_FILES = "36500d"
+
+
 def capture_stream(
     spark: SparkSession,
     landing: str,
     files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = KEEP_FILES,
 ) -> DataFrame:
     """Capture lines of the '*.json' files landing in a folder, as a stream.
 
-    Files are taken oldest first. The source remembers the files it has seen for
-    ``max_file_age`` (Spark's default, a week, unless given) relative to the newest
-    one, so its memory stays bounded however many files have landed.
+    Files are taken oldest first, however late they arrive. The source remembers every
+    file it has seen (about 200 bytes each on the driver); a landing folder that is
+    cleared after a known time can give that time as ``max_file_age`` to bound this, and
+    files that are older than that when they land are then skipped.
     """
     reader = spark.readStream.format("text").option("pathGlobFilter", CAPTURE_GLOB)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
+    reader = reader.option("maxFileAge", max_file_age)
     return capture_lines_from_text(reader.load(landing))
 
 
