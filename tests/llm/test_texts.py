@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node long, edge string"
@@ -173,21 +174,20 @@ def test_marked_words_equal_the_library():
 
 def test_empty_tables(spark):
     from touchline.llm.exact_copies import drop_exact_copies
-    from touchline.llm.lm_scoring import fit_models, mark_target, score
+    from touchline.llm.lm_scoring import score
     from touchline.llm.near_copies import drop_near_copies
     from touchline.llm.quality import drop_poor_documents
     from touchline.llm.repeats import cut_repeats
 
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    marked = mark_target(none, labels)
-    for result in (drop_exact_copies(none), drop_near_copies(none), cut_repeats(none), drop_poor_documents(none, labels), score(marked, fit_models(marked))):
+    for result in (drop_exact_copies(none), drop_near_copies(none), cut_repeats(none), drop_poor_documents(none, labels), score(none, labels)):
         assert result.count() == 0
 
 
 def test_quality_and_scores_tell_made_up_junk_apart(spark):
     """Plain sentences against shouted ones, both invented; every third one is labelled."""
-    from touchline.llm.lm_scoring import fit_models, mark_target, score
+    from touchline.llm.lm_scoring import score
     from touchline.llm.quality import drop_poor_documents, judge
 
     rng = random.Random(4)
@@ -199,7 +199,51 @@ def test_quality_and_scores_tell_made_up_junk_apart(spark):
     kept = {r.doc_id: r.kept for r in judge(docs, labels).collect()}
     assert len(kept) == 401 and all(kept[i] == (i % 4 > 0) for i in range(400))
     assert drop_poor_documents(docs, labels).columns == docs.columns
-    marked = mark_target(docs, labels)
-    scores = {r.doc_id: r for r in score(marked, fit_models(marked)).collect()}
+    scores = {r.doc_id: r for r in score(docs, labels).collect()}
     assert max(scores[i].score for i in range(400) if i % 4) < min(scores[i].score for i in range(0, 400, 4))
     assert scores[900].n_words == 0 and scores[900].score is None
+
+
+@pytest.mark.parametrize("frequent_share", [1e-9, 0.01, 2.0])
+def test_scores_equal_a_plain_count(spark, frequent_share):
+    """Losses by dictionaries over made-up texts, with all, some and no words looked up by the join."""
+    from touchline.llm.lm_scoring import CLASS_PRIOR, CLASSES, START, WORD_PRIOR, score
+    from touchline.llm.words import word_hashes
+
+    texts = [*made_up_texts(60), None, "", "  ", "one"]
+    rows = [(i, t, "en", "s", 0, 0, "x") for i, t in enumerate(texts)] + [(3, texts[3], "en", "s", 0, 0, "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 3 == 0), 0) for i in range(50)], "doc_id long, quality int, toxic int")
+    good = {i for i in range(50) if i % 3 == 0}
+    corpus = []
+    for i, text, *_ in rows:
+        hashes = [int(h) for h in word_hashes(pa.array([text], pa.string()), lower=True)[0]]
+        corpus.append((i, list(zip([int(START), *hashes], hashes))))
+    group = lambda h: h >> 54
+    counts = {side: defaultdict(float) for side in ("target", "every")}
+    for i, pairs in corpus:
+        for side in ("target", "every") if i in good else ("every",):
+            for before, word in pairs:
+                for key in ("n",), ("word", word), ("class", group(word)), ("after", group(before)), ("pair", group(before), group(word)):
+                    counts[side][key] += 1
+    vocabulary = len({w for _, pairs in corpus for _, w in pairs})
+    scale = counts["target"]["n",] / counts["every"]["n",]
+
+    def mean_loss(pairs, side, unit, out):
+        c = lambda *key: counts[side][key] * unit
+        left = lambda *key: max(c(*key) - out, 0)
+        total = 0.0
+        for before, word in pairs:
+            b, g = group(before), group(word)
+            share = (c("class", g) + 1) / (c("n") + CLASSES)
+            total -= np.log((left("pair", b, g) + CLASS_PRIOR * share) / (left("after", b) + CLASS_PRIOR))
+            total -= np.log((left("word", word) + WORD_PRIOR) / (left("class", g) + WORD_PRIOR * vocabulary / CLASSES))
+        return total / len(pairs)
+
+    want = sorted(
+        (i, len(p), *((mean_loss(p, "target", 1, float(i in good)), mean_loss(p, "every", scale, scale)) if p else (-1, -1)))
+        for i, p in corpus
+    )
+    found = score(docs, labels, frequent_share).fillna(-1).collect()
+    got = sorted((r.doc_id, r.n_words, r.target_loss, r.background_loss) for r in found)
+    assert len(got) == len(want) and np.allclose(got, want, rtol=1e-9, atol=1e-9)

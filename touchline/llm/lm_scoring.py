@@ -2,10 +2,11 @@
 
 After Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010). Both
 models are class-based bigram models with the same smoothing over one shared vocabulary,
-so their losses are comparable word by word. The vocabulary has ``2**17`` entries and
-``2**10`` classes, to which words belong by their hash: a word's loss is that of its class
-after the class of the word before it, plus that of the word within its class. Counts cover
-all documents, and the finished models have one size, whatever the corpus.
+so their losses are comparable word by word. A word's loss is that of its class after the
+class of the word before it, plus that of the word within its class. Words belong to one of
+``2**10`` classes by their hash. The vocabulary holds every distinct word of the corpus with
+its counts, so it grows with the corpus and stays a distributed table. Its most frequent words
+are broadcast; all others are looked up by a join, in which no word can then be a hot key.
 """
 
 from dataclasses import dataclass
@@ -15,140 +16,191 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.shared import documents_table
+from touchline.llm.shared import documents_table, staged
 from touchline.llm.words import text_slices, word_hashes
 
-WORD_BITS, CLASS_BITS = 17, 10
-WORDS, CLASSES = 1 << WORD_BITS, 1 << CLASS_BITS
+CLASS_BITS = 10
+CLASSES = 1 << CLASS_BITS
+#: A word is frequent when it makes up this share of all words, so at most ``2**20`` words are.
+FREQUENT_SHARE = 1 / (1 << 20)
 #: Pseudo-counts: for all classes after a class together, and for each word.
 CLASS_PRIOR, WORD_PRIOR = 64.0, 0.5
 START = np.uint64(0x5851F42D4C957F2D)
 
 
-def _slots(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's vocabulary entry, and the pair of classes of the word before and its own."""
+def _class_pairs(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each word, the class of the word before it and its own class as one number."""
     before = np.empty_like(hashes)
     before[1:] = hashes[:-1]
     before[first[:-1][np.diff(first) > 0]] = START
-    word = (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    before = (before >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
-    return word, before * CLASSES + (word >> WORD_BITS - CLASS_BITS)
+    shift = np.uint64(64 - CLASS_BITS)
+    return (before >> shift).astype(np.int64) * CLASSES + (hashes >> shift).astype(np.int64)
+
+
+def good_documents(labels: DataFrame) -> DataFrame:
+    """``good_id``: the documents labelled as good and not as toxic, which are the target."""
+    return labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("good_id")).distinct()
+
+
+def _mark_target(rows: DataFrame, good: DataFrame) -> DataFrame:
+    """``rows`` with the column ``in_target``. Both sides grow with the corpus, so partitions are merged."""
+    met = rows.join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left")
+    return met.withColumn("in_target", F.col("good_id").isNotNull()).drop("good_id")
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """Counts by table slot: ``kind`` (0 word, 1 pair of classes), ``slot``, ``target``, ``total``.
+    """``kind, key, target, total``: how often each word (kind 0) and pair of classes (1) occurs.
 
     ``docs`` has ``text`` and the boolean ``in_target``. Every task adds its texts up before
     anything is shuffled.
     """
 
+    def rows(kind: int, key: np.ndarray, target: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
+        columns = [np.full(len(key), kind, np.int32), key.astype(np.int64), target.astype(np.int64), total.astype(np.int64)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["kind", "key", "target", "total"])
+
     def run(batches):
-        counts = [np.zeros((2, n), dtype=np.int64) for n in (WORDS, CLASSES**2)]
+        pairs = np.zeros((2, CLASSES**2), dtype=np.int64)
         for batch in text_slices(batches, 0):
             hashes, first = word_hashes(batch.column(0), lower=True)
             target = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
-            for table, slot in zip(counts, _slots(hashes, first)):
-                table[1] += np.bincount(slot, minlength=table.shape[1])
-                table[0] += np.bincount(slot[target], minlength=table.shape[1])
-        for kind, table in enumerate(counts):
-            slot = np.flatnonzero(table[1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(slot), kind, np.int32)), pa.array(slot.astype(np.int32)), pa.array(table[0, slot]), pa.array(table[1, slot])],
-                names=["kind", "slot", "target", "total"],
-            )
+            pair = _class_pairs(hashes, first)
+            pairs += [np.bincount(p, minlength=CLASSES**2) for p in (pair[target], pair)]
+            words, at = np.unique(hashes, return_inverse=True)
+            yield rows(0, words.view(np.int64), *(np.bincount(a, minlength=len(words)) for a in (at[target], at)))
+        met = np.flatnonzero(pairs[1])
+        yield rows(1, met, *pairs[:, met])
 
-    parts = docs.select(F.col("text").cast("string"), "in_target").mapInArrow(run, "kind int, slot int, target long, total long")
-    return parts.groupBy("kind", "slot").agg(F.sum("target").alias("target"), F.sum("total").alias("total"))
+    parts = docs.select(F.col("text").cast("string"), "in_target").mapInArrow(run, "kind int, key long, target long, total long")
+    return parts.groupBy("kind", "key").agg(F.sum("target").alias("target"), F.sum("total").alias("total"))
 
 
 @dataclass
 class BigramModel:
-    """Counts of words and of pairs of classes; an occurrence in the corpus counts ``unit``."""
+    """Counts of frequent words and of pairs of classes; one occurrence counts ``unit``."""
 
     words: np.ndarray
     pairs: np.ndarray
     unit: float
+    vocabulary: int
 
     def __post_init__(self):
-        self.after = self.pairs.reshape(CLASSES, CLASSES).sum(axis=1)
-        self.classes = self.words.reshape(CLASSES, -1).sum(axis=1)
+        table = self.pairs.reshape(CLASSES, CLASSES)
+        self.after, self.classes = table.sum(axis=1), table.sum(axis=0)
 
-    def losses(self, word: np.ndarray, pair: np.ndarray, own: np.ndarray) -> np.ndarray:
+    def losses(self, pair: np.ndarray, place: np.ndarray, held_out: bool) -> np.ndarray:
         """Natural-log loss of each word after the one before it.
 
-        ``own`` says which words are part of the model's corpus: such a word is held out
-        while it is scored, so a text does not look familiar for having been counted.
+        ``place`` is a word's place among the frequent ones, or -1: then the logarithm of the
+        word's own count is left out. With ``held_out`` each word is scored as if it had not been
+        counted, so a text does not look familiar for being part of the model's corpus.
         """
         before, group = np.divmod(pair, CLASSES)
-        out = (own * self.unit).astype(np.float32)
-        left = lambda counts: np.maximum(counts - out, 0)
+        left = lambda counts: np.maximum(counts - self.unit * held_out, 0)
         share = (self.classes[group] + 1) / (self.classes.sum() + CLASSES)
         of_class = (left(self.pairs[pair]) + CLASS_PRIOR * share) / (left(self.after[before]) + CLASS_PRIOR)
-        of_word = (left(self.words[word]) + WORD_PRIOR) / (left(self.classes[group]) + WORD_PRIOR * WORDS / CLASSES)
-        return -np.log(of_class) - np.log(of_word)
+        every = left(self.classes[group]) + WORD_PRIOR * self.vocabulary / CLASSES
+        own = np.ones(len(pair))
+        own[place >= 0] = left(self.words[place[place >= 0]]) + WORD_PRIOR
+        return np.log(every) - np.log(of_class) - np.log(own)
+
+
+@dataclass
+class Models:
+    """Both models' bounded parts, and the table of all other words with their counts."""
 
+    frequent: np.ndarray
+    target: BigramModel
+    background: BigramModel
+    rare: DataFrame
 
-def fit_models(docs: DataFrame) -> tuple[BigramModel, BigramModel]:
-    """The target and the background model. At most ``2**20 + 2**17`` rows reach the driver.
+
+def fit_models(docs: DataFrame, good: DataFrame, frequent_share: float = FREQUENT_SHARE) -> Models:
+    """Count all documents. At most ``2**21`` rows reach the driver: frequent words and class pairs.
 
     The background's counts are scaled to the size of the target corpus, so that smoothing
     weighs the same in both.
     """
-    table = count_words(docs).toArrow()
-    kind, slot, target, total = (table[c].to_numpy() for c in ("kind", "slot", "target", "total"))
-    scale = max(target[kind == 0].sum(), 1) / max(total[kind == 0].sum(), 1)
-    models = []
-    for values, unit in ((target, 1.0), (total * scale, scale)):
-        parts = []
-        for k, n in enumerate((WORDS, CLASSES**2)):
-            parts.append(np.zeros(n, dtype=np.float32))
-            parts[k][slot[kind == k]] = values[kind == k]
-        models.append(BigramModel(*parts, unit))
-    return models[0], models[1]
-
-
-def score(docs: DataFrame, models: tuple[BigramModel, BigramModel]) -> DataFrame:
-    """Mean loss per word under both models and their difference, for every document.
+    counts = staged(count_words(_mark_target(docs.select("doc_id", "text"), good)), "word-counts")
+    words = counts.where("kind = 0").select("key", "target", "total")
+    pairs = counts.where("kind = 1").select("key", "target", "total").toArrow()
+    at, target, total = (pairs[c].to_numpy() for c in pairs.column_names)
+    least, scale = max(total.sum() * frequent_share, 1), max(target.sum(), 1) / max(total.sum(), 1)
+    top = words.where(F.col("total") >= F.lit(float(least))).orderBy("key").toArrow()
+    vocabulary = words.count()
+
+    def model(column: str, values: np.ndarray, unit: float) -> BigramModel:
+        table = np.zeros(CLASSES**2)
+        table[at] = values * unit
+        return BigramModel(top[column].to_numpy() * unit, table, unit, vocabulary)
+
+    return Models(
+        top["key"].to_numpy(), model("target", target, 1.0), model("total", total, float(scale)),
+        words.where(F.col("total") < F.lit(float(least))),
+    )
+
+
+def text_losses(docs: DataFrame, models: Models) -> DataFrame:
+    """Each text's summed losses, but for its rare words' own counts, and those words.
 
-    ``docs`` has ``doc_id``, ``text`` and ``in_target``, and is the corpus that was counted. A
-    low ``score`` means that a text is more like the target than like the rest. Texts
-    without words (null, empty, blank) have 0 words and null losses. Rows that repeat are
-    scored alike.
+    The target's loss comes twice: for texts in its corpus (held out) and for others.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)  # about 10 MB, fixed by the table sizes
+    parts = (models.frequent, models.target, models.background)
+    shared = docs.sparkSession.sparkContext.broadcast(parts)  # 42 MB at most, fixed by the table sizes
 
     def run(batches):
+        frequent, target, background = shared.value
         for batch in text_slices(batches, 1):
             hashes, first = word_hashes(batch.column(1), lower=True)
-            slots, n = _slots(hashes, first), np.diff(first)
-            in_target = np.repeat(batch.column(2).to_numpy(zero_copy_only=False).astype(bool), n)
-            means = []
-            for model, own in zip(shared.value, (in_target, np.ones(len(hashes), bool))):
-                sums = np.full(len(n), np.nan)
-                if len(hashes):
-                    losses = model.losses(*slots, own).astype(np.float64)
-                    sums[n > 0] = np.add.reduceat(losses, first[:-1][n > 0]) / n[n > 0]
-                means.append(pa.array(sums, from_pandas=True))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), *means], names=["doc_id", "n_words", "target_loss", "background_loss"])
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "in_target").mapInArrow(
-        run, "doc_id long, n_words long, target_loss double, background_loss double"
+            pair, keys, n = _class_pairs(hashes, first), hashes.view(np.int64), np.diff(first)
+            place = np.full(len(keys), -1)
+            if len(frequent):
+                near = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+                place = np.where(frequent[near] == keys, near, -1)
+            sums = []
+            for model, held_out in ((target, True), (target, False), (background, True)):
+                sums.append(np.zeros(len(n)))
+                if len(keys):
+                    sums[-1][n > 0] = np.add.reduceat(model.losses(pair, place, held_out), first[:-1][n > 0])
+            rare = place < 0
+            ends = np.concatenate([[0], np.cumsum(rare)])[first].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(n), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rare]))],
+                names=["doc_id", "n_words", "held_out", "target", "background", "rare"],
+            )
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id long, n_words long, held_out double, target double, background double, rare array<long>"
     )
-    return rows.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def mark_target(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, in_target``: whether a document is labelled as good and not as toxic.
+def score(docs: DataFrame, labels: DataFrame, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
+    """Mean loss per word under both models and their difference, for every document.
 
-    Both sides grow with the corpus, so the join always goes by sorted partitions.
+    Returns ``doc_id, n_words, target_loss, background_loss, score``. A low ``score`` means that
+    a text is more like the good documents than like the rest. Texts without words (null, empty,
+    blank) have 0 words and null losses. Rows that repeat are scored alike. Extra columns are
+    ignored. The share from which a word is frequent changes how it is looked up, not its loss.
     """
-    good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("good_id")).distinct()
-    rows = docs.select("doc_id", "text").join(good.hint("merge"), F.col("doc_id") == F.col("good_id"), "left")
-    return rows.select("doc_id", "text", F.col("good_id").isNotNull().alias("in_target"))
+    good = staged(good_documents(labels), "good-documents")
+    models = fit_models(docs, good, frequent_share)
+    rows = _mark_target(text_losses(docs, models), good).withColumn("row", F.monotonically_increasing_id())
+    rows = staged(rows, "text-losses")
+    met = rows.select("row", "in_target", F.explode("rare").alias("key")).join(models.rare, "key", "left")
+    own = F.coalesce("target", F.lit(0)) - F.col("in_target").cast("long")
+    every = (F.coalesce("total", F.lit(1)) - 1) * F.lit(models.background.unit)
+    rare = met.groupBy("row").agg(
+        F.sum(-F.log(F.greatest(own, F.lit(0)) + WORD_PRIOR)).alias("rare_target"),
+        F.sum(-F.log(F.greatest(every, F.lit(0)) + WORD_PRIOR)).alias("rare_background"),
+    )
+    mean = lambda total, more: F.try_divide(total + F.coalesce(more, F.lit(0.0)), F.col("n_words").cast("double"))
+    target = F.when(F.col("in_target"), F.col("held_out")).otherwise(F.col("target"))
+    return rows.drop("rare").join(rare, "row", "left").select(
+        "doc_id", "n_words", mean(target, "rare_target").alias("target_loss"),
+        mean(F.col("background"), "rare_background").alias("background_loss"),
+    ).withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document scored by how much more it resembles the good labelled documents."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    docs = mark_target(documents_table(spark, tables_dir), labels)
-    return score(docs, fit_models(docs))
+    return score(documents_table(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
