@@ -7,6 +7,7 @@ import re
 
 import pyarrow.parquet as pq
 
+from touchline.operators.curate import curate_tweets
 from touchline.plans import etl
 from touchline.plans.tables import capture_lines, curated
 
@@ -59,7 +60,7 @@ def test_curated_ids_match_a_python_parse(spark, data_root):
     want = sorted((r["file_name"], r["tweet_id"] or "") for r in _python_curated(tables_dir))
     got = sorted(
         (r.file_name, r.tweet_id or "")
-        for r in curated(spark, tables_dir, with_provenance=True).collect()
+        for r in curate_tweets(capture_lines(spark, tables_dir), with_provenance=True).collect()
     )
     assert got == want
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 
 from touchline.operators.accounts import bot_accounts, retweet_propagation
-from touchline.operators.sentiment import team_sentiment, tweet_team_sentiment
+from touchline.operators.sentiment import team_sentiment, tweet_sentiment
 from touchline.schemas import COUNTRY_COLUMNS, CURATED_TWEET, all_strings
 
 T0 = dt.datetime(2026, 6, 14, 12, 0, 0)
@@ -30,26 +30,36 @@ def test_bot_flags_automation_and_retweet_bursts_not_busy_posters(spark):
     assert not flags["busy"] and not flags["quiet0"]
 
 
-def test_sentiment_joins_team_mentions(spark):
+def test_sentiment_scores_every_tweet_and_its_teams_and_matches(spark):
     # Made-up tweets mentioning made-up teams by word, by word pair and by hashtag.
     rows = [
         _tweet(1, "a", 0, text="Great win for Aland tonight"),
         _tweet(2, "b", 1, text="Terrible defeat, Borea Mar", tags=["GoAland"]),
         _tweet(3, "c", 2, text="nothing to see"),
+        _tweet(4, "d", 60 * 24, text="boring", tags=["Gove"]),
     ]
     row = dict.fromkeys(COUNTRY_COLUMNS, "N")
     countries = spark.createDataFrame(
-        [tuple({**row, "Country": name}[c] for c in COUNTRY_COLUMNS) for name in ("Aland", "Borea Mar")],
+        [tuple({**row, "Country": name}[c] for c in COUNTRY_COLUMNS) for name in ("Aland", "Borea Mar", "Gove", "Gove")],
         all_strings(COUNTRY_COLUMNS),
     )
-    got = {(r.tweet_id, r.team): (r.score, r.label) for r in tweet_team_sentiment(spark.createDataFrame(rows, CURATED_TWEET), countries).collect()}
-    assert got == {
-        ("1", "Aland"): (2, "positive"),
-        ("2", "Aland"): (-2, "negative"),
-        ("2", "Borea Mar"): (-2, "negative"),
-    }
-    per_team = {r.team: r.tweets for r in team_sentiment(tweet_team_sentiment(spark.createDataFrame(rows, CURATED_TWEET), countries)).collect()}
-    assert per_team == {"Aland": 2, "Borea Mar": 1}
+    matches = spark.createDataFrame(
+        [("2026-06-14", "Aland", "Borea Mar"), ("2026-06-14", "Aland", "Borea Mar"), ("2026-06-14", "Gove", None)],
+        "Date string, Home string, Away string",
+    )
+    scored = tweet_sentiment(spark.createDataFrame(rows, CURATED_TWEET), countries, matches)
+    got = sorted((r.tweet_id, r.team or "", r.home or "", r.score, r.label) for r in scored.collect())
+    assert got == [
+        ("1", "", "", 2, "positive"),
+        ("1", "Aland", "Aland", 2, "positive"),
+        ("2", "", "", -2, "negative"),
+        ("2", "Aland", "Aland", -2, "negative"),
+        ("2", "Borea Mar", "Aland", -2, "negative"),
+        ("3", "", "", 0, "neutral"),
+        ("4", "", "", -1, "negative"),
+        ("4", "Gove", "", -1, "negative"),
+    ]
+    assert {r.team: r.tweets for r in team_sentiment(scored).collect()} == {"Aland": 2, "Borea Mar": 1, "Gove": 1}
 
 
 def test_propagation_reports_the_spread_of_each_original(spark):

@@ -1,5 +1,6 @@
-"""Command line: run one report over a folder of tables and write its result.
+"""Command line: load capture files into a tweet store, and run reports over a folder of tables.
 
+    python -m touchline load /data/capture --tables /data/tables
     python -m touchline list
     python -m touchline run hashtag_share --tables /data/tables --out /data/out/hashtag_share
 
@@ -11,7 +12,11 @@ import argparse
 import inspect
 import sys
 
+from touchline.operators.curate import curate_tweets
 from touchline.plans import reports
+from touchline.plans.tables import tweet_store_path
+from touchline.sources.capture import read_capture_folder
+from touchline.sources.store import append_store
 
 
 def report_names() -> list[str]:
@@ -31,6 +36,9 @@ def main(argv=None) -> int:
     run.add_argument("--tables", required=True, help="folder holding the Parquet tables")
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite"])
+    load = sub.add_parser("load", help="add the tweets of a folder of capture files to the tweet store")
+    load.add_argument("folder", help="folder holding the *.json capture files")
+    load.add_argument("--tables", required=True, help="folder of tables that holds the store")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -39,6 +47,11 @@ def main(argv=None) -> int:
 
     from touchline.session import build_session
 
+    if args.command == "load":
+        spark = build_session("touchline-load")
+        append_store(curate_tweets(read_capture_folder(spark, args.folder)), tweet_store_path(args.tables))
+        return 0
+
     spark = build_session(f"touchline-{args.report}")
     result = getattr(reports, args.report)(spark, args.tables)
     result.write.mode(args.mode).parquet(args.out)

@@ -1,8 +1,8 @@
 """Lexicon sentiment of tweets towards the teams they mention.
 
-Scoring happens inside each row with a literal word-weight map, so it needs no
-shuffle. Team mentions are found by joining each tweet's candidate tokens with the
-countries dimension (bounded, broadcast after a size check).
+Scoring happens inside each row with literal word lists, so it needs no shuffle. Team
+mentions are found by joining each tweet's candidate tokens with the countries table,
+and a team's match by joining the tweet's day and the team with the match table.
 """
 
 from pyspark.sql import DataFrame
@@ -44,22 +44,32 @@ def team_key(name) -> F.Column:
 
 
 def _candidate_tokens(words, hashtags) -> F.Column:
-    """Single words, consecutive word pairs joined, and hashtags without a leading 'go'."""
+    """Single words, consecutive word pairs joined, hashtags with and without a leading 'go', and ''."""
     pairs = F.transform(
         F.arrays_zip(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words))),
         lambda p: F.concat(p.getField("0"), p.getField("1")),
     )
     tags = F.transform(
         F.coalesce(hashtags, F.array().cast("array<string>")),
-        lambda t: F.regexp_replace(F.lower(t), "^go", ""),
+        lambda t: F.lower(t),
     )
-    return F.array_distinct(F.concat(words, pairs, tags))
+    bare = F.transform(tags, lambda t: F.regexp_replace(t, "^go", ""))
+    return F.array_distinct(F.concat(words, pairs, tags, bare, F.array(F.lit(""))))
 
 
-def tweet_team_sentiment(curated: DataFrame, countries: DataFrame) -> DataFrame:
-    """One row per (tweet, team it mentions): the tweet's lexicon score and label.
+def _match_of_team(matches: DataFrame) -> DataFrame:
+    """``date_only, team, match``: each team's match of a day (the first by name, if several)."""
+    match = F.struct("Home", "Away")
+    sides = F.explode(F.array("Home", "Away")).alias("team")
+    return matches.select(F.col("Date").alias("date_only"), match.alias("match"), sides).groupBy("date_only", "team").agg(F.min("match").alias("match"))
 
-    A team is mentioned when its name (case and spaces ignored) appears as a word, as
+
+def tweet_sentiment(curated: DataFrame, countries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each tweet's lexicon score and label, by itself and towards the teams it mentions.
+
+    Every tweet gives one row without a team, and one more for each team it mentions, with
+    the match (``home``, ``away``) that the team played on the day of the tweet, if any. A team
+    is mentioned when its name (case and spaces ignored) appears as a word, as
     two consecutive words, or as a hashtag, with or without a leading 'Go'. Each
     tweet's words are extracted once and reused for the score and the mentions.
     """
@@ -77,23 +87,26 @@ def tweet_team_sentiment(curated: DataFrame, countries: DataFrame) -> DataFrame:
     # this projection and rebuild the token array; null tokens fail the join anyway.
     scored = per_tweet.select(*keys, "score", F.explode_outer("_tokens").alias("_token"))
     teams = (
-        countries.where(F.col("Country").isNotNull()).select(
-            team_key(F.col("Country")).alias("_token"), F.col("Country").alias("team")
-        )
+        countries.select(team_key(F.col("Country")).alias("_token"), F.col("Country").alias("team"))
+        .where(F.col("_token") != "")
+        .distinct()
     )
     label = (
         F.when(F.col("score") > 0, F.lit("positive"))
         .when(F.col("score") < 0, F.lit("negative"))
         .otherwise(F.lit("neutral"))
     )
-    return scored.join(teams, "_token").select(
-        "tweet_id", "user_handle", "date_only", "lang", "team", "score", label.alias("label")
+    # The empty token stands for the tweet itself: it names no team and is always there.
+    towards = scored.join(teams, "_token", "left").where(F.col("team").isNotNull() | (F.col("_token") == ""))
+    return towards.join(_match_of_team(matches), ["date_only", "team"], "left").select(
+        "tweet_id", "user_handle", "date_only", "lang", "team",
+        F.col("match.Home").alias("home"), F.col("match.Away").alias("away"), "score", label.alias("label"),
     )
 
 
-def team_sentiment(mentions: DataFrame) -> DataFrame:
+def team_sentiment(scored: DataFrame) -> DataFrame:
     """Per team: mentioning tweets, mean score and the count of each label."""
-    return mentions.groupBy("team").agg(
+    return scored.where(F.col("team").isNotNull()).groupBy("team").agg(
         F.count(F.lit(1)).alias("tweets"),
         F.avg("score").alias("avg_score"),
         F.count(F.when(F.col("label") == "positive", F.lit(1))).alias("positive"),

@@ -1,7 +1,8 @@
 """Dashboard refreshes: every panel of the two dashboard versions from the tweet store.
 
-A refresh reads the store once per panel, projecting only the columns that panel
-needs and pruning language partitions. ``panels_table`` stacks the panels into one
+A panel reads only the columns it needs, from the partitions of the chosen languages. The
+ten top tweets and the ten top locations are computed once and written to the checkpoint
+folder, and every panel about them starts from those rows. ``panels_table`` stacks the panels into one
 long table (panel, position, item, value, share, label) for a single write or
 display.
 """
@@ -58,7 +59,8 @@ def dashboard_v1(store: DataFrame, langs=None) -> dict:
 def dashboard_v2(store: DataFrame, langs=None, include_retweets: bool = True) -> dict:
     """Panels of the second dashboard version, with the retweet switch."""
     sel = select_tweets(store, langs, include_retweets)
-    top = tm.top_retweeted(select_tweets(store, langs, include_retweets, ["tweet_id"]))
+    top = tm.top_retweeted(select_tweets(store, langs, include_retweets, ["tweet_id"])).checkpoint()
+    locations = tm.top_locations(sel).checkpoint()
     return {
         "headline": tm.headline_figures(sel),
         "daily_volume": tm.daily_volume(sel),
@@ -69,8 +71,8 @@ def dashboard_v2(store: DataFrame, langs=None, include_retweets: bool = True) ->
         "top_retweeted": top,
         "top_tweet_captions": tm.top_tweet_captions(top),
         "retweet_impact": tm.retweet_impact(top),
-        "top_locations": tm.top_locations(sel),
-        "leading_location": tm.leading_location(sel),
+        "top_locations": locations,
+        "leading_location": locations.where("position = 1").select("location", "tweets"),
     }
 
 

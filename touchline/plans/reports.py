@@ -15,6 +15,7 @@ from touchline.operators.matches import (
     GOAL_MINUTE_SQL,
     NESTED_GOALS_SQL,
 )
+from touchline.operators.selection import select_tweets
 from touchline.plans import dashboard, etl, match_job
 from touchline.plans.tables import (
     CURATED_TWEETS_SQL,
@@ -149,8 +150,10 @@ TWEETS_CURATED_SQL = (
 )
 
 
-def tweets_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return selection(spark, tables_dir)
+def tweets_selected(
+    spark: SparkSession, tables_dir: str, langs=None, include_retweets: bool = True
+) -> DataFrame:
+    return select_tweets(curated(spark, tables_dir), langs, include_retweets)
 
 
 TWEETS_SELECTED_SQL = (
@@ -616,7 +619,9 @@ def bot_account_detection(spark, tables_dir):
 
 
 def tweet_sentiment(spark, tables_dir):
-    return sentiment.tweet_team_sentiment(curated(spark, tables_dir), countries(spark, tables_dir))
+    return sentiment.tweet_sentiment(
+        curated(spark, tables_dir), countries(spark, tables_dir), match_results(spark, tables_dir)
+    )
 
 
 def team_sentiment(spark, tables_dir):
@@ -690,16 +695,17 @@ def tweets_store_upsert(spark, tables_dir):
     return etl.upsert_tweets(spark, capture_lines(spark, tables_dir), store)
 
 
-def dashboard_v1_refresh(spark, tables_dir):
+def dashboard_v1_refresh(spark, tables_dir, langs=None):
     store = _work_path(spark, "dashboard_v1_refresh")
     etl.load_tweet_store(spark, capture_lines(spark, tables_dir), store)
-    return dashboard.panels_table(dashboard.dashboard_v1(read_store(spark, store)))
+    return dashboard.panels_table(dashboard.dashboard_v1(read_store(spark, store), langs))
 
 
-def dashboard_v2_refresh(spark, tables_dir):
+def dashboard_v2_refresh(spark, tables_dir, langs=None, include_retweets: bool = True):
     store = _work_path(spark, "dashboard_v2_refresh")
     etl.load_tweet_store(spark, capture_lines(spark, tables_dir), store)
-    return dashboard.panels_table(dashboard.dashboard_v2(read_store(spark, store)))
+    panels = dashboard.dashboard_v2(read_store(spark, store), langs, include_retweets)
+    return dashboard.panels_table(panels)
 
 
 # --- matches -------------------------------------------------------------------

@@ -1,7 +1,8 @@
 """Loading the project tables from a folder of Parquet tables.
 
 The folder holds ``tweet_lines`` (one row per capture line), ``match_results``,
-``goal_events`` and ``countries`` (every column a string, as read from CSV).
+``goal_events`` and ``countries`` (every column a string, as read from CSV). It may hold
+``tweets``, a store of curated tweets, which tweet reports then read instead of the lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators.curate import curate_tweets
 from touchline.operators.selection import select_tweets
 from touchline.sources.capture import read_capture_table
+from touchline.sources.store import read_store, store_exists
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -19,8 +21,17 @@ def capture_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_capture_table(spark, table_path(tables_dir, "tweet_lines"))
 
 
-def curated(spark: SparkSession, tables_dir: str, with_provenance: bool = False) -> DataFrame:
-    return curate_tweets(capture_lines(spark, tables_dir), with_provenance=with_provenance)
+def tweet_store_path(tables_dir: str) -> str:
+    """Where a folder of tables keeps its tweet store, if it has one."""
+    return table_path(tables_dir, "tweets")
+
+
+def curated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated tweets: the folder's tweet store if it has one, else its parsed capture lines."""
+    store = tweet_store_path(tables_dir)
+    if store_exists(spark, store):
+        return read_store(spark, store)
+    return curate_tweets(capture_lines(spark, tables_dir))
 
 
 # Reference SQL (DuckDB) for the curated tweets: CTEs ``curated_t`` (all curated
