@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import EDGE_LINES, capture_frame, edge_lines
@@ -93,3 +94,23 @@ def test_folder_reader_numbers_lines_when_asked(spark, scratch):
     ]
     plain = read_capture_folder(spark, folder)
     assert plain.count() == 3 and plain.where("line_no is not null").count() == 0
+
+
+def test_upsert_runs_again_after_a_failed_merge(spark, scratch, monkeypatch):
+    store = f"{scratch}/upsert-again"
+    lines = capture_frame(spark, {"tweets_1.json": [_delivery("7", 1)]})
+
+    def fail(*_):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(etl, "merge_latest", fail)
+        with pytest.raises(RuntimeError):
+            etl.upsert_tweets(spark, lines, store)
+    assert etl.upsert_tweets(spark, lines, store).count() == 1
+
+
+def test_short_numeric_ids_are_spread_over_buckets(spark):
+    ids = spark.range(1, 1000).select(F.col("id").cast("string").alias("tweet_id"))
+    parts = {r[0] for r in ids.select(etl.upsert_partition(F.col("tweet_id"))).collect()}
+    assert len(parts) == etl.UPSERT_HASH_BUCKETS

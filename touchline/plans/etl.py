@@ -124,13 +124,16 @@ _MS_PER_DAY = 86_400_000
 def upsert_partition(tweet_id: F.Column) -> F.Column:
     """The upsert store partition of a tweet id: 'd<day>' for snowflake ids, else 'h<bucket>'.
 
+    Ids from before snowflakes are short numbers; they would all be of day 0, so they are
+    spread over the buckets too.
+
     It depends only on the id, so every delivery of a tweet lands in one partition.
     """
     numeric = F.when(tweet_id.rlike("^[0-9]{1,19}$"), tweet_id.try_cast("long"))
     day = F.floor(F.shiftright(numeric, 22) / F.lit(_MS_PER_DAY))
     bucket = F.pmod(F.xxhash64(tweet_id), F.lit(UPSERT_HASH_BUCKETS))
     return F.coalesce(
-        F.concat(F.lit("d"), day.cast("string")), F.concat(F.lit("h"), bucket.cast("string"))
+        F.when(day > 0, F.concat(F.lit("d"), day.cast("string"))), F.concat(F.lit("h"), bucket.cast("string"))
     )
 
 
@@ -140,6 +143,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _remove_staged(spark: SparkSession, staging: str) -> None:
+    """Remove a staged copy that this run wrote and has used."""
+    _, path, fs = _fs(spark, staging)
+    fs.delete(path, True)
+
+
 def _merges(spark: SparkSession, store: str, complete_only: bool = True) -> list[int]:
     """Merge numbers present in an upsert store (only finished ones by default)."""
     jvm, path, fs = _fs(spark, store)
@@ -206,7 +215,7 @@ def upsert_tweets(spark: SparkSession, lines: DataFrame, store: str) -> DataFram
     # The curated batch is written once to a staging table beside the merges (names
     # starting with '_' are invisible to readers of the store): the partition lookup
     # and the merge both read it instead of parsing the capture lines twice.
-    staging = f"{store}/_staging/merge={number}"
+    staging = f"{store}/_staging/{uuid.uuid4().hex}"
     incoming = curate_tweets(lines, with_provenance=True).where(F.col("tweet_id").isNotNull())
     incoming.withColumn("part_key", upsert_partition(F.col("tweet_id"))).write.mode(
         "errorifexists"
@@ -224,6 +233,7 @@ def upsert_tweets(spark: SparkSession, lines: DataFrame, store: str) -> DataFram
     merged.hint("rebalance", "part_key").write.mode("errorifexists").partitionBy(
         "part_key"
     ).parquet(f"{store}/merge={number}")
+    _remove_staged(spark, staging)
     return read_upsert_store(spark, store)
 
 
