@@ -204,6 +204,31 @@ def test_quality_and_scores_tell_made_up_junk_apart(spark):
     assert scores[900].n_words == 0 and scores[900].score is None
 
 
+@pytest.mark.parametrize("quality", [0, 1])
+def test_labels_of_one_kind_keep_every_document(spark, quality):
+    from touchline.llm.quality import drop_poor_documents
+
+    docs = spark.createDataFrame([(i, t, "en", "s", 0, 0, "x") for i, t in enumerate(made_up_texts(40))], SCHEMA)
+    labels = spark.createDataFrame([(i, quality, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    assert drop_poor_documents(docs, labels).count() == docs.count()
+
+
+def test_classifier_on_held_out_documents(data_root):
+    """Fitted on half of the labelled documents, it tells the other half apart."""
+    import pyarrow.parquet as pq
+
+    from touchline.llm.quality import Classifier
+
+    labels = {r["doc_id"]: r for r in pq.read_table(f"{data_root}/sf0.1/labels.parquet").to_pylist()}
+    docs = [d for d in pq.read_table(f"{data_root}/sf0.1/documents.parquet", columns=["doc_id", "text"]).to_pylist() if d["doc_id"] in labels]
+    poor, toxic = (np.array([labels[d["doc_id"]][c] == v for d in docs]) for c, v in (("quality", 0), ("toxic", 1)))
+    texts, good, held_out = pa.array([d["text"] for d in docs], pa.string()), ~(poor | toxic), np.arange(len(docs)) % 2 == 1
+    model = Classifier(texts.filter(pa.array(~held_out)), [poor[~held_out], toxic[~held_out]])
+    kept = model.evidence(texts) + np.log(model.rate / (1 - model.rate)) >= 0
+    assert kept[held_out & good].mean() > 0.99
+    assert kept[held_out & poor].mean() < 0.05 and kept[held_out & toxic].mean() < 0.1
+
+
 @pytest.mark.parametrize("frequent_share", [1e-9, 0.01, 2.0])
 def test_scores_equal_a_plain_count(spark, frequent_share):
     """Losses by dictionaries over made-up texts, with all, some and no words looked up by the join."""

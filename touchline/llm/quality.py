@@ -1,6 +1,7 @@
 """Quality of documents: a text classifier joined with what is known about their sites.
 
-A logistic regression on a bounded sample of labelled documents gives each text's evidence.
+Logistic regressions for poor quality and for toxicity, fitted on a bounded sample of labelled
+documents, give each text's evidence.
 Grouped sums of that evidence over all documents then estimate the share of acceptable
 documents of each host and of each of its paths by empirical Bayes: a path is shrunk towards
 its host and a host towards the whole corpus, the more so the fewer documents it has. A
@@ -18,57 +19,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.shared import documents_table, staged
-from touchline.llm.words import text_buffers, text_slices, word_hashes
+from touchline.llm.words import mix64, text_buffers, text_slices, word_hashes
 
 #: The most labelled documents that the classifier is fitted on.
 LABELLED_SAMPLE = 10_000
-WORDS = 1 << 18
-TELLING_WORDS = 400
+TERM_BITS = 18
+TERMS = 1 << TERM_BITS
+TELLING_TERMS = 600
+#: Lengths in bytes of the word beginnings that count as terms, next to whole words.
+STEMS = (4, 5, 6)
 _CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*+<=>@^_{}~\\", b"|", b"!?", b"0123456789", b"\n", b",.;:'\"()-")
 _CLASS_TABLES = np.zeros((len(_CLASSES), 256), dtype=np.uint8)
 for _row, _members in zip(_CLASS_TABLES, _CLASSES):
     _row[list(_members)] = 1
+#: Bytes as the terms see them: A-Z as a-z, and punctuation as white space.
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[65:91] += 32
+_PLAIN[list(b",.;:!?'\"()[]-")] = 32
 
 
-def _surface(column, first: np.ndarray) -> np.ndarray:
-    """Shares of kinds of characters, and the text's length, for each text."""
+def _surface(column, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Shares of kinds of characters and of words said twice in a row, and the text's length."""
     data, offsets = text_buffers(column)
     size = np.diff(offsets)
-    out = np.zeros((len(size), 2 * len(_CLASSES) + 3))
+    out = np.zeros((len(size), 2 * len(_CLASSES) + 5))
     full = size > 0
     if full.any():
         for i, table in enumerate(_CLASS_TABLES):
             share = np.add.reduceat(table[data], offsets[:-1][full], dtype=np.int64) / size[full]
             out[full, i] = share
             out[full, len(_CLASSES) + i] = np.sqrt(share)
-    words = np.diff(first)
-    out[:, -3] = np.log1p(words) / 5
-    out[:, -2] = np.minimum(size / np.maximum(words, 1), 40) / 10
+    count = np.diff(first)
+    again = np.concatenate([[0], np.cumsum(np.diff(words, prepend=-1) == 0)])[first]
+    out[:, -5] = np.diff(again) / np.maximum(count, 1)
+    out[:, -4] = np.sqrt(out[:, -5])
+    out[:, -3] = np.log1p(count) / 5
+    out[:, -2] = np.minimum(size / np.maximum(count, 1), 40) / 10
     out[:, -1] = 1
     return out
 
 
-def _present(hashes: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of text and chosen word; ``chosen`` maps hash values to columns or -1."""
-    column, width = chosen[hashes >> np.uint64(46)], int(chosen.max()) + 1
-    at = np.flatnonzero(column >= 0)
-    text = np.searchsorted(first, at, side="right") - 1
-    return np.divmod(np.unique(text * width + column[at]), width)
+def _terms(column) -> tuple[np.ndarray, np.ndarray]:
+    """Term numbers and the first of each text, with one term a word and one for each of its stems.
 
-
-class Classifier:
-    """Ridge logistic regression on surface shares and on the presence of telling words."""
-
-    def __init__(self, texts, good: np.ndarray):
-        parts = [part.column(0) for part in text_slices(pa.table({"text": texts}).to_batches(), 0)]
-        self.chosen = self._telling(parts, good)
-        x = np.vstack([self._features(part) for part in parts] or [np.zeros((0, 1))])
-        self.rate = float(np.clip(good.mean() if len(good) else 0.5, 0.01, 0.99))
-        self.weights = np.zeros(x.shape[1])
-        penalty = np.full(x.shape[1], 0.3)
-        for _ in range(30 if 0 < good.sum() < len(good) else 0):
+    Stems let inflected and compound forms of a word count together.
+    """
+    data, offsets = text_buffers(column)
+    data = _PLAIN[data]
+    plain = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    words, first, begin, end = word_hashes(plain, spans=True)
+    terms = np.full((len(words), 1 + len(STEMS)), -1, dtype=np.int64)
+    shift = np.uint64(64 - TERM_BITS)
+    terms[:, 0] = words >> shift
+    for column, size in enumerate(STEMS, 1):
+        long = np.flatnonzero(end - begin >= size)
+        stem = np.full(len(long), size, dtype=np.uint64)
+        for i in range(size):
+            stem = (stem << np.uint64(8)) | data[begin[long] + i]
+        terms[long, column] = mix64(stem) >> shift
+    return terms, first
+
+
+def _measured(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms, the first of each text, and the texts' surface."""
+    terms, first = _terms(texts)
+    return terms, first, _surface(texts, terms[:, 0], first)
+
+
+def _distinct(terms: np.ndarray, first: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of text and column; ``columns`` maps terms to columns or -1."""
+    found = np.where(terms >= 0, columns[terms], -1)
+    word, place = np.nonzero(found >= 0)
+    text = np.searchsorted(first, word, side="right") - 1
+    return np.divmod(np.unique(text * TERMS + found[word, place]), TERMS)
+
+
+class _Detector:
+    """Ridge logistic regression for one fault, on surface shares and the presence of telling terms."""
+
+    def __init__(self, parts: list, faulty: np.ndarray):
+        self.columns = self._telling(parts, faulty)
+        x = np.vstack([self._features(*_measured(part)) for part in parts])
+        self.weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], 0.3)
+        for _ in range(30):
             p = 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
-            slope = x.T @ (good - p) - penalty * self.weights
+            slope = x.T @ (faulty - p) - penalty * self.weights
             curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
             step = np.linalg.solve(curve, slope)
             self.weights += step * min(1, 4 / max(np.abs(step).max(), 1e-9))
@@ -76,34 +111,53 @@ class Classifier:
                 break
 
     @staticmethod
-    def _telling(parts: list, good: np.ndarray) -> np.ndarray:
-        """Columns for the words whose presence differs most between the two classes."""
-        seen, seen_good, at = np.zeros(WORDS), np.zeros(WORDS), 0
+    def _telling(parts: list, faulty: np.ndarray) -> np.ndarray:
+        """Columns for the terms whose presence differs most between sound and faulty texts."""
+        seen, seen_faulty, at = np.zeros(TERMS), np.zeros(TERMS), 0
         for part in parts:
-            hashes, first = word_hashes(part, lower=True)
-            text = np.repeat(np.arange(len(part)), np.diff(first))
-            text, word = np.divmod(np.unique(text * WORDS + (hashes >> np.uint64(46)).astype(np.int64)), WORDS)
-            seen += np.bincount(word, minlength=WORDS)
-            seen_good += np.bincount(word, weights=good[at + text], minlength=WORDS)
+            text, term = _distinct(*_terms(part), np.arange(TERMS))
+            seen += np.bincount(term, minlength=TERMS)
+            seen_faulty += np.bincount(term, weights=faulty[at + text], minlength=TERMS)
             at += len(part)
-        rate = good.mean() if len(good) else 0
-        surprise = np.abs(seen_good - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
-        best = np.argsort(-surprise, kind="stable")[:TELLING_WORDS]
+        rate = faulty.mean()
+        surprise = np.abs(seen_faulty - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
+        best = np.argsort(-surprise, kind="stable")[:TELLING_TERMS]
         best = best[(surprise[best] > 4) & (seen[best] >= 5)]
-        every = np.full(WORDS, -1, dtype=np.int16)
+        every = np.full(TERMS, -1, dtype=np.int64)
         every[best] = np.arange(len(best))
         return every
 
-    def _features(self, texts) -> np.ndarray:
-        hashes, first = word_hashes(texts, lower=True)
-        words = np.zeros((len(first) - 1, int(self.chosen.max()) + 1))
-        if words.shape[1]:
-            words[_present(hashes, first, self.chosen)] = 1
-        return np.hstack([_surface(texts, first), words])
+    def _features(self, terms: np.ndarray, first: np.ndarray, surface: np.ndarray) -> np.ndarray:
+        present = np.zeros((len(surface), int(self.columns.max()) + 1))
+        if present.shape[1]:
+            present[_distinct(terms, first, self.columns)] = 1
+        return np.hstack([surface, present])
+
+    def log_odds(self, terms: np.ndarray, first: np.ndarray, surface: np.ndarray) -> np.ndarray:
+        return np.clip(self._features(terms, first, surface) @ self.weights, -30, 30)
+
+
+class Classifier:
+    """Finds acceptable texts: those free of each fault, such as poor quality or toxicity.
+
+    ``faults`` has a boolean array for each fault. One that none or all of the texts have
+    cannot be learned and is left out; with no other, all texts are acceptable.
+    """
+
+    def __init__(self, texts, faults: list[np.ndarray]):
+        parts = [part.column(0) for part in text_slices(pa.table({"text": texts}).to_batches(), 0)]
+        faults = [fault.astype(np.float64) for fault in faults if 0 < fault.sum() < len(fault)]
+        self.detectors = [_Detector(parts, fault) for fault in faults]
+        self.rate = float(np.clip(1 - np.max(faults, axis=0).mean() if faults else 1, 0.01, 0.99))
 
     def evidence(self, texts) -> np.ndarray:
         """Log odds of each text being acceptable beyond the sample's own odds."""
-        return self._features(texts) @ self.weights - np.log(self.rate / (1 - self.rate))
+        if not self.detectors:
+            return np.zeros(len(texts))
+        measured = _measured(texts)
+        # With independent faults, 1 / P(acceptable) is the product of 1 + odds over the faults.
+        inverse = np.prod([1 + np.exp(d.log_odds(*measured)) for d in self.detectors], axis=0)
+        return -np.log(np.maximum(inverse - 1, 1e-13)) - np.log(self.rate / (1 - self.rate))
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_SAMPLE) -> Classifier:
@@ -112,17 +166,18 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_SAMPLE) -> Cl
     One task fits it, so that the driver gets the finished weights and no texts.
     """
     chosen = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select(
-        F.col("doc_id").alias("id"), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double").alias("good")
-    ).orderBy(F.xxhash64("id"), "id", "good").limit(sample)
+        F.col("doc_id").alias("id"), (F.col("quality") != 1).alias("poor"), (F.coalesce("toxic", F.lit(0)) != 0).alias("toxic")
+    ).orderBy(F.xxhash64("id"), "id", "poor", "toxic").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
 
     def run(batches):
-        table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("good", pa.float64())]))
-        model = Classifier(table["text"], table["good"].to_numpy())
+        batches = list(batches)
+        text, poor, toxic = (pa.chunked_array([b[i] for b in batches], t) for i, t in enumerate((pa.string(), pa.bool_(), pa.bool_())))
+        model = Classifier(text, [poor.to_numpy(), toxic.to_numpy()])
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], names=["model"])
 
-    fitted = rows.select(F.col("text").cast("string"), "good").repartition(1).mapInArrow(run, "model binary").first()
-    return pickle.loads(bytes(fitted["model"])) if fitted else Classifier(pa.array([], pa.string()), np.zeros(0))
+    fitted = rows.select(F.col("text").cast("string"), "poor", "toxic").repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(bytes(fitted["model"])) if fitted else Classifier(pa.array([], pa.string()), [])
 
 
 def _site(docs: DataFrame) -> DataFrame:
@@ -170,8 +225,8 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """All documents with the further columns ``evidence, prior, posterior, kept``.
 
     ``kept`` is whether the posterior is at least a half. Null and empty texts are judged by
-    their length like any other; null sources and languages form groups of their own. Without
-    labels of both classes the evidence is 0 and every document is kept. Rows that repeat are
+    their length like any other; null sources and languages form groups of their own. Where the
+    labels show no fault, or nothing else, the evidence is 0 and every document is kept. Rows that repeat are
     judged alike.
     """
     model = fit(docs, labels)
