@@ -29,9 +29,9 @@ TELLING_TERMS = 600
 #: Lengths in bytes of the word beginnings that count as terms, next to whole words.
 STEMS = (4, 5, 6)
 _CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*+<=>@^_{}~\\", b"|", b"!?", b"0123456789", b"\n", b",.;:'\"()-")
-_CLASS_TABLES = np.zeros((len(_CLASSES), 256), dtype=np.uint8)
-for _row, _members in zip(_CLASS_TABLES, _CLASSES):
-    _row[list(_members)] = 1
+_CLASS_OF = np.full(256, len(_CLASSES), dtype=np.int64)
+for _number, _members in enumerate(_CLASSES):
+    _CLASS_OF[list(_members)] = _number
 #: Bytes as the terms see them: A-Z as a-z, and punctuation as white space.
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -43,12 +43,11 @@ def _surface(column, words: np.ndarray, first: np.ndarray) -> np.ndarray:
     data, offsets = text_buffers(column)
     size = np.diff(offsets)
     out = np.zeros((len(size), 2 * len(_CLASSES) + 5))
-    full = size > 0
-    if full.any():
-        for i, table in enumerate(_CLASS_TABLES):
-            share = np.add.reduceat(table[data], offsets[:-1][full], dtype=np.int64) / size[full]
-            out[full, i] = share
-            out[full, len(_CLASSES) + i] = np.sqrt(share)
+    kinds = len(_CLASSES) + 1
+    kind = _CLASS_OF[data]
+    kind += np.repeat(np.arange(len(size)) * kinds, size)
+    share = np.bincount(kind, minlength=len(size) * kinds).reshape(-1, kinds)[:, :-1] / np.maximum(size, 1)[:, None]
+    out[:, : kinds - 1], out[:, kinds - 1 : 2 * kinds - 2] = share, np.sqrt(share)
     count = np.diff(first)
     again = np.concatenate([[0], np.cumsum(np.diff(words, prepend=-1) == 0)])[first]
     out[:, -5] = np.diff(again) / np.maximum(count, 1)
