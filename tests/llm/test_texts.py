@@ -114,11 +114,29 @@ def test_repeated_windows_equal_brute_force(docs):
         gone = {s + k for s in range(len(words) - 34) if seen[tuple(words[s : s + 35])] > 1 for k in range(35)}
         want.append((i, len(words), len(gone), b" ".join(w for k, w in enumerate(words) if k not in gone).decode()))
     assert sum(w[2] for w in want) > 500
-    assert rows(remove_repeats(docs).drop("row")) == sorted(want, key=repr)
+    got = [(*r[:3], " ".join((r.kept_text or "").split())) for r in remove_repeats(docs).drop("row").collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
     cut = cut_repeats(docs)
     assert cut.columns == docs.columns and cut.count() == docs.count()
 
 
+def test_cutting_repeats_leaves_all_other_bytes(spark):
+    """Line breaks, indentation and null texts stay; the white space around a passage does too."""
+    from touchline.llm.repeats import cut_repeats
+
+    passage = "\n".join(f"shared{i}" for i in range(40))
+    texts = {
+        1: (f"Title é\n\n  {passage}\n\n\tmore  text\n", "Title é\n\n  \n\n\tmore  text\n"),
+        2: (f"{passage} end", " end"),
+        3: (" def f():\n\n    return 1\r\n", " def f():\n\n    return 1\r\n"),
+        4: (None, None),
+        5: (" \n", " \n"),
+    }
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or ""), 1, "x") for i, (t, _) in texts.items()], SCHEMA)
+    got = {r.doc_id: (r.text, r.n_chars) for r in cut_repeats(docs).collect()}
+    assert got == {i: (kept, len(kept or "")) for i, (_, kept) in texts.items()}
+
+
 def test_pieces_cover_documents_and_fit(docs):
     from tokenizers import Tokenizer
 

@@ -18,8 +18,6 @@ words, null and empty ones lose nothing. Rows that repeat id and text count as t
 so their long texts go. Extra columns are ignored.
 """
 
-from itertools import compress
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -108,23 +106,29 @@ def _judge_windows(edges: _Edges, i: int, marks: np.ndarray) -> tuple[np.ndarray
     return starts[forked == 0], starts[(once == 0) & (forked > 0)]
 
 
-def _kept(text: str | None, repeated: np.ndarray) -> tuple[str, int, int]:
-    """The words outside the windows at ``repeated``, how many there were and how many went."""
-    words = (text or "").encode().split()
+def _cut(text: str | None, repeated: np.ndarray) -> tuple[str | None, int, int]:
+    """The text without the windows at ``repeated``, how many words it had and how many went.
+
+    Only the bytes from a passage's first word to its last go; the white space around it stays.
+    """
     if not len(repeated):
-        return b" ".join(words).decode(), len(words), 0
-    cover = np.zeros(len(words) + 1, dtype=np.int64)
+        return text, len((text or "").encode().split()), 0
+    _, _, begin, end = word_hashes(pa.array([text], pa.string()), spans=True)
+    cover = np.zeros(len(begin) + 1, dtype=np.int64)
     np.add.at(cover, repeated, 1)
     np.add.at(cover, repeated + WINDOW, -1)
-    keep = np.cumsum(cover)[:-1] == 0
-    return b" ".join(compress(words, keep)).decode(), len(words), int(len(words) - keep.sum())
+    gone = np.cumsum(cover)[:-1] > 0
+    turns = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+    data = text.encode()
+    stays = zip([0, *end[turns[1::2] - 1]], [*begin[turns[::2]], len(data)])
+    return b"".join(data[a:b] for a, b in stays).decode(), len(begin), int(gone.sum())
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``row, doc_id, n_words, n_removed, kept_text`` for every row of ``docs``.
 
-    ``row`` is the hash of id and text; ``kept_text`` has the words that stay, with single
-    spaces.
+    ``row`` is the hash of id and text; ``kept_text`` is the text without its repeated passages
+    and otherwise as it was, with its line breaks and indentation. A null text stays null.
     """
     docs = _keyed(docs)
     marks = repeated_edges(docs).withColumnRenamed("row", "__row")
@@ -142,7 +146,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     windows = np.stack([open_, edges.span(at, at + WINDOW), other[at].view(np.int64)], axis=1)
                     out.append((text, None, None, sure.astype("<i4").tobytes(), windows.ravel()))
                 else:
-                    out.append((*_kept(text, sure), None, None))
+                    out.append((*_cut(text, sure), None, None))
             columns = list(zip(*out))
             types = (pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
@@ -169,7 +173,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             out = []
             for text, sure, more in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4)):
                 more = more.values.to_numpy() if more.is_valid else np.zeros(0, int)
-                out.append(_kept(text, np.concatenate([np.frombuffer(sure, "<i4"), more]).astype(np.int64)))
+                out.append(_cut(text, np.concatenate([np.frombuffer(sure, "<i4"), more]).astype(np.int64)))
             kept, words, removed = zip(*out)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(words), pa.array(removed), pa.array(kept)],
@@ -181,18 +185,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's number of words, how many go, and a digest of the text that stays."""
+    """Every document's number of words, how many go, and a digest of the words that stay, joined by single spaces."""
+    words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
     return remove_repeats(documents_table(spark, tables_dir)).select(
-        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256")
     )
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and ``n_chars`` counted anew.
+    """``docs`` with repeated passages cut from ``text``, and ``n_chars`` counted anew where some were.
 
-    Every row stays, also one of which no word is left.
+    Every row stays, also one of which no word is left. Rows without repeats stay as they are.
     """
-    kept = remove_repeats(docs).select(F.col("row").alias("__row"), "kept_text").dropDuplicates(["__row"])
+    kept = remove_repeats(docs).select(F.col("row").alias("__row"), "n_removed", "kept_text").dropDuplicates(["__row"])
+    kept = kept.select("__row", F.col("kept_text").alias("__kept"), (F.col("n_removed") > 0).alias("__cut"))
     rows = docs.withColumn("__key", F.xxhash64(F.col("doc_id"), F.col("text").cast("string"))).drop("text")
-    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    new = {"text": F.col("__kept"), "n_chars": F.when(F.col("__cut"), F.length("__kept").cast("long")).otherwise(F.col("n_chars"))}
     return rows.join(kept, F.col("__key") == F.col("__row")).select(*(new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns))
