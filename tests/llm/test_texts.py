@@ -249,9 +249,8 @@ def test_classifier_on_held_out_documents(data_root):
 
 @pytest.mark.parametrize("frequent_share", [1e-9, 0.01, 2.0])
 def test_scores_equal_a_plain_count(spark, frequent_share):
-    """Losses by dictionaries over made-up texts, with all, some and no words looked up by the join."""
-    from touchline.llm.lm_scoring import CLASS_PRIOR, CLASSES, START, WORD_PRIOR, score
-    from touchline.llm.words import word_hashes
+    """Losses by dictionaries over made-up texts, with all, some and no words and pairs looked up by the join."""
+    from touchline.llm.lm_scoring import CONTEXT_PRIOR, WORD_PRIOR, score
 
     texts = [*made_up_texts(60), None, "", "  ", "one"]
     rows = [(i, t, "en", "s", 0, 0, "x") for i, t in enumerate(texts)] + [(3, texts[3], "en", "s", 0, 0, "x")]
@@ -260,33 +259,43 @@ def test_scores_equal_a_plain_count(spark, frequent_share):
     good = {i for i in range(50) if i % 3 == 0}
     corpus = []
     for i, text, *_ in rows:
-        hashes = [int(h) for h in word_hashes(pa.array([text], pa.string()), lower=True)[0]]
-        corpus.append((i, list(zip([int(START), *hashes], hashes))))
-    group = lambda h: h >> 54
-    counts = {side: defaultdict(float) for side in ("target", "every")}
+        words = (text or "").encode().lower().split()
+        corpus.append((i, list(zip([None, *words], [*words, None])) if words else []))
+    counts = {side: Counter() for side in ("target", "every")}
     for i, pairs in corpus:
         for side in ("target", "every") if i in good else ("every",):
             for before, word in pairs:
-                for key in ("n",), ("word", word), ("class", group(word)), ("after", group(before)), ("pair", group(before), group(word)):
-                    counts[side][key] += 1
+                counts[side].update([("n",), ("word", word), ("pair", before, word)])
     vocabulary = len({w for _, pairs in corpus for _, w in pairs})
-    scale = counts["target"]["n",] / counts["every"]["n",]
+    size = counts["target"]["n",]
+    scale = size / counts["every"]["n",]
 
     def mean_loss(pairs, side, unit, out):
-        c = lambda *key: counts[side][key] * unit
-        left = lambda *key: max(c(*key) - out, 0)
+        left = lambda *key: max(counts[side][key] - out, 0) * unit
         total = 0.0
         for before, word in pairs:
-            b, g = group(before), group(word)
-            share = (c("class", g) + 1) / (c("n") + CLASSES)
-            total -= np.log((left("pair", b, g) + CLASS_PRIOR * share) / (left("after", b) + CLASS_PRIOR))
-            total -= np.log((left("word", word) + WORD_PRIOR) / (left("class", g) + WORD_PRIOR * vocabulary / CLASSES))
+            share = (left("word", word) + WORD_PRIOR) / (size + WORD_PRIOR * vocabulary)
+            total -= np.log((left("pair", before, word) + CONTEXT_PRIOR * share) / (left("word", before) + CONTEXT_PRIOR))
         return total / len(pairs)
 
     want = sorted(
-        (i, len(p), *((mean_loss(p, "target", 1, float(i in good)), mean_loss(p, "every", scale, scale)) if p else (-1, -1)))
+        (i, max(len(p) - 1, 0), *((mean_loss(p, "target", 1, i in good), mean_loss(p, "every", scale, 1)) if p else (-1, -1)))
         for i, p in corpus
     )
     found = score(docs, labels, frequent_share).fillna(-1).collect()
     got = sorted((r.doc_id, r.n_words, r.target_loss, r.background_loss) for r in found)
     assert len(got) == len(want) and np.allclose(got, want, rtol=1e-9, atol=1e-9)
+
+
+def test_word_order_tells_texts_apart(spark):
+    """Made-up texts of the same words, good ones in one order and others in reverse. All word hashes share 10 leading bits."""
+    from touchline.llm.lm_scoring import score
+    from touchline.llm.words import word_hashes
+
+    names = np.array([f"w{k}" for k in range(200_000)])
+    names = names[word_hashes(pa.array(names), lower=True)[0] >> np.uint64(54) == 0][:150].tolist()
+    texts = [" ".join(names[k : k + 50][:: 1 if i % 4 else -1]) for k in (0, 50, 100) for i in range(8)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0, 0, "x") for i, t in enumerate(texts)], SCHEMA)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(len(texts)) if i % 4 in (1, 2)], "doc_id long, quality int, toxic int")
+    scores = {r.doc_id: r.score for r in score(docs, labels).collect()}
+    assert min(scores[i] for i in scores if i % 4 == 0) > max(scores[i] for i in scores if i % 4 == 3) + 0.1

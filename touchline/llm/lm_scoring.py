@@ -1,15 +1,19 @@
 """Cross-entropy difference of documents between a target and a background language model.
 
-After Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010). Both
-models are class-based bigram models with the same smoothing over one shared vocabulary,
-so their losses are comparable word by word. A word's loss is that of its class after the
-class of the word before it, plus that of the word within its class. Words belong to one of
-``2**10`` classes by their hash. The vocabulary holds every distinct word of the corpus with
-its counts, so it grows with the corpus and stays a distributed table. Its most frequent words
-are broadcast; all others are looked up by a join, in which no word can then be a hot key.
-"""
+After Moore and Lewis, "Intelligent Selection of Language Model Training Data" (2010). Both are
+bigram models over one shared vocabulary, so their losses are comparable word by word. They hold
+exact counts of every distinct word and word pair, so they grow with the corpus and stay
+distributed tables. With counts ``c``, the word ``b`` after the word ``a`` has the probability
+
+    (c(a, b) + CONTEXT_PRIOR * p(b)) / (c(a) + CONTEXT_PRIOR)
+
+where ``p(b)`` is its smoothed share of all words. The logarithm of this is a sum of a term of each
+word and a term of each pair, and a pair not counted elsewhere has the term 0. So a text's loss is
+the sum of the terms of its words and pairs. The terms of the most frequent ones are broadcast; all
+others are looked up by a join, in which none can then be a hot key.
 
-from dataclasses import dataclass
+The border between texts counts as a word: it comes before a text's first word and after its last.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -17,24 +21,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.shared import documents_table, staged
-from touchline.llm.words import text_slices, word_hashes
+from touchline.llm.words import mix64, text_slices, word_hashes
 
-CLASS_BITS = 10
-CLASSES = 1 << CLASS_BITS
-#: A word is frequent when it makes up this share of all words, so at most ``2**20`` words are.
+#: A word or pair is frequent when it makes up this share of all words, so at most ``2**21`` are.
 FREQUENT_SHARE = 1 / (1 << 20)
-#: Pseudo-counts: for all classes after a class together, and for each word.
-CLASS_PRIOR, WORD_PRIOR = 64.0, 0.5
-START = np.uint64(0x5851F42D4C957F2D)
+#: Pseudo-counts: for all words after a word together, and for each word.
+CONTEXT_PRIOR, WORD_PRIOR = 64.0, 0.5
+BORDER = np.uint64(0x5851F42D4C957F2D)
+_BEFORE = np.uint64(0xD6E8FEB86659FD93)
+#: Kinds of loss: in the target model for texts in its corpus and for others, and in the background model.
+LOSSES = ("held_out", "target", "background")
 
 
-def _class_pairs(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each word, the class of the word before it and its own class as one number."""
-    before = np.empty_like(hashes)
-    before[1:] = hashes[:-1]
-    before[first[:-1][np.diff(first) > 0]] = START
-    shift = np.uint64(64 - CLASS_BITS)
-    return (before >> shift).astype(np.int64) * CLASSES + (hashes >> shift).astype(np.int64)
+def words_and_pairs(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words with a border after each text, each one's pair with the word before it, and the words in each text."""
+    hashes, first = word_hashes(texts, lower=True)
+    n = np.diff(first)
+    words = np.insert(hashes, first[1:][n > 0], BORDER)
+    return words, mix64(np.roll(words, 1) * _BEFORE + words), n
 
 
 def good_documents(labels: DataFrame) -> DataFrame:
@@ -49,124 +53,85 @@ def _mark_target(rows: DataFrame, good: DataFrame) -> DataFrame:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``kind, key, target, total``: how often each word (kind 0) and pair of classes (1) occurs.
+    """``key, word, target, total``: how often each word and pair occurs.
 
-    ``docs`` has ``text`` and the boolean ``in_target``. Every task adds its texts up before
-    anything is shuffled.
+    A word's ``key`` is the word itself; a pair's ``word`` is its second one. ``docs`` has ``text``
+    and the boolean ``in_target``. Every task adds its texts up before anything is shuffled.
     """
 
-    def rows(kind: int, key: np.ndarray, target: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
-        columns = [np.full(len(key), kind, np.int32), key.astype(np.int64), target.astype(np.int64), total.astype(np.int64)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["kind", "key", "target", "total"])
-
     def run(batches):
-        pairs = np.zeros((2, CLASSES**2), dtype=np.int64)
-        for batch in text_slices(batches, 0):
-            hashes, first = word_hashes(batch.column(0), lower=True)
-            target = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
-            pair = _class_pairs(hashes, first)
-            pairs += [np.bincount(p, minlength=CLASSES**2) for p in (pair[target], pair)]
-            words, at = np.unique(hashes, return_inverse=True)
-            yield rows(0, words.view(np.int64), *(np.bincount(a, minlength=len(words)) for a in (at[target], at)))
-        met = np.flatnonzero(pairs[1])
-        yield rows(1, met, *pairs[:, met])
-
-    parts = docs.select(F.col("text").cast("string"), "in_target").mapInArrow(run, "kind int, key long, target long, total long")
-    return parts.groupBy("kind", "key").agg(F.sum("target").alias("target"), F.sum("total").alias("total"))
-
-
-@dataclass
-class BigramModel:
-    """Counts of frequent words and of pairs of classes; one occurrence counts ``unit``."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-    unit: float
-    vocabulary: int
-
-    def __post_init__(self):
-        table = self.pairs.reshape(CLASSES, CLASSES)
-        self.after, self.classes = table.sum(axis=1), table.sum(axis=0)
-
-    def losses(self, pair: np.ndarray, place: np.ndarray, held_out: bool) -> np.ndarray:
-        """Natural-log loss of each word after the one before it.
-
-        ``place`` is a word's place among the frequent ones, or -1: then the logarithm of the
-        word's own count is left out. With ``held_out`` each word is scored as if it had not been
-        counted, so a text does not look familiar for being part of the model's corpus.
-        """
-        before, group = np.divmod(pair, CLASSES)
-        left = lambda counts: np.maximum(counts - self.unit * held_out, 0)
-        share = (self.classes[group] + 1) / (self.classes.sum() + CLASSES)
-        of_class = (left(self.pairs[pair]) + CLASS_PRIOR * share) / (left(self.after[before]) + CLASS_PRIOR)
-        every = left(self.classes[group]) + WORD_PRIOR * self.vocabulary / CLASSES
-        own = np.ones(len(pair))
-        own[place >= 0] = left(self.words[place[place >= 0]]) + WORD_PRIOR
-        return np.log(every) - np.log(of_class) - np.log(own)
-
-
-@dataclass
-class Models:
-    """Both models' bounded parts, and the table of all other words with their counts."""
-
-    frequent: np.ndarray
-    target: BigramModel
-    background: BigramModel
-    rare: DataFrame
-
-
-def fit_models(docs: DataFrame, good: DataFrame, frequent_share: float = FREQUENT_SHARE) -> Models:
-    """Count all documents. At most ``2**21`` rows reach the driver: frequent words and class pairs.
-
-    The background's counts are scaled to the size of the target corpus, so that smoothing
-    weighs the same in both.
+        for batch in text_slices(batches, 0, 1 << 24):
+            words, pairs, n = words_and_pairs(batch.column(0))
+            inside = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            target = np.repeat(inside, n + (n > 0))
+            for keys in (words, pairs):
+                found, one, at = np.unique(keys, return_index=True, return_inverse=True)
+                counts = (np.bincount(a, minlength=len(found)) for a in (at[target], at))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (found.view(np.int64), words[one].view(np.int64), *counts)], names=["key", "word", "target", "total"]
+                )
+
+    parts = docs.select(F.col("text").cast("string"), "in_target").mapInArrow(run, "key long, word long, target long, total long")
+    return parts.groupBy("key", "word").agg(F.sum("target").alias("target"), F.sum("total").alias("total"))
+
+
+def fit_terms(docs: DataFrame, good: DataFrame, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
+    """``key, frequent`` and the three ``LOSSES`` of every word, and of every pair that occurs twice.
+
+    The background's counts are scaled to the size of the target corpus, so that smoothing weighs
+    the same in both. Held out, and in the background, an occurrence is scored as if it had not been
+    counted, so a text does not look familiar for being part of the model's corpus.
     """
-    counts = staged(count_words(_mark_target(docs.select("doc_id", "text"), good)), "word-counts")
-    words = counts.where("kind = 0").select("key", "target", "total")
-    pairs = counts.where("kind = 1").select("key", "target", "total").toArrow()
-    at, target, total = (pairs[c].to_numpy() for c in pairs.column_names)
-    least, scale = max(total.sum() * frequent_share, 1), max(target.sum(), 1) / max(total.sum(), 1)
-    top = words.where(F.col("total") >= F.lit(float(least))).orderBy("key").toArrow()
-    vocabulary = words.count()
-
-    def model(column: str, values: np.ndarray, unit: float) -> BigramModel:
-        table = np.zeros(CLASSES**2)
-        table[at] = values * unit
-        return BigramModel(top[column].to_numpy() * unit, table, unit, vocabulary)
-
-    return Models(
-        top["key"].to_numpy(), model("target", target, 1.0), model("total", total, float(scale)),
-        words.where(F.col("total") < F.lit(float(least))),
-    )
-
-
-def text_losses(docs: DataFrame, models: Models) -> DataFrame:
-    """Each text's summed losses, but for its rare words' own counts, and those words.
-
-    The target's loss comes twice: for texts in its corpus (held out) and for others.
-    """
-    parts = (models.frequent, models.target, models.background)
-    shared = docs.sparkSession.sparkContext.broadcast(parts)  # 42 MB at most, fixed by the table sizes
+    counts = count_words(_mark_target(docs.select("doc_id", "text"), good))
+    counts = staged(counts.where("key = word OR total > 1"), "word-counts")
+    words = counts.where("key = word").select("word", F.col("target").alias("word_target"), F.col("total").alias("word_total"))
+    vocabulary, target, total = words.agg(F.count("word"), F.sum("word_target"), F.sum("word_total")).first()
+    target, total = max(target or 0, 1), max(total or 0, 1)
+    least = F.lit(float(max(total * frequent_share, 1)))
+
+    pairs = counts.where("key != word")
+    often = F.broadcast(words.where(F.col("word_total") >= least).withColumnRenamed("word", "often"))
+    met = pairs.join(often, F.col("word") == F.col("often"), "left")
+    rare = met.where("often IS NULL").select(pairs.columns).join(words.where(F.col("word_total") < least), "word")
+    columns = ["key", "target", "total", "word_target", "word_total"]
+    pairs = met.where("often IS NOT NULL").select(columns).unionByName(rare.select(columns))
+
+    def terms(column: str, left_out: int, unit: float):
+        left = lambda c: F.greatest(F.col(c) - left_out, F.lit(0)) * F.lit(unit)
+        share = (left(f"word_{column}") + WORD_PRIOR) / F.lit(target + WORD_PRIOR * vocabulary)
+        word = F.log(left(f"word_{column}") / CONTEXT_PRIOR + 1) - F.log(share)
+        return word, -F.log1p(left(column) / (share * CONTEXT_PRIOR))
+
+    losses = dict(zip(LOSSES, (terms("target", 1, 1.0), terms("target", 0, 1.0), terms("total", 1, target / total))))
+    of_words = words.select(F.col("word").alias("key"), (F.col("word_total") >= least).alias("frequent"), *(w.alias(c) for c, (w, _) in losses.items()))
+    of_pairs = pairs.select("key", (F.col("total") >= least).alias("frequent"), *(p.alias(c) for c, (_, p) in losses.items()))
+    return staged(of_words.unionByName(of_pairs), "terms")
+
+
+def text_losses(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each text's summed terms of frequent words and pairs, and the keys of all others."""
+    top = terms.where("frequent").select("key", *LOSSES).toArrow().sort_by("key")
+    shared = docs.sparkSession.sparkContext.broadcast([top[c].to_numpy() for c in top.column_names])  # 64 MB at most
 
     def run(batches):
-        frequent, target, background = shared.value
+        frequent, *losses = shared.value
         for batch in text_slices(batches, 1):
-            hashes, first = word_hashes(batch.column(1), lower=True)
-            pair, keys, n = _class_pairs(hashes, first), hashes.view(np.int64), np.diff(first)
-            place = np.full(len(keys), -1)
+            words, pairs, n = words_and_pairs(batch.column(1))
+            keys = np.stack([words, pairs], axis=1).ravel().view(np.int64)
+            borders = np.concatenate([[0], np.cumsum(2 * (n + (n > 0)))])
+            known, place = np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=np.int64)
             if len(frequent):
-                near = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
-                place = np.where(frequent[near] == keys, near, -1)
+                place = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+                known = frequent[place] == keys
             sums = []
-            for model, held_out in ((target, True), (target, False), (background, True)):
+            for loss in losses:
                 sums.append(np.zeros(len(n)))
-                if len(keys):
-                    sums[-1][n > 0] = np.add.reduceat(model.losses(pair, place, held_out), first[:-1][n > 0])
-            rare = place < 0
-            ends = np.concatenate([[0], np.cumsum(rare)])[first].astype(np.int32)
+                if known.any():
+                    sums[-1][n > 0] = np.add.reduceat(np.where(known, loss[place], 0), borders[:-1][n > 0])
+            ends = np.concatenate([[0], np.cumsum(~known)])[borders].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rare]))],
-                names=["doc_id", "n_words", "held_out", "target", "background", "rare"],
+                [batch.column(0), pa.array(n), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[~known]))],
+                names=["doc_id", "n_words", *LOSSES, "rare"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -178,26 +143,21 @@ def score(docs: DataFrame, labels: DataFrame, frequent_share: float = FREQUENT_S
     """Mean loss per word under both models and their difference, for every document.
 
     Returns ``doc_id, n_words, target_loss, background_loss, score``. A low ``score`` means that
-    a text is more like the good documents than like the rest. Texts without words (null, empty,
-    blank) have 0 words and null losses. Rows that repeat are scored alike. Extra columns are
-    ignored. The share from which a word is frequent changes how it is looked up, not its loss.
+    a text is more like the good documents than like the rest. The border after a text counts in
+    the mean as one word. Texts without words (null, empty, blank) have 0 words and null losses.
+    Rows that repeat are scored alike. Extra columns are ignored. The share from which a word or
+    pair is frequent changes how it is looked up, not its loss.
     """
     good = staged(good_documents(labels), "good-documents")
-    models = fit_models(docs, good, frequent_share)
-    rows = _mark_target(text_losses(docs, models), good).withColumn("row", F.monotonically_increasing_id())
-    rows = staged(rows, "text-losses")
-    met = rows.select("row", "in_target", F.explode("rare").alias("key")).join(models.rare, "key", "left")
-    own = F.coalesce("target", F.lit(0)) - F.col("in_target").cast("long")
-    every = (F.coalesce("total", F.lit(1)) - 1) * F.lit(models.background.unit)
-    rare = met.groupBy("row").agg(
-        F.sum(-F.log(F.greatest(own, F.lit(0)) + WORD_PRIOR)).alias("rare_target"),
-        F.sum(-F.log(F.greatest(every, F.lit(0)) + WORD_PRIOR)).alias("rare_background"),
-    )
-    mean = lambda total, more: F.try_divide(total + F.coalesce(more, F.lit(0.0)), F.col("n_words").cast("double"))
-    target = F.when(F.col("in_target"), F.col("held_out")).otherwise(F.col("target"))
-    return rows.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_words", mean(target, "rare_target").alias("target_loss"),
-        mean(F.col("background"), "rare_background").alias("background_loss"),
+    terms = fit_terms(docs, good, frequent_share)
+    rows = staged(text_losses(docs, terms).withColumn("row", F.monotonically_increasing_id()), "text-losses")
+    asked = rows.select("row", F.explode("rare").alias("key"))
+    rare = asked.join(terms.where("NOT frequent"), "key").groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in LOSSES))
+    both = _mark_target(rows.drop("rare"), good).join(rare, "row", "left")
+    mean = {c: F.when(F.col("n_words") > 0, (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0))) / (F.col("n_words") + 1)) for c in LOSSES}
+    return both.select(
+        "doc_id", "n_words", F.when(F.col("in_target"), mean["held_out"]).otherwise(mean["target"]).alias("target_loss"),
+        mean["background"].alias("background_loss"),
     ).withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
