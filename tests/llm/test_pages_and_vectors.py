@@ -92,6 +92,29 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text("<script>" + "x" * 100_000) == "" and len(main_text("<div>" * 3000 + "Some words in a page, all alone.")) > 0
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content has-sidebar"><article>{}</article></div>', '<article class="post comments-open">{}</article>',
+    '<div class="layout-sidebar-right">{}</div>', '<main><div class="text hidden md:block">{}</div></main>',
+    '<article title="The hidden cost">{}</article>', "<article title='display: none'>{}</article>",
+])
+def test_main_text_survives_names_of_the_layout(wrapper):
+    from touchline.llm.main_text import main_text
+
+    lines = ["The town opened its new bridge on Monday, after four years of work and many long delays.", "Over two thousand people walked across it on the first day, and most of them liked the view."]
+    around = '<nav><a href="/">Home</a></nav>{}<div class="sidebar"><a href="/x">More</a></div><section class="comments"><p>I liked this a lot, thank you.</p></section>'
+    page = around.format(wrapper.format("".join(f"<p>{line}</p>" for line in lines) + '<div class="ad">Buy this now.</div>'))
+    assert main_text(page) == "\n".join(lines)
+    for hidden in ("<div hidden>", '<div id="a" hidden="">', '<div style="color: red; display:none">'):
+        assert main_text(f"<article><p>{lines[0]}</p>{hidden}<p>{lines[1]}</p></div></article>") == lines[0]
+
+
+def test_main_text_keeps_formulas():
+    from touchline.llm.main_text import main_text
+
+    formula = '<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation encoding="application/x-tex">E=m</annotation></semantics></math>'
+    assert main_text(f"<article><p>We know that {formula} holds here.</p></article>") == "We know that E=m holds here."
+
+
 def test_extract_keeps_every_row(spark):
     from touchline.llm.main_text import extract
 

@@ -8,7 +8,7 @@ found by maximum flow, is the cheapest labelling that keeps close blocks togethe
 """
 
 import html
-from collections import deque
+from collections import Counter, deque
 
 import pyarrow as pa
 import regex
@@ -22,10 +22,12 @@ _TAG = regex.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*?)>|<[!?][^>]*+>""", regex.S
 )
 _NAMES = regex.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", regex.I)
-_HIDDEN = regex.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none""", regex.I)
+_VALUES = regex.compile(r""""[^"]*+"|'[^']*+'""")
+_HIDDEN = regex.compile(r"""(?:^|[^=\s])\s*(?<![^\s"'])hidden(?=[\s=/]|$)""", regex.I)
+_NOT_SHOWN = regex.compile(r"""\bstyle\s*=\s*(?:"[^"]*|'[^']*|[^\s"']*)display\s*:\s*none""", regex.I)
 _PARTS = regex.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose contents are never text of the page.
-RAW = frozenset("script style noscript template iframe object svg math textarea select title head".split())
+RAW = frozenset("script style noscript template iframe object svg annotation annotation-xml textarea select title head".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -37,7 +39,7 @@ PLACES = {
     "article": 4, "main": 3, "p": 0.5, "h1": 0.5, "nav": -9, "footer": -9, "aside": -9, "form": -9, "menu": -9, "button": -9,
     "dialog": -9, "header": -4, "label": -9,
 }
-#: Words in an element's class, id or role that speak for boilerplate.
+#: Words in an element's class, id or role that speak for boilerplate, unless the name they are in holds most of the page.
 BOILERPLATE = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "copyright disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
@@ -46,20 +48,40 @@ BOILERPLATE = frozenset(
 CONTENT = frozenset("article body content entry main post story text".split())
 
 
+def _hidden(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that does not show it."""
+    low = attributes.lower()
+    return "hidden" in low and bool(_HIDDEN.search(_VALUES.sub('""', attributes))) or "display" in low and bool(_NOT_SHOWN.search(attributes))
+
+
 class _Element:
-    """An open element: its name, depth, parent, and what it says about the text inside."""
+    """An open element: its name, depth, parent, and what it says about the text inside.
 
-    __slots__ = ("name", "depth", "parent", "score", "inside")
+    ``suspects`` are the names, of it and of what it is in, that have a word for boilerplate;
+    those in ``layout`` are passed over. ``shut`` tells that its kind alone rules out content.
+    """
 
-    def __init__(self, name: str, attributes: str, parent: "_Element | None"):
+    __slots__ = ("name", "depth", "parent", "score", "inside", "suspects", "shut")
+
+    def __init__(self, name: str, attributes: str, parent: "_Element | None", layout: frozenset = frozenset()):
         self.name, self.parent = name, parent
         self.depth = parent.depth + 1 if parent else 0
-        words = {w.lower() for found in _NAMES.findall(attributes) for w in _PARTS.findall(" ".join(found))} if attributes else set()
+        words, suspects = set(), set()
+        for label in " ".join(max(found) for found in _NAMES.findall(attributes)).split() if attributes else ():
+            parts = {w.lower() for w in _PARTS.findall(label)}
+            if label not in layout:
+                words |= parts
+                if parts & BOILERPLATE and name not in ("html", "body"):
+                    suspects.add(label)
         self.inside = bool(parent and parent.inside) or name in ("article", "main")
         own = PLACES.get(name, 0)
         if name == "header" and parent and parent.inside:
             own = 0  # an article's own heading
-        if name not in ("html", "body") and words & BOILERPLATE or attributes and _HIDDEN.search(attributes):
+        hidden = bool(attributes) and _hidden(attributes)
+        self.shut = bool(parent and parent.shut) or own <= -4 or hidden
+        above = parent.suspects if parent else frozenset()
+        self.suspects = above | suspects if suspects else above
+        if suspects or hidden:
             own = -9
         elif words & CONTENT:
             own += 2
@@ -67,8 +89,11 @@ class _Element:
         self.score = min(own, above) if own <= -4 or above <= -4 else min(own + above, 6)
 
 
-def split_blocks(page: str) -> list[tuple[str, int, _Element]]:
-    """``(text, characters inside links, element)`` of each block that has text."""
+def split_blocks(page: str, layout: frozenset = frozenset()) -> list[tuple[str, int, _Element]]:
+    """``(text, characters inside links, element)`` of each block that has text.
+
+    The names in ``layout`` do not count as signs of boilerplate.
+    """
     blocks, texts, linked, in_link = [], [], 0, 0
     here, at, size = _Element("html", "", None), 0, len(page)
 
@@ -109,11 +134,28 @@ def split_blocks(page: str) -> list[tuple[str, int, _Element]]:
                 while here.parent and here.name == "p":  # a block ends an open paragraph
                     here = here.parent
                 if name != "hr":
-                    here = _Element(name, tag[3], here)
+                    here = _Element(name, tag[3], here, layout)
     end_block()
     return blocks
 
 
+def layout_names(blocks: list[tuple[str, int, _Element]]) -> frozenset:
+    """Names such as ``has-sidebar`` that have a word for boilerplate but hold most of the page's unlinked text.
+
+    Where there is text inside articles or a main element, only that text counts.
+    """
+    if not any(element.suspects for _, _, element in blocks):
+        return frozenset()
+    running = [(text.count(" ") + 1, e) for text, linked, e in blocks if not e.shut and 2 * linked < len(text)]
+    running = [(n, e) for n, e in running if e.inside] or running
+    held = Counter()
+    for n, element in running:
+        for label in element.suspects:
+            held[label] += n
+    total = sum(n for n, _ in running)
+    return frozenset(label for label, n in held.items() if 2 * n > total)
+
+
 def block_score(text: str, linked: int, element: _Element) -> float:
     """How much a block speaks for being content; below 0 for boilerplate."""
     words = text.count(" ") + 1
@@ -195,6 +237,8 @@ def minimum_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> lis
 def main_text(page: str) -> str:
     """A page's content blocks in order, one a line; empty if there are none."""
     blocks = split_blocks(page)
+    if layout := layout_names(blocks):
+        blocks = split_blocks(page, layout)
     edges, last = {}, {}
     for i, (_, _, element) in enumerate(blocks):
         if i:
