@@ -7,16 +7,16 @@ schema holds only the fields the curated table needs, and each line is parsed on
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from touchline.functions.time import parse_tweet_time, utc_day
-from touchline.schemas import CURATED_COLUMNS, INGEST_LANGUAGES, RAW_TWEET
+from touchline.schemas import CURATED_COLUMNS, INGEST_LANGUAGES, RAW_TWEET, RETWEETED_AUTHOR
 from touchline.sources.capture import eligible_file
 
 PROVENANCE_COLUMNS = ["file_name", "line_no", "arrived_at"]
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
+def _parsed(lines: DataFrame, schema: StructType = RAW_TWEET) -> DataFrame:
     """Eligible lines with the parsed tweet in ``_tweet``, null for anything but one object.
 
     A line is parsed as the only element of an array, so text after the object, a second
@@ -27,7 +27,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
     for every field it tests.
     """
     array = F.concat(F.lit("["), F.col("line"), F.lit("]"))
-    parsed = F.struct(F.from_json(array, ArrayType(RAW_TWEET), {"allowSingleQuotes": "false"}).alias("_all"))
+    parsed = F.struct(F.from_json(array, ArrayType(schema), {"allowSingleQuotes": "false"}).alias("_all"))
     rows = lines.where(eligible_file(F.col("file_name"))).select("*", F.inline(F.array(parsed)))
     return rows.withColumn("_tweet", F.when(F.size("_all") == 1, F.col("_all")[0])).drop("_all")
 
@@ -75,6 +75,14 @@ def curate_tweets(
     return _parsed(lines).where(_is_curated(langs)).select(*_flatten(), *extra)
 
 
+def retweeted_authors(lines: DataFrame, langs=INGEST_LANGUAGES) -> DataFrame:
+    """``user_handle, retweeted_handle`` of every curated tweet; the second is null unless it is a retweet."""
+    return _parsed(lines, RETWEETED_AUTHOR).where(_is_curated(langs)).select(
+        F.col("_tweet.user.screen_name").alias("user_handle"),
+        F.col("_tweet.retweeted_status.user.screen_name").alias("retweeted_handle"),
+    )
+
+
 def reject_lines(lines: DataFrame, langs=INGEST_LANGUAGES) -> DataFrame:
     """Eligible lines that give no curated tweet, with the first reason that applies.
 

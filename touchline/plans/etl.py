@@ -15,26 +15,14 @@ from touchline.functions.natural import natural_key
 from touchline.operators.curate import PROVENANCE_COLUMNS, curate_tweets, reject_lines
 from touchline.operators.topk import top_k
 from touchline.schemas import ANALYSIS_COLUMNS, CURATED_COLUMNS, CURATED_TWEET
-from touchline.session import shared_dir
 from touchline.sources.capture import eligible_file
+from touchline.sources.staging import stage
 from touchline.sources.store import append_store, overwrite_store, read_store
 
 # Default number of capture files a capped load takes.
 DEFAULT_FILE_CAP = 2285
 
 
-def stage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write ``df`` once to a new folder under the shared folder and read it back.
-
-    Jobs that use one curated batch twice read the staged Parquet copy instead of
-    parsing the capture lines again; the written table also cuts the lineage, so a
-    lost executor is recovered from the copy rather than from the raw lines.
-    """
-    path = f"{shared_dir(spark)}/touchline/staging/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def load_tweet_store(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     """Curate every eligible capture file and replace the store with the result.
 
@@ -67,7 +55,7 @@ def capped_load(
     taken = taken_files(lines, n)
     names = taken.select("file_name")
     kept_lines = lines.join(names, "file_name", "left_semi")
-    curated = stage(spark, curate_tweets(kept_lines, carry=["file_name"]))
+    curated = stage(curate_tweets(kept_lines, carry=["file_name"]))
     overwrite_store(curated.select(*CURATED_COLUMNS), store)
     per_file = curated.groupBy("file_name").agg(F.count(F.lit(1)).alias("tweets"))
     return (
@@ -79,7 +67,7 @@ def capped_load(
 
 def refresh_store_twice(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     """Replace the store twice with the same tweets; read back the analysis columns."""
-    curated = stage(spark, curate_tweets(lines))
+    curated = stage(curate_tweets(lines))
     overwrite_store(curated, store)
     overwrite_store(curated, store)
     return read_store(spark, store, ANALYSIS_COLUMNS)

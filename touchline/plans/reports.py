@@ -8,7 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import accounts, approx, matches as mt, quality, sentiment
+from touchline.operators import accounts, approx, matches as mt, quality, retweet_network, sentiment
+from touchline.operators.curate import retweeted_authors
 from touchline.operators import tweet_metrics as tm
 from touchline.operators.matches import (
     GOAL_CLOCK_SQL,
@@ -27,6 +28,7 @@ from touchline.plans.tables import (
     selection,
 )
 from touchline.session import shared_dir
+from touchline.sources.staging import stage
 from touchline.sources.store import read_store
 
 
@@ -618,6 +620,28 @@ def bot_account_detection(spark, tables_dir):
     return accounts.bot_accounts(curated(spark, tables_dir))
 
 
+def account_influence(spark, tables_dir):
+    return retweet_network.account_influence(retweeted_authors(capture_lines(spark, tables_dir)))
+
+
+def coordinated_accounts(spark, tables_dir):
+    return retweet_network.coordinated_accounts(curated(spark, tables_dir))
+
+
+COORDINATED_ACCOUNTS_SQL = (
+    CURATED_TWEETS_SQL
+    + """, r AS (SELECT DISTINCT user_handle AS u, is_retweet_id AS o, ts FROM curated_t
+                 WHERE user_handle IS NOT NULL AND is_retweet_id IS NOT NULL AND ts IS NOT NULL),
+       active AS (SELECT u, count(DISTINCT o) AS n FROM r GROUP BY u),
+       pairs AS (SELECT a.u AS ua, b.u AS ub, count(DISTINCT a.o) AS n FROM r a JOIN r b
+                 ON a.o = b.o AND a.u < b.u AND abs(epoch_us(a.ts) - epoch_us(b.ts)) <= 60000000
+                 GROUP BY a.u, b.u)
+       SELECT ua AS account_a, ub AS account_b, pairs.n AS coincidences,
+              x.n AS originals_a, y.n AS originals_b
+       FROM pairs JOIN active x ON x.u = ua JOIN active y ON y.u = ub WHERE pairs.n >= 2"""
+)
+
+
 def tweet_sentiment(spark, tables_dir):
     return sentiment.tweet_sentiment(
         curated(spark, tables_dir), countries(spark, tables_dir), match_results(spark, tables_dir)
@@ -675,7 +699,7 @@ TWEETS_STORE_REFRESH_SQL = TWEETS_SELECTED_SQL
 
 
 def tweets_store_append(spark, tables_dir):
-    batch = etl.stage(spark, curated(spark, tables_dir))
+    batch = stage(curated(spark, tables_dir))
     store = _work_path(spark, "tweets_store_append")
     return etl.append_batches(spark, [batch, batch], store)
 

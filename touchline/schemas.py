@@ -41,6 +41,17 @@ RAW_TWEET = T.StructType(
     ]
 )
 
+# The fields that tell who retweeted whom.
+_AUTHOR = T.StructType([T.StructField("screen_name", T.StringType())])
+RETWEETED_AUTHOR = T.StructType(
+    [
+        T.StructField("text", T.StringType()),
+        T.StructField("lang", T.StringType()),
+        T.StructField("user", _AUTHOR),
+        T.StructField("retweeted_status", T.StructType([T.StructField("user", _AUTHOR)])),
+    ]
+)
+
 # A capture line: one physical line of a JSON Lines capture file.
 CAPTURE_LINE = T.StructType(
     [
