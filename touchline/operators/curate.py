@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from touchline.functions.time import parse_tweet_time, utc_day
-from touchline.schemas import CURATED_COLUMNS, INGEST_LANGUAGES, RAW_TWEET, RETWEETED_AUTHOR
+from touchline.schemas import CURATED_COLUMNS, INGEST_LANGUAGES, RAW_TWEET, RETWEETED_AUTHOR, TWEET_LANGUAGE
 from touchline.sources.capture import eligible_file
 
 PROVENANCE_COLUMNS = ["file_name", "line_no", "arrived_at"]
@@ -83,6 +83,14 @@ def retweeted_authors(lines: DataFrame, langs=INGEST_LANGUAGES) -> DataFrame:
     )
 
 
+def tweet_languages(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, tweet_id, text, lang, is_retweet`` of every tweet with text, in any language or none."""
+    return _parsed(lines, TWEET_LANGUAGE).where(F.col("_tweet.text").isNotNull()).select(
+        "file_name", "line_no", F.col("_tweet.id_str").alias("tweet_id"), F.col("_tweet.text").alias("text"),
+        F.col("_tweet.lang").alias("lang"), F.col("_tweet.retweeted_status").isNotNull().alias("is_retweet"),
+    )
+
+
 def reject_lines(lines: DataFrame, langs=INGEST_LANGUAGES) -> DataFrame:
     """Eligible lines that give no curated tweet, with the first reason that applies.
 

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import accounts, approx, matches as mt, quality, retweet_network, sentiment
+from touchline.operators import accounts, approx, languages, matches as mt, quality, retweet_network, sentiment
 from touchline.operators.curate import retweeted_authors
 from touchline.operators import tweet_metrics as tm
 from touchline.operators.matches import (
@@ -642,6 +642,10 @@ COORDINATED_ACCOUNTS_SQL = (
 )
 
 
+def tweets_language_recovery(spark, tables_dir):
+    return languages.recover_languages(capture_lines(spark, tables_dir))
+
+
 def tweet_sentiment(spark, tables_dir):
     return sentiment.tweet_sentiment(
         curated(spark, tables_dir), countries(spark, tables_dir), match_results(spark, tables_dir)

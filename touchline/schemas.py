@@ -52,6 +52,16 @@ RETWEETED_AUTHOR = T.StructType(
     ]
 )
 
+# The fields that tell a tweet's language.
+TWEET_LANGUAGE = T.StructType(
+    [
+        T.StructField("id_str", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("lang", T.StringType()),
+        T.StructField("retweeted_status", T.StructType([T.StructField("id_str", T.StringType())])),
+    ]
+)
+
 # A capture line: one physical line of a JSON Lines capture file.
 CAPTURE_LINE = T.StructType(
     [
