@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from touchline.functions.time import parse_tweet_time, utc_day
-from touchline.schemas import CURATED_COLUMNS, INGEST_LANGUAGES, RAW_TWEET, RETWEETED_AUTHOR, TWEET_LANGUAGE
+from touchline.schemas import (
+    CURATED_COLUMNS,
+    DELETION_NOTICE,
+    INGEST_LANGUAGES,
+    RAW_TWEET,
+    RETWEETED_AUTHOR,
+    TWEET_LANGUAGE,
+)
 from touchline.sources.capture import eligible_file
 
 PROVENANCE_COLUMNS = ["file_name", "line_no", "arrived_at"]
@@ -91,6 +98,12 @@ def tweet_languages(lines: DataFrame) -> DataFrame:
     )
 
 
+def deletion_notices(lines: DataFrame) -> DataFrame:
+    """The distinct ``tweet_id`` of all deletion notices among the lines of eligible files."""
+    notices = _parsed(lines, DELETION_NOTICE).select(F.col("_tweet.delete.status.id_str").alias("tweet_id"))
+    return notices.where("tweet_id IS NOT NULL").distinct()
+
+
 def reject_lines(lines: DataFrame, langs=INGEST_LANGUAGES) -> DataFrame:
     """Eligible lines that give no curated tweet, with the first reason that applies.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.match_history import match_summaries, repair_match_history
 from touchline.operators.matches import enrich_matches, rejected_match_rows
 from touchline.sources.matches import (
     read_countries_csv,
@@ -55,3 +56,19 @@ def quarantine_match_rows(spark: SparkSession, matches: DataFrame, path: str) ->
     """Write the match validation report to a quarantine table; read it back."""
     rejected_match_rows(matches).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def load_match_history(
+    spark: SparkSession, matches: DataFrame, goals: DataFrame, countries: DataFrame, output: str
+) -> DataFrame:
+    """Write the repaired match history; return its matches with their numbers of goals listed.
+
+    Clean rows go to ``output/matches`` and ``output/goals``, each goal with the date of its match.
+    Rows that stay unclear go to ``output/unclear_matches`` and ``output/unclear_goals``.
+    """
+    history = repair_match_history(matches, goals, countries)
+    written = {}
+    for name, df in history._asdict().items():
+        df.write.mode("errorifexists").parquet(f"{output}/{name}")
+        written[name] = spark.read.schema(df.schema).parquet(f"{output}/{name}")
+    return match_summaries(written["matches"], written["goals"])

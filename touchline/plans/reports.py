@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import accounts, approx, languages, matches as mt, quality, retweet_network, sentiment
+from touchline.operators import accounts, approx, languages, match_history, matches as mt, quality, retweet_network, sentiment
 from touchline.operators.curate import retweeted_authors
 from touchline.operators import tweet_metrics as tm
 from touchline.operators.matches import (
@@ -17,7 +17,7 @@ from touchline.operators.matches import (
     NESTED_GOALS_SQL,
 )
 from touchline.operators.selection import select_tweets
-from touchline.plans import dashboard, etl, match_job
+from touchline.plans import dashboard, deletions, etl, match_job
 from touchline.plans.tables import (
     CURATED_TWEETS_SQL,
     capture_lines,
@@ -723,6 +723,22 @@ def tweets_store_upsert(spark, tables_dir):
     return etl.upsert_tweets(spark, capture_lines(spark, tables_dir), store)
 
 
+def tweets_store_deletions(spark, tables_dir):
+    return deletions.load_and_purge(
+        spark, capture_lines(spark, tables_dir), _work_path(spark, "tweets_store_deletions")
+    )
+
+
+TWEETS_STORE_DELETIONS_SQL = (
+    CURATED_TWEETS_SQL
+    + """, gone AS (SELECT j->>'$.delete.status.id_str' AS id FROM parsed WHERE j->>'$.delete.status.id_str' IS NOT NULL)
+       SELECT tweet_id, created_at, user_handle, followers, user_location, text, lang, source, hashtags,
+              retweet_count, favorite_count, is_retweet_id, timestamp_ms, timezone('UTC', ts) AS "timestamp", date_only
+       FROM curated_t WHERE NOT coalesce(tweet_id IN (FROM gone), FALSE)
+                        AND NOT coalesce(is_retweet_id IN (FROM gone), FALSE)"""
+)
+
+
 def dashboard_v1_refresh(spark, tables_dir, langs=None):
     store = _work_path(spark, "dashboard_v1_refresh")
     etl.load_tweet_store(spark, capture_lines(spark, tables_dir), store)
@@ -768,6 +784,71 @@ MATCH_TABLES_TYPED_LOAD_SQL = (
 )
 
 
+def match_history_clean(spark, tables_dir):
+    return match_job.load_match_history(
+        spark,
+        match_results(spark, tables_dir),
+        goal_events(spark, tables_dir),
+        countries(spark, tables_dir),
+        _work_path(spark, "match_history_clean"),
+    )
+
+
+def _unify_sql(table, columns):
+    """The table with unified team names and without repeated rows."""
+    trimmed = {c: f"regexp_replace({c}, '^' || {_WS} || '|' || {_WS} || '$', '', 'g')" for c in columns}
+    named = ", ".join(f"coalesce((SELECT s.name FROM spelling s WHERE s.folded = lower({t})), {t}) AS {c}" for c, t in trimmed.items())
+    return f"SELECT DISTINCT * REPLACE ({named}) FROM {table}"
+
+
+MATCH_HISTORY_CLEAN_SQL = f"""
+WITH spelling AS (SELECT lower("Country") AS folded, min("Country") AS name FROM countries
+                  GROUP BY 1 HAVING count(DISTINCT "Country") = 1),
+m AS ({_unify_sql("match_results", ['"Home"', '"Away"'])}),
+g AS ({_unify_sql("goal_events", ['"Home"', '"Away"', '"Team_scored"'])}),
+clean AS (
+    SELECT CASE WHEN regexp_matches("Date", '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST("Date" AS DATE) END AS d, "Stage" AS stage, "Home" AS h, "Away" AS a,
+           {_int("Home_goals")} AS hg, {_int("Away_goals")} AS ag
+    FROM m QUALIFY count(*) OVER (PARTITION BY "Date", "Home", "Away") = 1
+       AND d IS NOT NULL AND hg IS NOT NULL AND ag IS NOT NULL
+),
+numbered AS (SELECT row_number() OVER () AS n, TRY_CAST("Date" AS DATE) AS gd, * FROM g),
+near AS (SELECT n, gd, d, clean.h, clean.a, "Team_scored" AS team,
+                count(*) FILTER (d = gd) OVER (PARTITION BY n) AS exact, count(*) OVER (PARTITION BY n) AS found
+         FROM numbered JOIN clean ON clean.h = "Home" AND clean.a = "Away" AND abs(d - gd) <= 1),
+owned AS (SELECT * FROM near WHERE d = gd OR (exact = 0 AND found = 1))
+SELECT clean.d AS match_date, stage, clean.h AS home, clean.a AS away, hg AS home_goals, ag AS away_goals,
+       count(*) FILTER (team = clean.h) AS home_listed, count(*) FILTER (team = clean.a) AS away_listed,
+       count(*) FILTER (gd <> clean.d) AS redated_goals
+FROM clean LEFT JOIN owned ON owned.d = clean.d AND owned.h = clean.h AND owned.a = clean.a
+GROUP BY ALL
+"""
+
+
+def match_form_guide(spark, tables_dir):
+    return match_history.match_form_guide(match_results(spark, tables_dir))
+
+
+MATCH_FORM_GUIDE_SQL = f"""
+WITH {_WINNERS},
+m AS (SELECT "Date" AS d, "Home" AS h, "Away" AS a, winner FROM winners
+      WHERE regexp_matches("Date", '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND TRY_CAST("Date" AS DATE) IS NOT NULL AND "Home" <> "Away"),
+r AS (SELECT d, h, a, unnest([h, a]) AS team, winner FROM m),
+form AS (
+    SELECT m.d, m.h, m.a, t.team,
+           array_to_string(list(CASE WHEN r.winner IS NULL THEN 'D' WHEN r.winner = r.team THEN 'W' ELSE 'L' END
+                                ORDER BY r.d DESC, r.h DESC, r.a DESC) FILTER (r.team IS NOT NULL)[:5], '') AS letters
+    FROM m JOIN r t ON t.d = m.d AND t.h = m.h AND t.a = m.a LEFT JOIN r ON r.team = t.team AND r.d < m.d GROUP BY ALL
+),
+met AS (SELECT m.d, m.h, m.a, count(p.d) AS meetings, count(*) FILTER (p.winner = m.h) AS hw, count(*) FILTER (p.winner = m.a) AS aw
+        FROM m LEFT JOIN m p ON p.d < m.d AND least(p.h, p.a) = least(m.h, m.a) AND greatest(p.h, p.a) = greatest(m.h, m.a) GROUP BY ALL)
+SELECT met.d AS "Date", met.h AS "Home", met.a AS "Away", coalesce(x.letters, '') AS home_form, coalesce(y.letters, '') AS away_form,
+       meetings, hw AS home_wins, aw AS away_wins
+FROM met JOIN form x ON x.d = met.d AND x.h = met.h AND x.a = met.a AND x.team = met.h
+         JOIN form y ON y.d = met.d AND y.h = met.h AND y.a = met.a AND y.team = met.a
+"""
+
+
 def match_rows_rejected(spark, tables_dir):
     return match_job.quarantine_match_rows(
         spark, match_results(spark, tables_dir), _work_path(spark, "match_rows_rejected")

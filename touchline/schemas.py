@@ -62,6 +62,11 @@ TWEET_LANGUAGE = T.StructType(
     ]
 )
 
+# A notice that a user deleted a tweet.
+DELETION_NOTICE = T.StructType(
+    [T.StructField("delete", T.StructType([T.StructField("status", T.StructType([T.StructField("id_str", T.StringType())]))]))]
+)
+
 # A capture line: one physical line of a JSON Lines capture file.
 CAPTURE_LINE = T.StructType(
     [
