@@ -33,6 +33,11 @@ MIN_WORD_LENGTH = 3
 _ANCHOR_TEXT = r">([^\n]*?)</a>"
 
 
+def strip_space(text: Column) -> Column:
+    """The text without white space at either end."""
+    return F.regexp_replace(text, f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", "")
+
+
 def whitespace_tokens(text: Column) -> Column:
     """Lower-cased text split on runs of white space, without empty tokens."""
     parts = F.split(F.lower(text), WHITESPACE_RUN)

@@ -2,11 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import parse_int
-from touchline.functions.text import WHITESPACE_RUN
+from touchline.functions.text import strip_space
 from touchline.operators.matches import match_winners
 from touchline.schemas import MATCH_KEY
 from touchline.sources.matches import parse_date
@@ -23,10 +23,6 @@ class MatchHistory(NamedTuple):
     unclear_goals: DataFrame
 
 
-def _trimmed(name: Column) -> Column:
-    return F.regexp_replace(name, f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", "")
-
-
 def _unified(df: DataFrame, columns, countries: DataFrame) -> DataFrame:
     """Team names without white space around them, spelt as in ``countries`` if one country fits.
 
@@ -36,7 +32,7 @@ def _unified(df: DataFrame, columns, countries: DataFrame) -> DataFrame:
     spelling = spelling.where("_name = _other").drop("_other")
     order = df.columns
     for c in columns:
-        df = df.withColumn(c, _trimmed(F.col(c))).withColumn("_key", F.lower(c))
+        df = df.withColumn(c, strip_space(F.col(c))).withColumn("_key", F.lower(c))
         df = df.join(spelling, F.col("_key") == F.col("_folded"), "left").withColumn(c, F.coalesce("_name", c)).select(*order)
     return df.distinct()
 

@@ -1,6 +1,6 @@
-"""Lexicon sentiment of tweets towards the teams they mention.
+"""Sentiment of tweets towards the teams they mention.
 
-Scoring happens inside each row with literal word lists, so it needs no shuffle. Team
+Scoring happens inside each row with bounded word lists, so it needs no shuffle. Team
 mentions are found by joining each tweet's candidate tokens with the countries table,
 and a team's match by joining the tweet's day and the team with the match table.
 """
@@ -9,34 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import word_runs
-
-# Polarity lexicon for football talk in English, French, Portuguese and Spanish:
-# +1 for positive words, -1 for negative ones. Our own short list.
-POSITIVE_WORDS = (
-    "win", "wins", "won", "victory", "great", "amazing", "brilliant", "champion",
-    "champions", "love", "best", "incredible", "superb", "comeback", "golazo",
-    "victoire", "incroyable", "bravo", "magnifique", "allez",
-    "vitória", "vitoria", "incrível", "campeão", "golaço", "lindo",
-    "victoria", "campeón", "increíble", "vamos",
-)
-NEGATIVE_WORDS = (
-    "lose", "lost", "loss", "defeat", "terrible", "awful", "worst", "shame", "injury",
-    "miss", "missed", "robbed", "disaster", "boring",
-    "défaite", "nul", "honte", "blessure", "raté",
-    "derrota", "vergonha", "lesão", "perdeu", "horrível",
-    "lesión", "perdimos", "horrible",
-)
-
-def sentiment_score(words) -> F.Column:
-    """Positive minus negative lexicon words in an array of lower-case words.
-
-    Each list compiles to a hash-set membership test, so the cost per word does not
-    grow with the lexicon.
-    """
-    positive = F.size(F.filter(words, lambda w: w.isin(*POSITIVE_WORDS)))
-    negative = F.size(F.filter(words, lambda w: w.isin(*NEGATIVE_WORDS)))
-    return positive - negative
-
+from touchline.operators.mood import NOTHING_LEARNT, Words, known_score, sentiment
 
 def team_key(name) -> F.Column:
     """A team name lower-cased with white space removed, e.g. 'Harti Ve' -> 'hartive'."""
@@ -64,43 +37,51 @@ def _match_of_team(matches: DataFrame) -> DataFrame:
     return matches.select(F.col("Date").alias("date_only"), match.alias("match"), sides).groupBy("date_only", "team").agg(F.min("match").alias("match"))
 
 
-def tweet_sentiment(curated: DataFrame, countries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each tweet's lexicon score and label, by itself and towards the teams it mentions.
+def tweet_sentiment(
+    curated: DataFrame, countries: DataFrame, matches: DataFrame, learnt: dict[str, Words] = NOTHING_LEARNT
+) -> DataFrame:
+    """Each tweet's mood, by itself and towards the teams it mentions.
+
+    ``score`` is the number of glad less that of sad known words and emoji, ``sentiment`` the mood
+    from -1 to 1 with the ``learnt`` words of ``learn_mood``, and ``label`` its sign.
 
     Every tweet gives one row without a team, and one more for each team it mentions, with
     the match (``home``, ``away``) that the team played on the day of the tweet, if any. A team
     is mentioned when its name (case and spaces ignored) appears as a word, as
     two consecutive words, or as a hashtag, with or without a leading 'Go'. Each
-    tweet's words are extracted once and reused for the score and the mentions.
+    tweet's words are extracted once for all its mentions.
     """
     words = curated.where(F.col("text").isNotNull()).select(
         "tweet_id", "user_handle", "date_only", "lang", "hashtags",
         word_runs(F.col("text")).alias("_words"),
+        "text",
     )
     keys = ["tweet_id", "user_handle", "date_only", "lang"]
+    scored = F.col("text"), F.col("_words"), F.col("lang")
     per_tweet = words.select(
         *keys,
-        sentiment_score(F.col("_words")).alias("score"),
+        known_score(*scored).alias("score"),
+        sentiment(*scored, learnt).alias("sentiment"),
         _candidate_tokens(F.col("_words"), F.col("hashtags")).alias("_tokens"),
     )
     # explode_outer: a plain explode would push an inferred non-empty filter below
     # this projection and rebuild the token array; null tokens fail the join anyway.
-    scored = per_tweet.select(*keys, "score", F.explode_outer("_tokens").alias("_token"))
+    tokens = per_tweet.select(*keys, "score", "sentiment", F.explode_outer("_tokens").alias("_token"))
     teams = (
         countries.select(team_key(F.col("Country")).alias("_token"), F.col("Country").alias("team"))
         .where(F.col("_token") != "")
         .distinct()
     )
     label = (
-        F.when(F.col("score") > 0, F.lit("positive"))
-        .when(F.col("score") < 0, F.lit("negative"))
+        F.when(F.col("sentiment") > 0, F.lit("positive"))
+        .when(F.col("sentiment") < 0, F.lit("negative"))
         .otherwise(F.lit("neutral"))
     )
     # The empty token stands for the tweet itself: it names no team and is always there.
-    towards = scored.join(teams, "_token", "left").where(F.col("team").isNotNull() | (F.col("_token") == ""))
+    towards = tokens.join(teams, "_token", "left").where(F.col("team").isNotNull() | (F.col("_token") == ""))
     return towards.join(_match_of_team(matches), ["date_only", "team"], "left").select(
         "tweet_id", "user_handle", "date_only", "lang", "team",
-        F.col("match.Home").alias("home"), F.col("match.Away").alias("away"), "score", label.alias("label"),
+        F.col("match.Home").alias("home"), F.col("match.Away").alias("away"), "score", "sentiment", label.alias("label"),
     )
 
 

@@ -8,7 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import accounts, approx, languages, match_history, matches as mt, quality, retweet_network, sentiment
+from touchline.operators import accounts, approx, languages, match_history, matches as mt, mentions, mood, places
+from touchline.operators import quality, retweet_network, sentiment
 from touchline.operators.curate import retweeted_authors
 from touchline.operators import tweet_metrics as tm
 from touchline.operators.matches import (
@@ -555,6 +556,23 @@ LEADING_LOCATION_SQL = (
 )
 
 
+def tweets_by_country(spark, tables_dir):
+    return places.tweets_by_country(selection(spark, tables_dir), countries(spark, tables_dir))
+
+
+TWEETS_BY_COUNTRY_SQL = (
+    CURATED_TWEETS_SQL
+    + f""", names AS (SELECT lower("Country") AS folded, min("Country") AS country FROM countries GROUP BY 1),
+       parts AS (SELECT user_location, generate_subscripts(p, 1) AS i, unnest(p) AS part
+                 FROM (SELECT DISTINCT user_location, string_split(user_location, ',') AS p FROM sel)),
+       placed AS (SELECT user_location, arg_max(country, i) AS country FROM parts
+                  JOIN names ON folded = lower(regexp_replace(part, '^' || {_WS} || '|' || {_WS} || '$', '', 'g')) GROUP BY 1)
+       SELECT country, count(*) AS tweets, count(DISTINCT user_handle) AS users,
+              count(*) / (SELECT count(*) FROM sel)::DOUBLE * 100 AS pct
+       FROM sel LEFT JOIN placed USING (user_location) GROUP BY country"""
+)
+
+
 def location_distinct_users(spark, tables_dir):
     return tm.location_distinct_users(selection(spark, tables_dir))
 
@@ -646,9 +664,15 @@ def tweets_language_recovery(spark, tables_dir):
     return languages.recover_languages(capture_lines(spark, tables_dir))
 
 
+def place_sentiment(spark, tables_dir, places=None):
+    tweets = selection(spark, tables_dir)
+    return mood.place_sentiment(tweets, mood.learn_mood(tweets), places)
+
+
 def tweet_sentiment(spark, tables_dir):
+    tweets = curated(spark, tables_dir)
     return sentiment.tweet_sentiment(
-        curated(spark, tables_dir), countries(spark, tables_dir), match_results(spark, tables_dir)
+        tweets, countries(spark, tables_dir), match_results(spark, tables_dir), mood.learn_mood(tweets)
     )
 
 
@@ -1075,5 +1099,32 @@ MATCH_DAY_TWEET_VOLUME_SQL = (
 )
 
 
+def match_buzz(spark, tables_dir):
+    return mentions.match_buzz(selection(spark, tables_dir), match_results(spark, tables_dir))
+
+
+# A name's borders are only looked at in texts that hold it.
+_MENTION = r"""(CASE WHEN contains(lower(t.text), lower(n.team)) THEN
+                regexp_matches(lower(t.text), '(^|[^\p{L}\p{N}_])' || regexp_escape(lower(n.team)) || '($|[^\p{L}\p{N}_])') END
+                OR coalesce(list_has_any(t.tags, [n.tag, 'go' || n.tag]), FALSE))"""
+MATCH_BUZZ_SQL = (
+    CURATED_TWEETS_SQL
+    + f""", m AS (SELECT DISTINCT "Date" AS d, "Home" AS h, "Away" AS a FROM match_results),
+       n AS (SELECT DISTINCT team, regexp_replace(lower(team), {_WS}, '', 'g') AS tag
+             FROM (SELECT unnest([h, a]) AS team FROM m) WHERE team <> ''),
+       t AS (SELECT row_number() OVER () AS i, date_only AS d, text, list_transform(hashtags, lambda x: lower(x)) AS tags
+             FROM sel WHERE date_only IS NOT NULL),
+       said AS (SELECT t.i, t.d, n.team FROM t JOIN n ON {_MENTION}),
+       days AS (SELECT d, count(*) AS everything FROM t GROUP BY d),
+       near AS (SELECT m.d, h, a, everything, said.i, said.d = m.d AS today, team FROM m JOIN days USING (d) LEFT JOIN said
+                ON said.team IN (h, a) AND said.d IN (m.d, strftime(TRY_CAST(m.d AS DATE) - 1, '%Y-%m-%d')))
+       SELECT d AS "Date", h AS "Home", a AS "Away", count(*) FILTER (today AND team = h) AS home_tweets,
+              count(*) FILTER (today AND team = a) AS away_tweets, count(DISTINCT i) FILTER (today) AS match_tweets,
+              count(DISTINCT i) FILTER (NOT today) AS day_before,
+              count(DISTINCT i) FILTER (today) / everything::DOUBLE * 100 AS pct
+       FROM near GROUP BY d, h, a, everything"""
+)
+
+
 def match_day_hashtags(spark, tables_dir):
     return mt.match_day_hashtags(selection(spark, tables_dir), match_results(spark, tables_dir))
