@@ -18,7 +18,7 @@ from touchline.operators.matches import (
     NESTED_GOALS_SQL,
 )
 from touchline.operators.selection import select_tweets
-from touchline.plans import dashboard, deletions, etl, match_job
+from touchline.plans import dashboard, deletions, etl, match_job, serving
 from touchline.plans.tables import (
     CURATED_TWEETS_SQL,
     capture_lines,
@@ -763,6 +763,11 @@ TWEETS_STORE_DELETIONS_SQL = (
 )
 
 
+def dashboard_serving_table(spark, tables_dir):
+    work = _work_path(spark, "dashboard_serving_table")
+    return serving.refresh_serving_table(spark, capture_lines(spark, tables_dir), f"{work}/store", f"{work}/table")
+
+
 def dashboard_v1_refresh(spark, tables_dir, langs=None):
     store = _work_path(spark, "dashboard_v1_refresh")
     etl.load_tweet_store(spark, capture_lines(spark, tables_dir), store)
