@@ -148,3 +148,19 @@ def test_nearest_neighbours_against_all_vectors(spark):
     few = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (1, [2.0])], df.schema)
     assert [tuple(r) for r in search(few, few).orderBy("query_id").collect()] == [(0, 1, 1, 1.0), (1, 1, 0, 1.0)]
     assert search(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_a_page_that_ends_inside_a_tag_takes_no_time():
+    """Made-up pages cut off inside an attribute with many quotation marks."""
+    import time
+
+    from touchline.llm.main_text import split_blocks
+
+    article = "<article><p>The text of the article, before the cut.</p>"
+    start = time.perf_counter()
+    for cut in ("<div data-json='" + '{"a":">",' * 500, '<div title="' + "it's <b " * 1001, "<a " + "\"' " * 1000, "<p class=", "<"):
+        texts = [text for text, *_ in split_blocks(article + cut)]
+        assert texts[0] == "The text of the article, before the cut."
+        assert len(texts) == 1 or cut == "<"
+    assert time.perf_counter() - start < 1
+    assert [text for text, *_ in split_blocks("<p a='>' b=\">\">one</p><p title=\"5\" tall'>two</p>")] == ["one", "two"]

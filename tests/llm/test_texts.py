@@ -178,6 +178,33 @@ def test_examples_keep_all_three_limits(spark):
     assert len(placed) < 1.3 * sum(t for t, _ in need.values()) / 100
 
 
+def test_examples_larger_than_a_sequence_are_in_none(spark):
+    from touchline.llm.packing import Limits, pack_examples
+
+    table = spark.createDataFrame([(1, 5, 5), (2, 101, 1), (3, 60, 51), (4, None, None)], "id long, t long, l long")
+    got = {r.id: (r.sequence_id is None, r.offset is None, r.length) for r in pack_examples(table, "id", "t", "l", Limits(100, 4, 50)).collect()}
+    assert got == {1: (False, False, 5), 2: (True, True, 101), 3: (True, True, 60), 4: (False, False, 0)}
+
+
+def test_very_long_white_space_has_the_library_s_ids():
+    import tokenizers
+
+    from touchline.llm.packing import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "before" + " " * 2_000_000 + "after"
+    assert Tokenizer(path).encode(text) == tokenizers.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_judged_documents_may_have_columns_of_the_same_names(docs, spark):
+    from touchline.llm.quality import judge
+
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    named = docs.withColumnRenamed("node", "prior").withColumnRenamed("edge", "kept")
+    got = judge(named, labels)
+    assert got.count() == docs.count() and dict(got.dtypes)["prior"] == "double" and dict(got.dtypes)["kept"] == "boolean"
+
+
 def test_marked_words_equal_the_library():
     from touchline.llm.pieces import MarkedWords
 

@@ -19,7 +19,8 @@ from touchline.llm.shared import text_or_empty
 from touchline.llm.words import text_slices
 
 _TAG = regex.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*?)>|<[!?][^>]*+>""", regex.S
+    # Each quotation mark is read in one way only, and a tag that is cut off ends with the page.
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?][^>]*+>""", regex.S
 )
 _NAMES = regex.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", regex.I)
 _VALUES = regex.compile(r""""[^"]*+"|'[^']*+'""")

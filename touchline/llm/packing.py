@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,8 @@ class Packer:
     def add(self, name, tokens: int, loss_tokens: int) -> Iterator[tuple]:
         whole = tokens <= self.limits.tokens and loss_tokens <= self.limits.loss_tokens
         if not whole and not self.cut:
-            raise ValueError(f"example {name!r} is larger than a sequence")
+            yield None, None, name, 0, tokens
+            return
         start, size = 0, min(self.limits.tokens, self.limits.loss_tokens)
         while self.cut and tokens - start >= size:
             yield self.sequence, 0, name, start, size
@@ -117,7 +119,8 @@ def pack_examples(examples: DataFrame, id_col: str, tokens_col: str, loss_col: s
     """Place whole examples, such as instructions with answers, under all three limits.
 
     Returns ``id_col, sequence_id, offset, length``. A null count is 0; an example without
-    tokens takes a segment of length 0. An example larger than a sequence is an error.
+    tokens takes a segment of length 0. An example larger than a sequence is in none: its
+    ``sequence_id`` and ``offset`` are null.
     """
 
     def run(batches):
@@ -126,7 +129,7 @@ def pack_examples(examples: DataFrame, id_col: str, tokens_col: str, loss_col: s
         def table(placed):
             rows = list(placed)
             return pa.RecordBatch.from_arrays([
-                pa.array([r[2] for r in rows], kind), *(pa.array([f(r) for r in rows], pa.int64()) for f in (lambda r: first + r[0], lambda r: r[1], lambda r: r[4]))
+                pa.array([r[2] for r in rows], kind), *(pa.array([f(r) for r in rows], pa.int64()) for f in (lambda r: None if r[0] is None else first + r[0], lambda r: r[1], lambda r: r[4]))
             ], names=[id_col, "sequence_id", "offset", "length"])
 
         kind = None
@@ -154,6 +157,20 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Tokenizer:
+    """Ids of whole texts, as the ``tokenizers`` library gives them."""
+
+    def __init__(self, path: str):
+        self.path, self.fast, self.exact = path, load_encoding(path), None
+
+    def encode(self, text: str) -> list[int]:
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:  # the fast library gives up on very long runs of white space
+            self.exact = self.exact or tokenizers.Tokenizer.from_file(self.path)
+            return self.exact.encode(text, add_special_tokens=False).ids
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits()) -> DataFrame:
     """Tokenise documents, end each with id 1, and cut and pack them; every token bears loss.
 
@@ -163,7 +180,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits
     """
 
     def run(batches):
-        encoding, first = load_encoding(tokenizer_path), _first_sequence()
+        tokenizer, first = Tokenizer(tokenizer_path), _first_sequence()
         packer, held = Packer(limits, cut=True), []
 
         def table():
@@ -178,7 +195,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits
         size = 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = tokenizer.encode(text.as_py() or "")
                 ids = np.array([*ids, END_OF_TEXT], dtype="<u4")
                 keep(packer.add((doc, ids), len(ids), len(ids)))
                 size += len(ids)

@@ -226,10 +226,10 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``kept`` is whether the posterior is at least a half. Null and empty texts are judged by
     their length like any other; null sources and languages form groups of their own. Where the
     labels show no fault, or nothing else, the evidence is 0 and every document is kept. Rows that repeat are
-    judged alike.
+    judged alike. Columns of ``docs`` that bear one of the four names are replaced.
     """
     model = fit(docs, labels)
-    docs = _site(docs)
+    docs = _site(docs.drop("evidence", "prior", "posterior", "kept"))
     evidence = _evidence_column(model)
     start = float(np.log(model.rate / (1 - model.rate)))
     scored = docs.select("__host", "__path", (1 / (1 + F.exp(-(evidence + start)))).alias("p"))
