@@ -147,16 +147,18 @@ def learn_mood(tweets: DataFrame) -> dict[str, Words]:
     }
 
 
-def sentiment(text: Column, words: Column, lang: Column, learnt: dict[str, Words]) -> Column:
+def sentiment(text: Column, words: Column, lang: Column, learnt: dict[str, Words], known: Column | None = None) -> Column:
     """The mood of a text from -1 to 1; 0 if nothing tells it, null texts included.
 
+    ``known`` is its ``known_score``, if that is at hand.
+
     All learnt words together weigh less than one known word, so they never turn its mood.
     """
 
     def score(words: Column) -> Column:
         used = lambda among: F.size(F.filter(words, lambda word: word.isin(*among))) if among else F.lit(0)
         hints = _in_language(lang, lambda code: used(learnt[code].glad) - used(learnt[code].sad))
-        return _known_score(text, words, lang) + 0.5 * hints / (1 + F.abs(hints))
+        return (_known_score(text, words, lang) if known is None else known) + 0.5 * hints / (1 + F.abs(hints))
 
     return F.coalesce(_once(_once(words, score), lambda total: total / F.sqrt(total * total + 4)), F.lit(0.0))
 

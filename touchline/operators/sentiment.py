@@ -58,10 +58,12 @@ def tweet_sentiment(
     )
     keys = ["tweet_id", "user_handle", "date_only", "lang"]
     scored = F.col("text"), F.col("_words"), F.col("lang")
+    # In a generator, so that the score is not computed again wherever it is used.
+    words = words.select("*", F.explode(F.array(known_score(*scored))).alias("score"))
     per_tweet = words.select(
         *keys,
-        known_score(*scored).alias("score"),
-        sentiment(*scored, learnt).alias("sentiment"),
+        "score",
+        sentiment(*scored, learnt, F.col("score")).alias("sentiment"),
         _candidate_tokens(F.col("_words"), F.col("hashtags")).alias("_tokens"),
     )
     # explode_outer: a plain explode would push an inferred non-empty filter below
