@@ -37,6 +37,39 @@ def test_reader_recovers_the_records_after_damage(packed):
     assert sum(size for _, size, _, _ in found) == len(data) and list(read_archive(b"")) == []
 
 
+def test_damaged_members_give_their_sound_records():
+    """Members of six records, broken on purpose: one record is changed, one member is cut, one has a wrong checksum."""
+    from touchline.llm.warc import gzip_member, read_archive
+
+    rng = random.Random(2)
+    parts = [record(i, rng.randbytes(50_000)) for i in range(6)]
+    ids = lambda data: [h["warc-record-id"][9:-1] for _, _, h, _ in read_archive(data) if h]
+    gaps = lambda data: [(at, size) for at, size, h, _ in read_archive(data) if h is None]
+    changed = gzip_member(b"".join([*parts[:2], parts[2][:-9] + b"?" + parts[2][-8:], *parts[3:]]))
+    assert ids(changed) == ["0", "1", "3", "4", "5"] and gaps(changed) == [(0, len(changed))]
+    whole = gzip_member(b"".join(parts))
+    cut = whole[: len(whole) * 9 // 12]
+    after = gzip_member(record(7, b"next"))
+    for data in (cut, cut + after):
+        assert ids(data)[:4] == ["0", "1", "2", "3"] and gaps(data) == [(0, len(cut))]
+    assert ids(cut + after)[4:] == ["7"]
+    wrong = whole[:-8] + bytes([whole[-8] ^ 1]) + whole[-7:]
+    assert ids(wrong + after) == ["0", "1", "2", "3", "4", "5", "7"] and gaps(wrong + after) == [(0, len(wrong))]
+
+
+def test_archives_are_bounded_in_bytes(spark, scratch):
+    from touchline.llm import warc
+
+    rng = random.Random(3)
+    rows = [(i, None, rng.randbytes(30_000 if i == 7 else 3_000)) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, uri string, payload binary").coalesce(1)
+    warc.write_archives(df, f"{scratch}/archives", archive_bytes=40_000)
+    sizes = [r.length for r in spark.read.format("binaryFile").load(f"{scratch}/archives").select("length").collect()]
+    assert len(sizes) > 4 and max(sizes) < 45_000
+    got = {r.record_id: bytes(r.payload) for r in warc.read_archives(spark, f"{scratch}/archives").collect()}
+    assert got == {f"urn:row:{i}": p for i, _, p in rows}
+
+
 def test_a_member_of_over_16_mib_can_be_read():
     from touchline.llm.warc import gzip_member, read_archive
 

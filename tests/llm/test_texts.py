@@ -208,7 +208,7 @@ def test_judged_documents_may_have_columns_of_the_same_names(docs, spark):
 def test_marked_words_equal_the_library():
     from touchline.llm.pieces import MarkedWords
 
-    table = MarkedWords(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), limit=300)
+    table = MarkedWords(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), limit=60_000)
     texts = [t or "" for t in made_up_texts()] + ["▁a ▁ b", " x", "x ", "   ", "<s> </s>", "漢字 😀\r\n", "\0"]
     for start in range(0, len(texts), 25):
         part = texts[start : start + 25]
@@ -217,6 +217,33 @@ def test_marked_words_equal_the_library():
         assert table.decode(ids) == table.model.decode(table.model.encode(part))
 
 
+def test_the_table_of_marked_words_is_bounded_in_bytes():
+    """Made-up texts without spaces, so that each is one long word."""
+    from touchline.llm.pieces import MarkedWords
+
+    table = MarkedWords(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), limit=100_000)
+    held = []
+    for i in range(30):
+        table.encode([f"{i}" + "漢字" * 1000, f"{i}" + "仮名" * 1000])
+        held.append(sum(len(w) * 4 + len(ids) for w, ids in table.ids.items()))
+    assert max(held) < 150_000
+
+
+def test_batches_are_screened_in_bounded_buckets(spark, monkeypatch):
+    """A batch much larger than its snapshot of two texts is dealt over many buckets, with the same result."""
+    from touchline.llm import exact_copies
+
+    monkeypatch.setattr(exact_copies, "KEYS_PER_BUCKET", 10)
+    dealt = []
+    screen = exact_copies.screen
+    monkeypatch.setattr(exact_copies, "screen", lambda batch, filters, buckets: dealt.append(buckets) or screen(batch, filters, buckets))
+    new = spark.range(10, 210).selectExpr("id AS doc_id", "concat('text ', id % 150) AS text")
+    old = spark.createDataFrame([(1, "text 20"), (2, "other")], "doc_id long, text string")
+    got = {r.doc_id: (r.keep_id, r.group_size) for r in exact_copies.find_copies(new, old).collect()}
+    assert dealt == [15] and len(got) == 202
+    assert got[1] == got[20] == got[170] == (170, 3) and got[2] == (2, 1) and got[100] == (100, 1)
+
+
 def test_empty_tables(spark):
     from touchline.llm.exact_copies import drop_exact_copies
     from touchline.llm.lm_scoring import score

@@ -1,7 +1,7 @@
 """Exact copies: a new batch of texts against an immutable snapshot of earlier ones.
 
-The snapshot's SHA-256 digests are dealt into buckets of a bounded size, and each bucket
-gets a static binary-fuse filter. A new batch is first grouped by digest, so its own
+The snapshot's SHA-256 digests are dealt into buckets that are bounded on both sides, the
+snapshot's and the batch's, and each bucket gets a static binary-fuse filter. A new batch is first grouped by digest, so its own
 copies meet in partial aggregates; each distinct digest is then screened by its bucket's
 filter. Digests that the filter has not seen are new; the others join the snapshot's exact
 digests. The bytes of all copies found are compared with those of the copy that stays.
@@ -77,7 +77,7 @@ def match_snapshot(batch: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     Returns ``digest, keep_id, size``: the largest id of both sides and the rows of both.
     """
-    buckets = max(1, math.ceil(snapshot.count() / KEYS_PER_BUCKET))
+    buckets = max(1, math.ceil(max(snapshot.count(), batch.count()) / KEYS_PER_BUCKET))
     filters = staged(build_filters(snapshot, buckets), "fuse-filters")
     screened = staged(screen(batch, filters, buckets), "screened")
     known = snapshot.select("digest", F.col("keep_id").alias("old_id"), F.col("size").alias("old_size"))

@@ -4,7 +4,7 @@ A sentencepiece model turns spaces into the marker ``▁``. Where no piece of th
 goes on from another character to a marker, no merge crosses that border, and a text's
 ids are those of its marked words in turn. Each task therefore keeps a table of the distinct
 marked words it has met: each is segmented once, and texts look their ids up by position.
-The table is emptied when it is full, so its memory is bounded.
+The table is emptied when its words take ``TABLE_BYTES``, so its memory is bounded for long words too.
 
 Odd rows: a null text is the empty text, whose ids are the begin and end ids alone.
 """
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from touchline.llm.shared import documents_table
 
 MARK = "▁"
-TABLE_WORDS = 200_000
+#: The table's limit. A word counts with its characters, its ids and ``WORD_COST`` bytes for its place.
+TABLE_BYTES, WORD_COST = 64_000_000, 200
 SLICE_CHARS = 1_000_000
 _MARKED = regex.compile(r" +[^ ]*")
 
@@ -29,12 +30,12 @@ _MARKED = regex.compile(r" +[^ ]*")
 class MarkedWords:
     """Encodes texts exactly as the library does, through a table of distinct words."""
 
-    def __init__(self, model_path: str, limit: int = TABLE_WORDS):
+    def __init__(self, model_path: str, limit: int = TABLE_BYTES):
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         pieces = map(self.model.id_to_piece, range(self.model.get_piece_size()))
         if any(MARK in piece.lstrip(MARK) for piece in pieces):
             raise ValueError("a piece of this model crosses white space markers")
-        self.limit, self.ids = limit, {}
+        self.limit, self.ids, self.size = limit, {}, 0
         self.begin, self.end = (np.array([i], "<u4").tobytes() for i in (self.model.bos_id(), self.model.eos_id()))
         self.lone = np.array([self.model.piece_to_id(MARK)], "<u4").tobytes()
 
@@ -49,11 +50,12 @@ class MarkedWords:
         """Each text's ids, with begin and end ids, as little-endian unsigned 32-bit."""
         words = [self._words(text) for text in texts]
         new = list(set().union(*words).difference(self.ids))
-        if len(self.ids) + len(new) > self.limit:
-            self.ids = {}
+        if self.size > self.limit:
+            self.ids, self.size = {}, 0
             new = list(set().union(*words))
         for word, ids in zip(new, self.model.encode(new, num_threads=1)):
             self.ids[word] = np.array(ids, "<u4").tobytes()
+            self.size += WORD_COST + 4 * (len(word) + len(ids))
         self.ids[""] = self.lone
         return [b"".join([self.begin, *map(self.ids.__getitem__, w), self.end]) for w in words]
 

@@ -5,7 +5,8 @@ a payload becomes a ``revisit`` record that refers to the one ``response`` holdi
 
 The reader checks each member's checksum, each record's length and the payload's digest.
 Where a check fails it searches for the next gzip member or version line that starts a sound
-record, goes on from there, and reports the bytes in between as a gap.
+record, goes on from there, and reports the bytes in between as a gap. A damaged or cut member
+still gives the sound records that can be unpacked from it.
 """
 
 import base64
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from touchline.llm.shared import new_path, staged, text_or_empty
 
-RECORDS_PER_ARCHIVE = 20_000
+#: An archive is read as one value, so its size is bounded: it holds about so many bytes, or one longer record.
+ARCHIVE_BYTES = 1 << 27
 GZIP = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 _START = re.compile(re.escape(GZIP) + b"|" + _VERSION_LINE.pattern)
@@ -60,18 +62,33 @@ def gzip_member(record: bytes) -> bytes:
     return out if out[-1] == 0 else out + member(b"")
 
 
-def write_archives(payloads: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
+def _joined(members: Iterator[bytes], limit: int) -> Iterator[bytes]:
+    """Members joined to runs of up to ``limit`` bytes (or one longer member), without each run's last byte."""
+    run, size = [], 0
+    for member in members:
+        if run and size + len(member) > limit:
+            yield b"".join(run)[:-1]
+            run, size = [], 0
+        run.append(member)
+        size += len(member)
+    if run:
+        yield b"".join(run)[:-1]
+
+
+def write_archives(payloads: DataFrame, path: str, min_revisit_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write ``id, uri, payload`` rows as archives in the new folder ``path``.
 
     Of rows with equal payloads of at least ``min_revisit_bytes``, the one with the largest
     id keeps the payload and the others refer to it; rows that repeat that id keep it too. A
     null payload is empty, a null URI is left out, and a null id is below all others.
     """
+    row_bytes = max(1, archive_bytes // 128)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = payloads.select(
         F.col("id").cast("string").alias("id"), F.col("id").alias("rank"), F.col("uri").cast("string"),
         F.coalesce(F.col("payload"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.unhex(F.sha1("payload")))
+    longest = rows.agg(F.max(F.length("payload") + F.coalesce(F.octet_length("uri"), F.lit(0)))).first()[0] or 0
     again = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest").agg(
         F.max(F.struct("rank", "id"))["id"].alias("first"), F.count(F.lit(1)).alias("n")
     )
@@ -81,16 +98,17 @@ def write_archives(payloads: DataFrame, path: str, min_revisit_bytes: int = 0) -
         for batch in batches:
             columns = [c.to_pylist() for c in batch.columns]
             members = (
-                gzip_member(record_bytes(f"urn:row:{i}", data, uri, date, f"urn:row:{first}" if first not in (None, i) else None))[:-1]
+                gzip_member(record_bytes(f"urn:row:{i}", data, uri, date, f"urn:row:{first}" if first not in (None, i) else None))
                 for i, uri, data, first in zip(*columns)
             )
-            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["value"])
+            for joined in _joined(members, row_bytes):
+                yield pa.RecordBatch.from_arrays([pa.array([joined], pa.binary())], names=["value"])
 
     members = rows.select("id", "uri", "payload", "first").mapInArrow(run, "value binary")
     # The text writer writes the bytes as they are and ends each row with the separator,
     # which is the 0 that every member ends with.
     members.select(F.col("value").cast("string")).write.option("lineSep", "\0").option(
-        "maxRecordsPerFile", RECORDS_PER_ARCHIVE
+        "maxRecordsPerFile", max(1, archive_bytes // max(row_bytes, longest))
     ).text(path)
 
 
@@ -121,55 +139,70 @@ def _plain(data: bytes, at: int) -> tuple[dict, bytes, int] | None:
     return headers, block, end + 4
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
-    """Contents and end of the sound gzip member at ``at``."""
-    reader, out, end = zlib.decompressobj(31), [], at
-    try:
-        while not reader.eof:
-            piece = data[end : end + 65536]
-            if not piece:
-                return None
+def _unpack(data: bytes, at: int) -> tuple[bytes, int, bool]:
+    """What the gzip member at ``at`` holds up to its first damage, where reading ended, and whether it is sound.
+
+    A step that fails is taken again in halves, so every byte before the damage comes out.
+    """
+    reader, out, end, step = zlib.decompressobj(31), [], at, 65536
+    while not reader.eof and end < len(data):
+        before, piece = reader.copy(), data[end : end + step]
+        try:
             out.append(reader.decompress(piece))
-            end += len(piece)
-    except zlib.error:
-        return None
-    return b"".join(out), end - len(reader.unused_data)
+        except zlib.error:
+            if len(piece) == 1:
+                return b"".join(out), end, False
+            reader, step = before, len(piece) // 2
+            continue
+        end += len(piece)
+    return b"".join(out), end - len(reader.unused_data), reader.eof
+
+
+def _unpacked_records(data: bytes) -> tuple[list[tuple[dict, bytes]], bool]:
+    """The sound records among a member's unpacked bytes, and whether they are all it holds."""
+    records, sound, at = [], True, 0
+    while at < len(data):
+        found = _plain(data, at)
+        if found:
+            records.append(found[:2])
+            at = found[2]
+        else:
+            sound = False
+            start = _VERSION_LINE.search(data, at + 1)
+            at = start.start() if start else len(data)
+    return records, sound
 
 
-def _records_at(data: bytes, at: int) -> tuple[list[tuple[dict, bytes]], int] | None:
-    """All records of the member, or the plain record, that starts at ``at``; and its end."""
+def _records_at(data: bytes, at: int) -> tuple[list[tuple[dict, bytes]], int, bool]:
+    """Sound records of the member, or the plain record, at ``at``; where it ends; whether all of it is sound."""
     if not data.startswith(GZIP, at):
         found = _plain(data, at)
-        return found and ([found[:2]], found[2])
-    member = _member(data, at)
-    if member is None:
-        return None
-    inner, records, pos = member[0], [], 0
-    while pos < len(inner):
-        found = _plain(inner, pos)
-        if found is None:
-            return None
-        records.append(found[:2])
-        pos = found[2]
-    return records, member[1]
+        return ([found[:2]], found[2], True) if found else ([], at, False)
+    inner, end, whole = _unpack(data, at)
+    records, sound = _unpacked_records(inner)
+    return records, end, whole and sound
 
 
 def read_archive(data: bytes) -> Iterator[tuple[int, int, dict | None, bytes]]:
-    """``(offset, length, headers, block)`` of each record; headers are None for a gap."""
+    """``(offset, length, headers, block)`` of each record; headers are None for a gap.
+
+    The records of one gzip member share its place. Those that are sound in a damaged member are
+    returned too; the member's bytes are then also part of a gap, as some of them are lost.
+    """
     at, gap = 0, None
     while at < len(data):
-        found = _records_at(data, at)
-        if found is None:
-            gap = at if gap is None else gap
-            start = _START.search(data, at + 1)
-            at = start.start() if start else len(data)
-            continue
-        if gap is not None:
+        records, end, sound = _records_at(data, at)
+        if sound and gap is not None:
             yield gap, at - gap, None, b""
             gap = None
-        for headers, block in found[0]:
-            yield at, found[1] - at, headers, block
-        at = found[1]
+        for headers, block in records:
+            yield at, end - at, headers, block
+        if sound:
+            at = end
+            continue
+        gap = at if gap is None else gap
+        start = _START.search(data, at + 1)
+        at = start.start() if start else len(data)
     if gap is not None:
         yield gap, at - gap, None, b""
 
