@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,6 +111,28 @@ def test_upsert_runs_again_after_a_failed_merge(spark, scratch, monkeypatch):
     assert etl.upsert_tweets(spark, lines, store).count() == 1
 
 
+def test_upsert_finishes_a_merge_that_ended_while_replacing_partitions(spark, scratch, monkeypatch):
+    store = f"{scratch}/upsert-cut"
+    first = capture_frame(spark, {"tweets_1.json": [_delivery(i, 1) for i in "abcdefgh"]})
+    second = capture_frame(spark, {"tweets_2.json": [_delivery("a", 2)]}).withColumn("arrived_at", F.lit(dt.datetime(2018, 7, 1)))
+    etl.upsert_tweets(spark, first, store)
+
+    def lose_partitions(rows, path):
+        """Stands for a job that ends after the old partitions are gone and before the new ones are there."""
+        for row in rows.select("part_key").distinct().collect():
+            shutil.rmtree(f"{path}/part_key={row[0]}")
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(etl, "_replace_partitions", lose_partitions)
+        with pytest.raises(RuntimeError):
+            etl.upsert_tweets(spark, second, store)
+    other = capture_frame(spark, {"tweets_3.json": [_delivery("z", 3)]})
+    got = {r.tweet_id: r.retweet_count for r in etl.upsert_tweets(spark, other, store).collect()}
+    assert got == {"a": 2, **dict.fromkeys("bcdefgh", 1), "z": 3}
+    assert {name.split("=")[0] for name in os.listdir(store) if name[0] not in "._"} == {"part_key"}
+
+
 def test_short_numeric_ids_are_spread_over_buckets(spark):
     ids = spark.range(1, 1000).select(F.col("id").cast("string").alias("tweet_id"))
     parts = {r[0] for r in ids.select(etl.upsert_partition(F.col("tweet_id"))).collect()}

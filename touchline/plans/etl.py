@@ -5,8 +5,6 @@ store path given by the caller. Writes happen on the executors; nothing is colle
 except the bounded list of partitions an upsert touches.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +15,7 @@ from touchline.operators.topk import top_k
 from touchline.schemas import ANALYSIS_COLUMNS, CURATED_COLUMNS, CURATED_TWEET
 from touchline.sources.capture import eligible_file
 from touchline.sources.staging import stage
-from touchline.sources.store import append_store, overwrite_store, read_store
+from touchline.sources.store import append_store, overwrite_store, read_store, store_exists
 
 # Default number of capture files a capped load takes.
 DEFAULT_FILE_CAP = 2285
@@ -125,103 +123,64 @@ def upsert_partition(tweet_id: F.Column) -> F.Column:
     )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _remove_staged(spark: SparkSession, staging: str) -> None:
-    """Remove a staged copy that this run wrote and has used."""
-    _, path, fs = _fs(spark, staging)
-    fs.delete(path, True)
-
-
-def _merges(spark: SparkSession, store: str, complete_only: bool = True) -> list[int]:
-    """Merge numbers present in an upsert store (only finished ones by default)."""
-    jvm, path, fs = _fs(spark, store)
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("merge="):
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            if done or not complete_only:
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def _latest_partitions(spark: SparkSession, store: str) -> dict:
-    """For each partition of the store, the folder of the last finished merge that wrote it."""
-    latest = {}
-    for merge in _merges(spark, store):
-        _, path, fs = _fs(spark, f"{store}/merge={merge}")
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("part_key="):
-                latest[name.split("=", 1)[1]] = f"{store}/merge={merge}/{name}"
-    return latest
-
-
-def _upsert_schema() -> T.StructType:
-    return T.StructType(
-        list(CURATED_TWEET.fields)
-        + [
-            T.StructField("file_name", T.StringType()),
-            T.StructField("line_no", T.LongType()),
-            T.StructField("arrived_at", T.TimestampType()),
-        ]
-    )
+UPSERT_TWEET = T.StructType(
+    [
+        *CURATED_TWEET.fields,
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("part_key", T.StringType()),
+    ]
+)
 
 
-def _read_partitions(spark: SparkSession, paths) -> DataFrame:
-    cols = CURATED_COLUMNS + PROVENANCE_COLUMNS
-    if not paths:
-        return spark.createDataFrame([], _upsert_schema()).select(*cols)
-    return spark.read.schema(_upsert_schema()).parquet(*paths).select(*cols)
+def _upsert_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an upsert store, or of its prepared merge; none if it was never written."""
+    if not store_exists(spark, path):
+        return spark.createDataFrame([], UPSERT_TWEET)
+    return spark.read.schema(UPSERT_TWEET).parquet(path)
 
 
 def read_upsert_store(spark: SparkSession, store: str, with_provenance: bool = False) -> DataFrame:
-    """The current rows of an upsert store: each partition as its last merge wrote it."""
-    df = _read_partitions(spark, sorted(_latest_partitions(spark, store).values()))
-    return df.select(*(CURATED_COLUMNS + (PROVENANCE_COLUMNS if with_provenance else [])))
+    """The current rows of an upsert store, one for each tweet."""
+    return _upsert_rows(spark, store).select(*(CURATED_COLUMNS + (PROVENANCE_COLUMNS if with_provenance else [])))
+
+
+def _replace_partitions(rows: DataFrame, store: str) -> None:
+    """Put ``rows`` in place of all partitions of the store that they fall in.
+
+    They are rebalanced on the partition: adaptive execution gives each a few well-sized writer
+    tasks (splitting a busy day) instead of a file per task.
+    """
+    rows.hint("rebalance", "part_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "part_key"
+    ).parquet(store)
 
 
 def upsert_tweets(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     """Merge the curated tweets of ``lines`` into a store keyed by tweet_id.
 
-    The store is partitioned by ``upsert_partition(tweet_id)``. A merge reads and
-    rewrites only the partitions its incoming tweets fall in, into a new numbered
-    merge folder; other partitions stay where an earlier merge wrote them. Readers
-    use, per partition, the last merge marked complete, so a failed merge changes
-    nothing and its number is never reused. Merging the same files again, or files
-    one at a time in arrival order, gives the same rows. Returns the store read back.
+    The store is a Parquet table partitioned by ``upsert_partition(tweet_id)``. A merge reads and
+    overwrites only the partitions its incoming tweets fall in. Their new rows are first written in
+    full beside the partitions (readers skip names that start with '_'). If the job ends while
+    partitions are being replaced, the next merge replaces them again from there, so no tweet is
+    lost. Merging the same files again, or files one at a time in arrival order, gives the same
+    rows. One merge may run at a time. Returns the store read back.
     """
-    every = _merges(spark, store, complete_only=False)
-    number = (every[-1] + 1) if every else 1
-    # The curated batch is written once to a staging table beside the merges (names
-    # starting with '_' are invisible to readers of the store): the partition lookup
-    # and the merge both read it instead of parsing the capture lines twice.
-    staging = f"{store}/_staging/{uuid.uuid4().hex}"
+    prepared = f"{store}/_merge/rows"
+    if store_exists(spark, f"{prepared}/_SUCCESS"):
+        unfinished = _upsert_rows(spark, prepared)
+        if not unfinished.isEmpty():
+            _replace_partitions(unfinished, store)
     incoming = curate_tweets(lines, with_provenance=True).where(F.col("tweet_id").isNotNull())
-    incoming.withColumn("part_key", upsert_partition(F.col("tweet_id"))).write.mode(
-        "errorifexists"
-    ).parquet(staging)
-    staged = spark.read.parquet(staging)
+    incoming = stage(incoming.withColumn("part_key", upsert_partition(F.col("tweet_id"))))
     # One value per day of tweets or hash bucket: bounded, and small enough to list.
-    touched = [r.part_key for r in staged.select("part_key").distinct().collect()]
-    latest = _latest_partitions(spark, store)
-    existing = _read_partitions(spark, [latest[k] for k in touched if k in latest])
-    merged = merge_latest(existing, staged.drop("part_key")).withColumn(
-        "part_key", upsert_partition(F.col("tweet_id"))
-    )
-    # Rebalance on the partition key: adaptive execution gives each partition a few
-    # well-sized writer tasks (splitting a busy day) instead of a file per task.
-    merged.hint("rebalance", "part_key").write.mode("errorifexists").partitionBy(
-        "part_key"
-    ).parquet(f"{store}/merge={number}")
-    _remove_staged(spark, staging)
+    touched = [r.part_key for r in incoming.select("part_key").distinct().collect()]
+    existing = _upsert_rows(spark, store).where(F.col("part_key").isin(touched))
+    merged = merge_latest(existing.drop("part_key"), incoming.drop("part_key"))
+    merged.withColumn("part_key", upsert_partition(F.col("tweet_id"))).write.mode("overwrite").parquet(prepared)
+    _replace_partitions(_upsert_rows(spark, prepared), store)
+    spark.createDataFrame([], UPSERT_TWEET).write.mode("overwrite").parquet(prepared)
     return read_upsert_store(spark, store)
 
 
