@@ -98,10 +98,15 @@ def tweet_languages(lines: DataFrame) -> DataFrame:
     )
 
 
+def deletion_times(lines: DataFrame) -> DataFrame:
+    """Each ``tweet_id`` that lines of eligible files give notice of, with ``deleted_at``, the first notice's arrival."""
+    notices = _parsed(lines, DELETION_NOTICE).select(F.col("_tweet.delete.status.id_str").alias("tweet_id"), "arrived_at")
+    return notices.where("tweet_id IS NOT NULL").groupBy("tweet_id").agg(F.min("arrived_at").alias("deleted_at"))
+
+
 def deletion_notices(lines: DataFrame) -> DataFrame:
     """The distinct ``tweet_id`` of all deletion notices among the lines of eligible files."""
-    notices = _parsed(lines, DELETION_NOTICE).select(F.col("_tweet.delete.status.id_str").alias("tweet_id"))
-    return notices.where("tweet_id IS NOT NULL").distinct()
+    return deletion_times(lines).select("tweet_id")
 
 
 def reject_lines(lines: DataFrame, langs=INGEST_LANGUAGES) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.match_history import match_summaries, repair_match_history
+from touchline.operators.match_history import MatchHistory, match_summaries, repair_match_history
+from touchline.operators.match_reports import match_reports
 from touchline.operators.matches import enrich_matches, rejected_match_rows
 from touchline.sources.matches import (
     read_countries_csv,
@@ -58,6 +59,15 @@ def quarantine_match_rows(spark: SparkSession, matches: DataFrame, path: str) ->
     return spark.read.parquet(path)
 
 
+def _written_history(history: MatchHistory, output: str) -> MatchHistory:
+    """The history's tables, each written to a folder of ``output`` and read back."""
+    written = {}
+    for name, df in history._asdict().items():
+        df.write.mode("errorifexists").parquet(f"{output}/{name}")
+        written[name] = df.sparkSession.read.schema(df.schema).parquet(f"{output}/{name}")
+    return MatchHistory(**written)
+
+
 def load_match_history(
     spark: SparkSession, matches: DataFrame, goals: DataFrame, countries: DataFrame, output: str
 ) -> DataFrame:
@@ -66,9 +76,14 @@ def load_match_history(
     Clean rows go to ``output/matches`` and ``output/goals``, each goal with the date of its match.
     Rows that stay unclear go to ``output/unclear_matches`` and ``output/unclear_goals``.
     """
-    history = repair_match_history(matches, goals, countries)
-    written = {}
-    for name, df in history._asdict().items():
-        df.write.mode("errorifexists").parquet(f"{output}/{name}")
-        written[name] = spark.read.schema(df.schema).parquet(f"{output}/{name}")
-    return match_summaries(written["matches"], written["goals"])
+    written = _written_history(repair_match_history(matches, goals, countries), output)
+    return match_summaries(written.matches, written.goals)
+
+
+def load_match_reports(
+    spark: SparkSession, matches: DataFrame, goals: DataFrame, countries: DataFrame, tweets: DataFrame, output: str
+) -> DataFrame:
+    """Write the repaired match history and, to ``output/reports``, a report on each of its matches; return the reports."""
+    history = _written_history(repair_match_history(matches, goals, countries), output)
+    match_reports(history, countries, tweets).write.mode("errorifexists").parquet(f"{output}/reports")
+    return spark.read.parquet(f"{output}/reports")

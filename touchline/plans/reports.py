@@ -4,13 +4,14 @@ Jobs that write tables put them under the cluster's shared folder
 (``spark.checkpoint.dir``), in a new ``touchline/<job>/run-<id>`` folder per run.
 """
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import accounts, approx, languages, match_history, matches as mt, mentions, mood, places
-from touchline.operators import quality, retweet_network, sentiment
-from touchline.operators.curate import retweeted_authors
+from touchline.operators import accounts, approx, audience, forecast, languages, match_history, matches as mt, mentions, mood, places
+from touchline.operators import quality, release, retweet_network, revisions, sentiment
+from touchline.operators.curate import curate_tweets, deletion_notices, deletion_times, retweeted_authors
 from touchline.operators import tweet_metrics as tm
 from touchline.operators.matches import (
     GOAL_CLOCK_SQL,
@@ -560,13 +561,15 @@ def tweets_by_country(spark, tables_dir):
     return places.tweets_by_country(selection(spark, tables_dir), countries(spark, tables_dir))
 
 
-TWEETS_BY_COUNTRY_SQL = (
-    CURATED_TWEETS_SQL
-    + f""", names AS (SELECT lower("Country") AS folded, min("Country") AS country FROM countries GROUP BY 1),
+# Each location's country.
+_PLACED = f"""names AS (SELECT lower("Country") AS folded, min("Country") AS country FROM countries GROUP BY 1),
        parts AS (SELECT user_location, generate_subscripts(p, 1) AS i, unnest(p) AS part
                  FROM (SELECT DISTINCT user_location, string_split(user_location, ',') AS p FROM sel)),
        placed AS (SELECT user_location, arg_max(country, i) AS country FROM parts
-                  JOIN names ON folded = lower(regexp_replace(part, '^' || {_WS} || '|' || {_WS} || '$', '', 'g')) GROUP BY 1)
+                  JOIN names ON folded = lower(regexp_replace(part, '^' || {_WS} || '|' || {_WS} || '$', '', 'g')) GROUP BY 1)"""
+TWEETS_BY_COUNTRY_SQL = (
+    CURATED_TWEETS_SQL
+    + f""", {_PLACED}
        SELECT country, count(*) AS tweets, count(DISTINCT user_handle) AS users,
               count(*) / (SELECT count(*) FROM sel)::DOUBLE * 100 AS pct
        FROM sel LEFT JOIN placed USING (user_location) GROUP BY country"""
@@ -781,6 +784,57 @@ def dashboard_v2_refresh(spark, tables_dir, langs=None, include_retweets: bool =
     return dashboard.panels_table(panels)
 
 
+def tweets_release(spark, tables_dir, key: bytes | None = None):
+    """The curated tweets without deleted ones, written under pseudonyms for release.
+
+    Without a ``key`` the one of the setting ``spark.touchline.release.secret`` holds, or a new one
+    that nobody keeps, so that these pseudonyms cannot be made again.
+    """
+    key = key or spark.conf.get("spark.touchline.release.secret", "").encode() or secrets.token_bytes(32)
+    lines = capture_lines(spark, tables_dir)
+    kept = deletions.without_deleted(curate_tweets(lines), deletion_notices(lines))
+    out = _work_path(spark, "tweets_release")
+    release.released_tweets(kept, key).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def figures_revised(spark, tables_dir):
+    lines = capture_lines(spark, tables_dir)
+    return revisions.figures_revised(curate_tweets(lines, with_provenance=True), deletion_times(lines))
+
+
+FIGURES_REVISED_SQL = (
+    CURATED_TWEETS_SQL
+    + """, gone AS (SELECT j->>'$.delete.status.id_str' AS id, min(arrived_at) AS t FROM parsed
+                WHERE j->>'$.delete.status.id_str' IS NOT NULL GROUP BY 1),
+       r AS (SELECT date_only, arrived_at AS t, TRY_CAST(date_only AS DATE) + INTERVAL 48 HOUR AS p, least(a.t, b.t) AS gone
+             FROM curated_t LEFT JOIN gone a ON a.id = tweet_id LEFT JOIN gone b ON b.id = is_retweet_id WHERE date_only IS NOT NULL)
+       SELECT date_only, count(*) FILTER (t <= p AND (gone IS NULL OR gone > p)) AS published,
+              count(*) FILTER (t > p AND gone IS NULL) AS added, count(*) FILTER (t <= p AND gone > p) AS removed,
+              count(*) FILTER (gone IS NULL) AS current FROM r GROUP BY 1"""
+)
+
+
+def audience_retention(spark, tables_dir):
+    return audience.audience_retention(selection(spark, tables_dir))
+
+
+AUDIENCE_RETENTION_SQL = (
+    CURATED_TWEETS_SQL
+    + """, w AS (SELECT DISTINCT user_handle AS u, CAST(date_trunc('week', CAST(date_only AS DATE)) AS DATE) AS week
+             FROM sel WHERE user_handle IS NOT NULL AND date_only IS NOT NULL),
+       f AS (SELECT u, min(week) AS first_week FROM w GROUP BY u),
+       n AS (SELECT first_week, count(*) AS everyone FROM f GROUP BY 1)
+       SELECT first_week, CAST((week - first_week) // 7 AS INTEGER) AS weeks_later, count(*) AS accounts,
+              count(*) / any_value(everyone)::DOUBLE * 100 AS pct
+       FROM w JOIN f USING (u) JOIN n USING (first_week) GROUP BY ALL"""
+)
+
+
+def team_fans(spark, tables_dir):
+    return audience.team_fans(selection(spark, tables_dir), countries(spark, tables_dir))
+
+
 # --- matches -------------------------------------------------------------------
 
 
@@ -854,6 +908,21 @@ GROUP BY ALL
 """
 
 
+def match_reports(spark, tables_dir):
+    return match_job.load_match_reports(
+        spark,
+        match_results(spark, tables_dir),
+        goal_events(spark, tables_dir),
+        countries(spark, tables_dir),
+        selection(spark, tables_dir),
+        _work_path(spark, "match_reports"),
+    )
+
+
+def match_forecast(spark, tables_dir):
+    return forecast.match_forecast(match_results(spark, tables_dir))
+
+
 def match_form_guide(spark, tables_dir):
     return match_history.match_form_guide(match_results(spark, tables_dir))
 
@@ -1131,5 +1200,20 @@ MATCH_BUZZ_SQL = (
 )
 
 
+TEAM_FANS_SQL = (
+    CURATED_TWEETS_SQL
+    + f""", n AS (SELECT DISTINCT "Country" AS team, regexp_replace(lower("Country"), {_WS}, '', 'g') AS tag FROM countries WHERE "Country" <> ''),
+       t AS (SELECT user_handle AS u, text, list_transform(hashtags, lambda x: lower(x)) AS tags FROM sel WHERE user_handle IS NOT NULL),
+       votes AS (SELECT u, team, count(*) AS v FROM t JOIN n ON {_MENTION} GROUP BY ALL),
+       fans AS (SELECT u, max_by(team, v) AS team FROM (SELECT *, max(v) OVER (PARTITION BY u) AS top FROM votes) WHERE v = top
+                GROUP BY u HAVING count(*) = 1),
+       {_PLACED},
+       lived AS (SELECT user_handle AS u, country, count(*) AS v FROM sel JOIN placed USING (user_location) GROUP BY ALL),
+       homes AS (SELECT u, country FROM lived QUALIFY row_number() OVER (PARTITION BY u ORDER BY v DESC, country) = 1),
+       found AS (SELECT team, country, count(*) AS fans FROM fans LEFT JOIN homes USING (u) GROUP BY ALL)
+       SELECT *, fans / (sum(fans) OVER (PARTITION BY team))::DOUBLE * 100 AS pct FROM found"""
+)
+
+
 def match_day_hashtags(spark, tables_dir):
     return mt.match_day_hashtags(selection(spark, tables_dir), match_results(spark, tables_dir))
