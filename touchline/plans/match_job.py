@@ -1,6 +1,7 @@
 """Match jobs: CSV enrichment, typed load and the validation quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators.match_history import MatchHistory, match_summaries, repair_match_history
 from touchline.operators.match_reports import match_reports
@@ -13,6 +14,7 @@ from touchline.sources.matches import (
     typed_goals,
     typed_matches,
 )
+from touchline.sources.staging import stage
 
 
 def enrich_match_csv(
@@ -85,5 +87,8 @@ def load_match_reports(
 ) -> DataFrame:
     """Write the repaired match history and, to ``output/reports``, a report on each of its matches; return the reports."""
     history = _written_history(repair_match_history(matches, goals, countries), output)
+    days = history.matches.select(F.col("Date").alias("date_only")).distinct()
+    # Only tweets of match days count; they are read several times.
+    tweets = stage(tweets.join(days, "date_only", "left_semi").select("date_only", "text", "hashtags", "retweet_count", "is_retweet_id"))
     match_reports(history, countries, tweets).write.mode("errorifexists").parquet(f"{output}/reports")
     return spark.read.parquet(f"{output}/reports")
