@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from touchline.operators import retweet_network
 from touchline.operators.curate import retweeted_authors
 from touchline.operators.retweet_network import account_influence, coordinated_accounts
 
@@ -58,6 +59,19 @@ def test_no_links_give_no_accounts(spark):
     assert account_influence(empty).count() == 0
 
 
+def test_accounts_are_never_sent_through_the_driver(spark, monkeypatch):
+    plans, stage = [], retweet_network.stage
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df)
+
+    monkeypatch.setattr(retweet_network, "stage", noted)
+    pairs = graphs()["mixed with one account behind a third of all links"]
+    account_influence(spark.createDataFrame(pairs, "user_handle string, retweeted_handle string"))
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_links_come_from_curated_retweets_only(spark):
     from tests.fixtures import capture_frame
 

@@ -21,17 +21,20 @@ def account_influence(retweets: DataFrame, damping: float = 0.85, tolerance: flo
     and divides by the sum at the end. Accounts that nobody retweets keep ``y = 1``, and those that
     retweet nobody pass nothing on. Only links between accounts that do both are followed again
     and again; one pass over all links ends the job.
+
+    Tables of accounts meet the links in merge joins. Broadcasting them would send every account
+    through the driver once a step.
     """
     links = retweets.where("user_handle <> retweeted_handle").select(F.col("user_handle").alias("source"), F.col("retweeted_handle").alias("account"))
     links = stage(links.distinct())
     sent = links.groupBy(F.col("source").alias("account")).agg(F.count(F.lit(1)).alias("links"))
     received = links.groupBy("account").agg(F.count(F.lit(1)).alias("retweeted_by"))
     accounts = stage(sent.join(received, "account", "full"))
-    both = accounts.where("links > 0 AND retweeted_by > 0").select("account")
+    both = accounts.where("links > 0 AND retweeted_by > 0").select("account").hint("merge")
     givers = accounts.where("links > 0").select(
         F.col("account").alias("source"), (damping / F.col("links")).alias("share"), F.col("retweeted_by").isNotNull().alias("changes")
     )
-    shares = stage(links.join(givers, "source"))
+    shares = stage(links.join(givers.hint("merge"), "source"))
 
     one = F.lit(1.0).alias("part")
     fixed = shares.where("NOT changes").join(both, "account", "left_semi").select("account", F.col("share").alias("part"))
@@ -39,7 +42,7 @@ def account_influence(retweets: DataFrame, damping: float = 0.85, tolerance: flo
     inner = stage(shares.where("changes").join(both, "account", "left_semi").select("source", "account", "share"))
 
     def passed_on(over: DataFrame, weight: DataFrame) -> DataFrame:
-        weight = weight.select(F.col("account").alias("source"), "weight")
+        weight = weight.select(F.col("account").alias("source"), "weight").hint("merge")
         return over.join(weight, "source").select("account", (F.col("share") * F.col("weight")).alias("part"))
 
     def total(weight: DataFrame) -> float:
@@ -60,7 +63,7 @@ def account_influence(retweets: DataFrame, damping: float = 0.85, tolerance: flo
     parts = passed_on(givers, weight).unionByName(shares.where("NOT changes").select("account", F.col("share").alias("part")))
     final = stage(accounts.select("account", one).unionByName(parts).groupBy("account").agg(F.sum("part").alias("weight")))
     everything = final.agg(F.sum("weight").alias("everything"))
-    return final.join(accounts, "account").crossJoin(F.broadcast(everything)).select(
+    return final.join(accounts.hint("merge"), "account").crossJoin(F.broadcast(everything)).select(
         "account", F.coalesce("retweeted_by", F.lit(0)).cast("long").alias("retweeted_by"), (F.col("weight") / F.col("everything")).alias("influence")
     )
 
