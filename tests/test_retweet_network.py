@@ -105,3 +105,21 @@ def test_coordination_equals_all_pairs(spark):
                 want.append((a, b, len(close), len(originals[a]), len(originals[b])))
         got = coordinated_accounts(spark.createDataFrame(rows, "user_handle string, is_retweet_id string, timestamp timestamp"), at_least=least)
         assert sorted(map(tuple, got.collect())) == sorted(want) and want
+
+
+def test_busy_accounts_are_reduced_to_their_visits(spark, monkeypatch):
+    """Two relays retweet one original every second for ten minutes, and another original once."""
+    sizes, stage = [], retweet_network.stage
+
+    def noted(df):
+        staged = stage(df)
+        sizes.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(retweet_network, "stage", noted)
+    start = dt.datetime(2026, 6, 14, 15, 0)
+    rows = [(who, "viral", start + dt.timedelta(seconds=s)) for who in ("a", "b") for s in range(600)]
+    rows += [("a", "calm", start), ("b", "calm", start + dt.timedelta(seconds=60)), ("c", "viral", start)]
+    got = coordinated_accounts(spark.createDataFrame(rows, "user_handle string, is_retweet_id string, timestamp timestamp"))
+    assert list(map(tuple, got.collect())) == [("a", "b", 2, 2, 2)]
+    assert max(sizes) == 2 * 10 + 3

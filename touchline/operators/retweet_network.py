@@ -75,39 +75,51 @@ def coordinated_accounts(curated: DataFrame, seconds: int = 60, at_least: int =
     ``originals_b`` how many originals each retweeted at all. Repeated deliveries change nothing;
     tweets without an author, an original or a readable time take no part.
 
-    Retweets of an original meet only within neighbouring stretches of ``seconds``. The most
-    retweeted originals, one fewer than ``at_least``, are left out of that join, as no pair can
-    owe all its coincidences to them. They are looked up afterwards, for the pairs found without
-    them, so even an original with a third of all retweets never pairs its own retweeters.
+    An account's retweets of an original count as one visit per stretch of ``seconds``, and visits
+    meet only within neighbouring stretches. Accounts that had company on fewer than ``at_least``
+    originals are left out first. So are the most visited originals, one fewer than ``at_least``,
+    as no pair can owe all its coincidences to them. They are looked up afterwards, for the pairs
+    found without them, so even an original with a third of all retweets never pairs its own
+    retweeters. That lookup follows the visits of the less active account of each pair.
     """
     retweets = curated.where("user_handle IS NOT NULL AND is_retweet_id IS NOT NULL AND timestamp IS NOT NULL").select(
         F.col("user_handle").alias("account"), F.col("is_retweet_id").alias("original"), F.unix_micros("timestamp").alias("at")
     )
-    retweets = stage(retweets.distinct())
     width = seconds * 1_000_000
-    stretch = F.floor(F.col("at") / width)
-    once = retweets.select(stretch.alias("stretch"), "*")
+    visits = retweets.groupBy("account", "original", F.floor(F.col("at") / width).alias("stretch"))
+    visits = stage(visits.agg(F.min("at").alias("first"), F.max("at").alias("last")))
     # Two close retweets lie in the same stretch or in neighbouring ones.
-    twice = retweets.select(F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"), "*")
-    close = F.abs(F.col("a.at") - F.col("b.at")) <= width
+    around = F.explode(F.array(*[F.col("stretch") + step for step in (-1, 0, 1)])).alias("stretch")
 
-    hottest = retweets.groupBy("original").count().orderBy(F.desc("count"), "original").limit(at_least - 1).select("original")
+    met = visits.select("account", "original", around).groupBy("original", "stretch").agg(F.min("account").alias("one"), F.max("account").alias("other"))
+    company = stage(visits.join(met.where("one <> other").select("original", "stretch"), ["original", "stretch"], "left_semi"))
+    often = company.groupBy("account").agg(F.count_distinct("original").alias("originals")).where(F.col("originals") >= at_least)
+    company = stage(company.join(often, "account", "left_semi").select(*visits.columns))
+
+    hottest = company.groupBy("original").count().orderBy(F.desc("count"), "original").limit(at_least - 1).select("original")
     hottest = F.broadcast(stage(hottest))
-    cold = lambda rows: rows.join(hottest, "original", "left_anti")
-    hot = lambda rows: rows.join(hottest, "original", "left_semi")
-    pair = [F.col("a.account").alias("account_a"), F.col("b.account").alias("account_b"), F.col("a.original").alias("original")]
-    same = (F.col("a.original") == F.col("b.original")) & (F.col("a.stretch") == F.col("b.stretch")) & close
-    found = cold(once).alias("a").join(cold(twice).alias("b"), same & (F.col("a.account") < F.col("b.account"))).select(*pair)
-    found = stage(found.distinct().groupBy("account_a", "account_b").agg(F.count(F.lit(1)).alias("n")))
-    again = (
-        found.join(hot(once).alias("a"), F.col("account_a") == F.col("a.account"))
-        .join(hot(twice).alias("b"), (F.col("account_b") == F.col("b.account")) & same)
-        .select("account_a", "account_b", F.col("a.original").alias("original"))
-        .distinct()
-        .select("account_a", "account_b", F.lit(1).cast("long").alias("n"))
+    cold, hot = (company.join(hottest, "original", how) for how in ("left_anti", "left_semi"))
+
+    def beside(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("account").alias("other"), "original", around, F.col("first").alias("other_first"), F.col("last").alias("other_last"))
+
+    close = F.greatest(F.col("first") - F.col("other_last"), F.col("other_first") - F.col("last")) <= width
+    found = cold.join(beside(cold), ["original", "stretch"]).where(close & (F.col("account") < F.col("other")))
+    found = found.groupBy(F.col("account").alias("account_a"), F.col("other").alias("account_b")).agg(F.count_distinct("original").alias("n"))
+    found = stage(found)
+
+    active = hot.groupBy("account").agg(F.count(F.lit(1)).alias("visits"))
+    both = found.select("account_a", "account_b")
+    for side in "ab":
+        both = both.join(active.toDF(f"account_{side}", f"visits_{side}"), f"account_{side}")
+    fewer = F.col("visits_a") <= F.col("visits_b")
+    both = both.select(F.when(fewer, F.col("account_a")).otherwise(F.col("account_b")).alias("account"), F.when(fewer, F.col("account_b")).otherwise(F.col("account_a")).alias("other"))
+    again = both.join(hot, "account").join(beside(hot), ["other", "original", "stretch"]).where(close)
+    again = again.groupBy(F.least("account", "other").alias("account_a"), F.greatest("account", "other").alias("account_b")).agg(
+        F.count_distinct("original").alias("n")
     )
     pairs = found.unionByName(again).groupBy("account_a", "account_b").agg(F.sum("n").alias("coincidences")).where(F.col("coincidences") >= at_least)
-    active = retweets.groupBy("account").agg(F.count_distinct("original").alias("originals"))
+    originals = visits.groupBy("account").agg(F.count_distinct("original").alias("originals"))
     for side in "ab":
-        pairs = pairs.join(active.toDF(f"account_{side}", f"originals_{side}"), f"account_{side}")
+        pairs = pairs.join(originals.toDF(f"account_{side}", f"originals_{side}"), f"account_{side}")
     return pairs.select("account_a", "account_b", "coincidences", "originals_a", "originals_b")
