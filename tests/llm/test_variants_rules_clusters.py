@@ -52,6 +52,21 @@ def counts():
     return words | {"y" * 3000: 40, "y" * 2999: 4, "y" * 2998: 4}
 
 
+def test_vocabulary_is_never_sent_through_the_driver(spark, counts, monkeypatch):
+    from touchline.llm import spelling
+
+    plans, staged = [], spelling.staged
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df, name)
+
+    monkeypatch.setattr(spelling, "staged", noted)
+    found = spelling.group_variants(spark.createDataFrame(list(counts.items()), "word string, n long"))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def test_variants_equal_all_pairs(spark, counts):
     from touchline.llm.spelling import group_variants
 

@@ -93,7 +93,8 @@ def near_words(words: DataFrame) -> DataFrame:
     a = signed.select(F.col("word").alias("a"), F.col("n").alias("a_n"), F.explode("shorter").alias("signature"))
     b = signed.select(F.col("word").alias("b"), F.col("n").alias("b_n"), F.explode("longer").alias("signature"))
     once = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
-    pairs = a.join(b, (a.signature == b.signature) & once & (F.levenshtein("a", "b", 1) == 1)).select("a", "a_n", "b", "b_n")
+    # Never broadcast: Spark takes the rows exploded here to be as few and small as the words themselves.
+    pairs = a.join(b.hint("merge"), (a.signature == b.signature) & once & (F.levenshtein("a", "b", 1) == 1)).select("a", "a_n", "b", "b_n")
     pairs = staged(pairs.distinct(), "near-words")
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("b_n").alias("a_n"), F.col("a").alias("b"), F.col("a_n").alias("b_n"))).toDF(
         "word", "n", "near", "near_n"
@@ -109,7 +110,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     reached = staged(forms.toDF("word", "root"), "forms")
     while True:
         further = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = staged(reached.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
+        moved = staged(reached.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "roots")
         if moved.where("next IS NOT NULL").isEmpty():
             return moved.select("word", "root")
         reached = moved.select("word", "root")
@@ -130,7 +131,7 @@ def group_variants(words: DataFrame, times: int = 10) -> DataFrame:
     usual = -F.col("best.less") >= times * F.col("n")
     near = staged(near.select("word", "n_near", F.when(usual, F.col("best.form")).alias("form"), F.when(usual, -F.col("best.less")).alias("form_n")), "near")
     roots = _roots(near.where("form IS NOT NULL").select("word", "form"))
-    return words.join(near, "word", "left").join(roots, "word", "left").select(
+    return words.join(near.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n"
     )
 
