@@ -63,3 +63,18 @@ def test_ingest_stopped_mid_stream_resumes_exactly(spark, scratch):
     assert 0 < partial <= 16
     ingest.ingest_to_store(spark, landing, f"{scratch}/store", f"{scratch}/ck", 1)
     assert read_store(spark, f"{scratch}/store").count() == 16
+
+
+def _state_partitions(checkpoint):
+    return len([name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()])
+
+
+def test_daily_volume_keeps_no_more_state_partitions_than_cores(spark, scratch):
+    """Each batch commits every partition of the state, so idle ones would slow all batches down."""
+    cores, usual = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(usual) > cores
+    os.makedirs(f"{scratch}/landing")
+    _land(f"{scratch}/landing", "tweets_1.json", EDGE_LINES, 1_000_000)
+    ingest.running_daily_volume(spark, f"{scratch}/landing", f"{scratch}/days", f"{scratch}/ck", 1)
+    assert _state_partitions(f"{scratch}/ck") == cores
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
