@@ -78,3 +78,10 @@ def test_daily_volume_keeps_no_more_state_partitions_than_cores(spark, scratch):
     ingest.running_daily_volume(spark, f"{scratch}/landing", f"{scratch}/days", f"{scratch}/ck", 1)
     assert _state_partitions(f"{scratch}/ck") == cores
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_hashtag_counts_keep_no_more_state_partitions_than_cores(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    _land(f"{scratch}/landing", "tweets_1.json", EDGE_LINES, 1_000_000)
+    ingest.running_hashtag_counts(spark, f"{scratch}/landing", f"{scratch}/tags", f"{scratch}/ck", 1)
+    assert _state_partitions(f"{scratch}/ck") == spark.sparkContext.defaultParallelism
