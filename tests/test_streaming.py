@@ -85,3 +85,15 @@ def test_hashtag_counts_keep_no_more_state_partitions_than_cores(spark, scratch)
     _land(f"{scratch}/landing", "tweets_1.json", EDGE_LINES, 1_000_000)
     ingest.running_hashtag_counts(spark, f"{scratch}/landing", f"{scratch}/tags", f"{scratch}/ck", 1)
     assert _state_partitions(f"{scratch}/ck") == spark.sparkContext.defaultParallelism
+
+
+def test_local_checkpoints_are_written_with_plain_renames(spark, scratch):
+    """Spark's usual writer starts a process for every checkpoint file on a local file system."""
+    os.makedirs(f"{scratch}/landing")
+    _land(f"{scratch}/landing", "tweets_1.json", EDGE_LINES[:4], 1_000_000)
+    query = ingest.start_ingest(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ck", 1)
+    query.awaitTermination()
+    of_stream = query._jsq.streamingQuery().sparkSessionForStream().conf()
+    assert of_stream.get(ingest.CHECKPOINT_FILES, "") == ingest.PLAIN_FILES
+    assert spark.conf.get(ingest.CHECKPOINT_FILES, None) is None
+    assert read_store(spark, f"{scratch}/store").count() == 4
