@@ -353,3 +353,20 @@ def test_word_order_tells_texts_apart(spark):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(len(texts)) if i % 4 in (1, 2)], "doc_id long, quality int, toxic int")
     scores = {r.doc_id: r.score for r in score(docs, labels).collect()}
     assert min(scores[i] for i in scores if i % 4 == 0) > max(scores[i] for i in scores if i % 4 == 3) + 0.1
+
+
+def test_scoring_keeps_little_on_disk(spark, monkeypatch):
+    """Intermediate tables of made-up texts, whose word pairs are nearly all rare, stay smaller than the texts."""
+    from touchline.llm import shared
+    from touchline.llm.lm_scoring import score
+
+    paths, new_path = [], shared.new_path
+    monkeypatch.setattr(shared, "new_path", lambda *a: paths.append(new_path(*a)) or paths[-1])
+    rng = random.Random(8)
+    texts = [" ".join(f"word{int(rng.paretovariate(0.5)) % 20_000}" for _ in range(500)) for _ in range(800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 800, 5)], "doc_id long, quality int, toxic int")
+    assert score(docs, labels, 1e-4).count() == 800
+    files = [os.path.join(d, f) for p in paths for d, _, names in os.walk(p.removeprefix("file:")) for f in names]
+    size = sum(map(os.path.getsize, files)) / sum(map(len, texts))
+    assert 0 < size < 0.35
